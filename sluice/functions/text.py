@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"(?U)\S+"
 
 
-def words(line: Column) -> Column:
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def words(line: Column | str) -> Column:
     """Array of the words of ``line`` (NULL line gives NULL)."""
+    line = _col(line)
     return F.regexp_extract_all(line, F.lit(WORD_PATTERN), 0)
 
 
-def space_tokens(line: Column) -> Column:
+def space_tokens(line: Column | str) -> Column:
     """Array of single-space pieces of ``line``, trailing empty pieces removed."""
+    line = _col(line)
     stripped = F.regexp_replace(line, " +$", "")
     return (F.when(line.isNull(), F.lit(None))
             .when((F.length(line) > 0) & (F.length(stripped) == 0),
