@@ -37,23 +37,6 @@ def _by(by) -> list[str]:
     return list(by or [])
 
 
-def _groups(df: DataFrame, by: list[str]) -> DataFrame | None:
-    """Every group of the table, also those without values."""
-    return df.select(*by).distinct() if by else None
-
-
-def _finish(groups: DataFrame | None, result: DataFrame, by: list[str],
-            defaults: dict[str, Column]) -> DataFrame:
-    """Attach results to every group, filling groups without rows."""
-    if by:
-        joined = groups.join(result, by, "left")
-    else:
-        # One row also for an empty table: aggregate with no grouping.
-        joined = result.select(*[F.first(c, ignorenulls=True).alias(c) for c in result.columns]) \
-            if result.columns else result
-    return joined.select(*by, *[F.coalesce(F.col(c), d).alias(c) for c, d in defaults.items()])
-
-
 def group_sum(df: DataFrame, x: str, by=None) -> DataFrame:
     """Sum of ``x``; 0.0 without values."""
     by = _by(by)
@@ -104,9 +87,10 @@ def group_even_square_sum(df: DataFrame, k: str, by=None) -> DataFrame:
 # ---------------------------------------------------------------- blocks
 
 def _blocked(df: DataFrame, x: str, order: str, by: list[str], block: int) -> DataFrame:
-    """Non-NULL values with their block (``_blk``) of ``order`` values."""
+    """Rows with their block (``_blk``) of ``order`` values.  Rows with a
+    NULL value stay (they contribute nothing) so that every group of the
+    table reaches the final aggregate without a join."""
     return (df.select(*by, F.col(order).alias("_ord"), F.col(x).alias("_x"))
-            .where(F.col("_x").isNotNull())
             .withColumn("_blk", F.floor(F.col("_ord") / F.lit(block))))
 
 
@@ -127,17 +111,17 @@ def position_weighted_sum(df: DataFrame, x: str, order: str, by=None,
     (its sum), so no group is ever ordered as a whole."""
     by = _by(by)
     rows = _blocked(df, x, order, by, block)
-    local = Window.partitionBy(*by, "_blk").orderBy("_ord")
-    rows = rows.withColumn("_i", F.row_number().over(local))
+    local = (Window.partitionBy(*by, "_blk").orderBy("_ord", F.col("_x").isNull())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_i", F.count("_x").over(local))
     blocks = rows.groupBy(*by, "_blk").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("_x").alias("_s"),
+        F.count("_x").alias("_c"), F.sum("_x").alias("_s"),
         F.sum(F.col("_i") * F.col("_x")).alias("_w"))
     blocks = _block_offsets(blocks, by, {"_c": "_before"})
     term = F.col("_w") + F.when(F.col("_before") > 0, F.col("_before") * F.col("_s")).otherwise(0.0)
-    result = blocks.groupBy(*by).agg(F.sum("_c").cast("bigint").alias("n"),
-                                     F.sum(term).cast("double").alias("weighted_sum"))
-    return _finish(_groups(df, by), result, by,
-                   {"n": F.lit(0).cast("bigint"), "weighted_sum": F.lit(0.0)})
+    return blocks.groupBy(*by).agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.sum(term), F.lit(0.0)).cast("double").alias("weighted_sum"))
 
 
 def _sign_bit(x: Column) -> Column:
@@ -161,7 +145,7 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
     by = _by(by)
     rows = _blocked(df, x, order, by, block)
     xv = F.col("_x")
-    finite_nonzero = ~F.isnan(xv) & (F.abs(xv) != INF) & (xv != 0)
+    finite_nonzero = F.coalesce(~F.isnan(xv) & (F.abs(xv) != INF) & (xv != 0), F.lit(False))
     lg = F.when(finite_nonzero, F.log2(F.abs(xv))).otherwise(F.lit(0.0))
     local = (Window.partitionBy(*by, "_blk").orderBy("_ord")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -170,21 +154,21 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
     offsets = _block_offsets(blocks, by, {"_L": "_off"}).select(*by, "_blk", "_off")
     rows = rows.join(offsets, [*by, "_blk"])
     s = F.col("_off") + F.col("_pre")
-    kind = (F.when(F.isnan(xv), F.lit(None).cast("string"))
+    kind = (F.when(xv.isNull() | F.isnan(xv), F.lit(None).cast("string"))
             .when(xv == 0, F.lit("zero"))
             .when(F.abs(xv) == INF, F.lit("inf"))
             .when(s >= 1024, F.lit("inf"))
             .when(s < -1075, F.lit("zero")))
     lg_int = F.floor(F.col("_lg"))
     per_group = rows.groupBy(*by).agg(
-        F.max(F.isnan(xv)).alias("_nan"),
+        F.coalesce(F.max(F.isnan(xv)), F.lit(False)).alias("_nan"),
         F.min(F.when(kind.isNotNull(), F.struct(F.col("_ord").alias("o"), kind.alias("k"))))
         .alias("_event"),
         F.max(F.when(xv == 0, F.col("_ord"))).alias("_last_zero"),
         F.max(F.when(F.abs(xv) == INF, F.col("_ord"))).alias("_last_inf"),
-        (F.sum(F.when(_sign_bit(xv), 1).otherwise(0)) % 2 == 1).alias("_neg"),
-        F.sum(lg_int).alias("_e_int"),
-        F.sum(F.col("_lg") - lg_int).alias("_e_frac"))
+        (F.coalesce(F.sum(F.when(_sign_bit(xv), 1).otherwise(0)), F.lit(0)) % 2 == 1).alias("_neg"),
+        F.coalesce(F.sum(lg_int), F.lit(0)).alias("_e_int"),
+        F.coalesce(F.sum(F.col("_lg") - lg_int), F.lit(0.0)).alias("_e_frac"))
     e_frac_int = F.floor("_e_frac")
     magnitude = (F.pow(F.lit(2.0), F.col("_e_frac") - e_frac_int)
                  * F.pow(F.lit(2.0), F.col("_e_int") + e_frac_int))
@@ -197,8 +181,7 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
                .when(ev_k == "inf", sign * F.lit(INF))
                .when(F.col("_neg"), F.lit(-0.0))
                .otherwise(F.lit(0.0)))
-    result = per_group.select(*by, product.alias("product"))
-    return _finish(_groups(df, by), result, by, {"product": F.lit(1.0)})
+    return per_group.select(*by, product.alias("product"))
 
 
 # ------------------------------------------------------------ exact sums
@@ -207,33 +190,58 @@ def _pow2(k: Column) -> Column:
     return F.pow(F.lit(2.0), k.cast("double"))
 
 
-def _bucket_terms(df: DataFrame, x: str, by: list[str]) -> DataFrame:
-    """Finite nonzero values as (bucket, integer mantissa) with
-    x == mantissa * 2^(BUCKET_BITS * bucket - 52) exactly."""
+# Reserved bucket ids for values that are not finite nonzero numbers.
+NAN_BUCKET, POS_INF_BUCKET, NEG_INF_BUCKET, ZERO_BUCKET, NULL_BUCKET = -1001, -1002, -1003, -1004, -1005
+
+
+def _bucket_terms(df: DataFrame, x: str, keys: list[str]) -> DataFrame:
+    """Every row as (bucket, integer mantissa).  A finite nonzero x equals
+    mantissa * 2^(BUCKET_BITS * bucket - 52) exactly; other values (NaN,
+    infinities, zeros, NULL) go to reserved buckets with mantissa 0, so that
+    every group appears and its special values are counted in the same
+    aggregation."""
     xv = F.col(x)
-    finite_nonzero = xv.isNotNull() & ~F.isnan(xv) & (F.abs(xv) != INF) & (xv != 0)
     e_est = F.greatest(F.floor(F.log2(F.abs(xv))), F.lit(-1022))
     bucket = F.floor((e_est - 1) / F.lit(BUCKET_BITS))
     shift = F.lit(52) - F.lit(BUCKET_BITS) * bucket
     half = F.floor(shift / 2)
     scaled = xv * _pow2(half) * _pow2(shift - half)
-    return (df.where(finite_nonzero)
-            .select(*by, bucket.cast("int").alias("_b"),
-                    scaled.cast("bigint").cast("decimal(38,0)").alias("_m")))
+    b = (F.when(xv.isNull(), F.lit(NULL_BUCKET))
+         .when(F.isnan(xv), F.lit(NAN_BUCKET))
+         .when(xv == INF, F.lit(POS_INF_BUCKET))
+         .when(xv == -INF, F.lit(NEG_INF_BUCKET))
+         .when(xv == 0, F.lit(ZERO_BUCKET))
+         .otherwise(bucket))
+    finite_nonzero = b >= F.lit(-200)
+    m = F.when(finite_nonzero, scaled.cast("bigint")).otherwise(F.lit(0))
+    return df.select(*keys, b.cast("int").alias("_b"), m.cast("decimal(38,0)").alias("_m"))
 
 
 def _combine_buckets(key_names: list[str]):
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        exps = [BUCKET_BITS * int(b) - 52 for b in pdf["_b"]]
-        base = min(exps)
-        total = sum(int(m) << (e - base) for m, e in zip(pdf["_m"], exps))
-        try:
-            value = float(Fraction(total) * (Fraction(2) ** base))
-        except OverflowError:
-            # The exact sum lies beyond the largest double: rounds to infinity.
-            value = INF if total > 0 else -INF
+        counts = dict(zip(pdf["_b"].astype(int), pdf["_n"].astype(int)))
+        n = sum(c for b, c in counts.items() if b != NULL_BUCKET)
+        if counts.get(NAN_BUCKET) or (counts.get(POS_INF_BUCKET) and counts.get(NEG_INF_BUCKET)):
+            value = float("nan")
+        elif counts.get(POS_INF_BUCKET):
+            value = INF
+        elif counts.get(NEG_INF_BUCKET):
+            value = -INF
+        else:
+            finite = pdf[pdf["_b"] > -200]
+            value = 0.0
+            if len(finite):
+                exps = [BUCKET_BITS * int(b) - 52 for b in finite["_b"]]
+                base = min(exps)
+                total = sum(int(m) << (e - base) for m, e in zip(finite["_m"], exps))
+                try:
+                    value = float(Fraction(total) * (Fraction(2) ** base))
+                except OverflowError:
+                    # The exact sum lies beyond the largest double: rounds to infinity.
+                    value = INF if total > 0 else -INF
         out = {k: [pdf[k].iloc[0]] for k in key_names}
-        out["_exact"] = [value]
+        out["n"] = [n]
+        out["total"] = [value]
         return pd.DataFrame(out)
     return combine
 
@@ -241,26 +249,21 @@ def _combine_buckets(key_names: list[str]):
 def exact_sum(df: DataFrame, x: str, by=None) -> DataFrame:
     """Correctly rounded sum of ``x`` per group, with the count of non-NULL
     values: NaN if a NaN or both infinities occur, else the infinity that
-    occurs, else the exact real sum rounded once."""
+    occurs, else the exact real sum rounded once (0.0 without values).
+
+    One aggregation by (group, bucket) sums the mantissas exactly and counts
+    the special values, combining on each task before the shuffle; each
+    group then has at most about 300 bucket rows, combined in pandas."""
     by = _by(by)
     keys = by or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
-    xv = F.col(x)
-    flags = (src.where(xv.isNotNull()).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n"), F.max(F.isnan(xv)).alias("_nan"),
-                  F.max(xv == INF).alias("_pinf"), F.max(xv == -INF).alias("_ninf")))
     buckets = (_bucket_terms(src, x, keys).groupBy(*keys, "_b")
-               .agg(F.sum("_m").alias("_m")))
+               .agg(F.sum("_m").alias("_m"), F.count(F.lit(1)).alias("_n")))
     schema = T.StructType([src.schema[k] for k in keys]
-                          + [T.StructField("_exact", T.DoubleType())])
-    exact = buckets.groupBy(*keys).applyInPandas(_combine_buckets(keys), schema)
-    joined = flags.join(exact, keys, "left")
-    total = (F.when(F.col("_nan") | (F.col("_pinf") & F.col("_ninf")), F.lit(float("nan")))
-             .when(F.col("_pinf"), F.lit(INF))
-             .when(F.col("_ninf"), F.lit(-INF))
-             .otherwise(F.coalesce(F.col("_exact"), F.lit(0.0))))
-    result = joined.select(*keys, F.col("n").cast("bigint").alias("n"), total.alias("total"))
-    if not by:
-        result = result.drop("_all")
-    return _finish(_groups(df, by), result, by,
-                   {"n": F.lit(0).cast("bigint"), "total": F.lit(0.0)})
+                          + [T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType())])
+    result = buckets.groupBy(*keys).applyInPandas(_combine_buckets(keys), schema)
+    if by:
+        return result
+    # The whole table is one group; an empty table still gives one row.
+    return result.agg(F.coalesce(F.first("n"), F.lit(0)).cast("bigint").alias("n"),
+                      F.coalesce(F.first("total"), F.lit(0.0)).alias("total"))
