@@ -195,21 +195,99 @@ def local_clustering_coefficient(edges: DataFrame, by: list[str] | None = None)
                          (2.0 * t / (d * (d - 1))).alias("coefficient"))
 
 
-def friend_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
+def _rank_within(df: DataFrame, key: list[str], order: str, block: int = 1 << 16) -> DataFrame:
+    """Add ``rank`` (1, 2, ... in ascending ``order``) within each ``key``
+    group without sorting a whole group in one task: ranks are computed per
+    block of ``order`` values and shifted by the sizes of earlier blocks."""
+    from pyspark.sql import Window
+    blk = F.floor(F.col(order) / F.lit(block))
+    df = df.withColumn("_blk", blk)
+    local = Window.partitionBy(*key, "_blk").orderBy(order)
+    df = df.withColumn("_local", F.row_number().over(local))
+    sizes = df.groupBy(*key, "_blk").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*key, "_blk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
+    return (df.join(offsets, [*key, "_blk"])
+            .withColumn("rank", F.col("_off") + F.col("_local")).drop("_blk", "_local", "_off"))
+
+
+def friend_recommendations(edges: DataFrame, k: int = 10, heavy_degree: int | None = None) -> DataFrame:
     """For every vertex, up to ``k`` non-adjacent vertices ranked by the
-    number of common neighbours (then by id).
-
-    Common-neighbour counts come from the two-paths through every middle
-    vertex, counted per (vertex, candidate) with partial aggregation; current
-    friends are removed with an anti-join and the top ``k`` kept by a
-    per-vertex group limit."""
-    paths = two_paths(edges)
-    common = (paths.groupBy(F.col("a").alias("vertex"), F.col("b").alias("candidate"))
-              .agg(F.count(F.lit(1)).alias("n_common")))
-    friends = simple_adjacency(edges).select(F.col("src").alias("vertex"),
-                                             F.col("dst").alias("candidate"))
-    cands = common.join(friends, ["vertex", "candidate"], "left_anti")
+    number of common neighbours (then by id); numeric ids.
+
+    Middle vertices of degree above ``heavy_degree`` (default about
+    sqrt(2m)) are *heavy*; there are at most sqrt(2m) of them.  Pairs are
+    enumerated only through light middles, so no hub's neighbour pairs are
+    ever listed; each pair's count then gains the number of heavy neighbours
+    the two share, from small per-vertex arrays of heavy neighbours.  A pair
+    linked only through heavy middles can reach a vertex's top ``k`` only if
+    fewer than ``k`` enumerated candidates already score above the number of
+    its heavy neighbours; for those vertices the heavy-only candidates are
+    the smallest ids of each class of vertices sharing the same heavy
+    neighbours, skipping friends and enumerated candidates.  The result is
+    exact."""
     from pyspark.sql import Window
+
+    from sluice.session import ensure_checkpoint_dir
+    adj = simple_adjacency(edges).select(F.col("src").alias("v"), F.col("dst").alias("w"))
+    ensure_checkpoint_dir(adj.sparkSession)
+    adj = adj.checkpoint(eager=True)
+    deg = adj.groupBy("v").agg(F.count(F.lit(1)).alias("d"))
+    two_m = deg.select(F.sum("d")).first()[0] or 0
+    theta = heavy_degree if heavy_degree is not None else max(64, int(two_m ** 0.5) + 1)
+    heavy = deg.where(F.col("d") > theta).select(F.col("v").alias("h"))
+
+    # Heavy neighbours of every vertex, as a sorted array (at most sqrt(2m) long).
+    hn = adj.join(heavy.withColumnRenamed("h", "w"), "w", "left_semi")
+    sig = hn.groupBy("v").agg(F.sort_array(F.collect_list("w")).alias("sig"))
+
+    # Candidates through light middles, with heavy common neighbours added.
+    light = adj.join(heavy.withColumnRenamed("h", "v"), "v", "left_anti")
+    pairs = (light.select(F.col("v").alias("mid"), F.col("w").alias("a"))
+             .join(light.select(F.col("v").alias("mid"), F.col("w").alias("b")), "mid")
+             .where(F.col("a") != F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("c_light")))
+    pairs = pairs.join(adj.select(F.col("v").alias("a"), F.col("w").alias("b")), ["a", "b"], "left_anti")
+    sig_a = sig.select(F.col("v").alias("a"), F.col("sig").alias("sig_a"))
+    sig_b = sig.select(F.col("v").alias("b"), F.col("sig").alias("sig_b"))
+    empty = F.array().cast("array<bigint>")
+    shared = F.size(F.array_intersect(F.coalesce("sig_a", empty), F.coalesce("sig_b", empty)))
+    listed = (pairs.join(sig_a, "a", "left").join(sig_b, "b", "left")
+              .select(F.col("a").alias("vertex"), F.col("b").alias("candidate"),
+                      (F.col("c_light") + shared).alias("n_common"),
+                      F.size(F.coalesce("sig_a", empty)).alias("n_heavy")))
+
+    # Vertices whose top k may still take a candidate linked only by heavy middles.
+    strong = (listed.where(F.col("n_common") > F.col("n_heavy")).groupBy("vertex")
+              .agg(F.count(F.lit(1)).alias("n_strong")))
+    needy = (sig.select(F.col("v").alias("vertex"), "sig").join(strong, "vertex", "left")
+             .where(F.coalesce(F.col("n_strong"), F.lit(0)) < k).select("vertex", "sig"))
+
+    # Classes: vertices grouped by their exact set of heavy neighbours.
+    members = sig.select(F.col("sig").alias("cls"), F.col("v").alias("candidate"))
+    ranked = _rank_within(members, ["cls"], "candidate")
+    class_heavy = (members.select("cls").distinct()
+                   .select("cls", F.explode("cls").alias("h")))
+    per_class = (needy.select("vertex", F.explode("sig").alias("h")).join(class_heavy, "h")
+                 .groupBy("vertex", "cls").agg(F.count(F.lit(1)).alias("n_common")))
+    # Excluded for a vertex: itself, its friends and its listed candidates.
+    excluded = (needy.select("vertex", F.col("vertex").alias("candidate"))
+                .union(adj.join(needy.select(F.col("vertex").alias("v")), "v", "left_semi")
+                       .select(F.col("v").alias("vertex"), F.col("w").alias("candidate")))
+                .union(listed.join(needy.select("vertex"), "vertex", "left_semi")
+                       .select("vertex", "candidate")))
+    skipped = (excluded.join(members, "candidate").groupBy("vertex", "cls")
+               .agg(F.count(F.lit(1)).alias("n_skip")))
+    wanted = (per_class.join(skipped, ["vertex", "cls"], "left")
+              .select("vertex", "cls", "n_common",
+                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("n_skip"), F.lit(0))
+                                           .cast("int"))).alias("rank")))
+    heavy_only = (wanted.join(ranked, ["cls", "rank"])
+                  .join(excluded, ["vertex", "candidate"], "left_anti")
+                  .select("vertex", "candidate", "n_common"))
+
+    cands = listed.select("vertex", "candidate", "n_common").union(heavy_only)
     w = Window.partitionBy("vertex").orderBy(F.col("n_common").desc(), F.col("candidate").asc())
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("vertex", F.col("rank").cast("int"), "candidate", "n_common"))
+            .select("vertex", F.col("rank").cast("int"), "candidate",
+                    F.col("n_common").cast("bigint")))

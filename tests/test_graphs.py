@@ -145,3 +145,42 @@ def test_pagerank_matches_dense_solution(spark, sf001):
     assert set(got) == set(verts)
     worst = max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in verts)
     assert worst < 1e-3
+
+
+def brute_recommendations(pairs, k=10):
+    nbrs = {}
+    for a, b in pairs:
+        if a is None or b is None or a == b:
+            continue
+        nbrs.setdefault(a, set()).add(b)
+        nbrs.setdefault(b, set()).add(a)
+    out = set()
+    for v in nbrs:
+        scores = {}
+        for mid in nbrs[v]:
+            for w in nbrs[mid]:
+                if w != v and w not in nbrs[v]:
+                    scores[w] = scores.get(w, 0) + 1
+        top = sorted(scores.items(), key=lambda t: (-t[1], t[0]))[:k]
+        out |= {(v, i + 1, w, c) for i, (w, c) in enumerate(top)}
+    return out
+
+
+@pytest.mark.parametrize("heavy_degree", [None, 0, 2, 5])
+def test_friend_recommendations_match_brute_force(spark, heavy_degree):
+    rng = random.Random(5)
+    pairs = [(0, i) for i in range(1, 60)] + [(1, i) for i in range(30, 80)]
+    pairs += [(a, b) for a in range(2, 90) for b in range(a + 1, 90) if rng.random() < 0.04]
+    pairs += [(200, 201), (201, 202), (5, 5), (7, None)]
+    got = {tuple(r) for r in ops.friend_recommendations(edges(spark, pairs), k=10,
+                                                        heavy_degree=heavy_degree).collect()}
+    assert got == brute_recommendations(pairs)
+
+
+def test_friend_recommendations_on_stars(spark):
+    star = [(0, i) for i in range(1, 40)]
+    got = {tuple(r) for r in ops.friend_recommendations(edges(spark, star), k=10).collect()}
+    assert got == brute_recommendations(star)
+    two = [(0, i) for i in range(1, 40)] + [(100, i) for i in range(20, 60)]
+    got = {tuple(r) for r in ops.friend_recommendations(edges(spark, two), k=10, heavy_degree=3).collect()}
+    assert got == brute_recommendations(two)
