@@ -41,6 +41,24 @@ def space_tokens(line: Column | str) -> Column:
             .otherwise(F.split(stripped, " ")))
 
 
+def keep_space_tokens(line: Column | str) -> Column:
+    """Array of single-space pieces of ``line`` with trailing empty pieces
+    kept, the rule of Python's ``str.split(" ")``."""
+    return F.split(_col(line), " ", -1)
+
+
+TOKEN_MODES = {"whitespace": words, "space": space_tokens, "space_keep": keep_space_tokens}
+
+
+def tokens(line: Column | str, mode: str = "whitespace") -> Column:
+    """Tokens of ``line`` under one of the three rules: ``whitespace`` (runs
+    of non-white-space), ``space`` (single-space split, trailing empty pieces
+    dropped) or ``space_keep`` (single-space split keeping them)."""
+    if mode not in TOKEN_MODES:
+        raise ValueError(f"unknown token mode {mode!r}; expected one of {sorted(TOKEN_MODES)}")
+    return TOKEN_MODES[mode](line)
+
+
 def run_count(text: Column) -> Column:
     """Number of maximal runs of non-space characters; NULL or empty gives 0."""
     return F.coalesce(F.size(F.regexp_extract_all(text, F.lit("[^ ]+"), 0)), F.lit(0)).cast("bigint")

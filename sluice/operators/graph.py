@@ -24,6 +24,19 @@ def _by(by: list[str] | None) -> list[str]:
     return list(by or [])
 
 
+def check_edge_list(graph_rows: DataFrame, by: list[str] | None = None,
+                    nodes: str = "nodes") -> DataFrame:
+    """Tell an edge list from an adjacency list: ``ok`` when every row holds
+    exactly two ids.  Counts rows and rows of another length."""
+    by = _by(by)
+    out = graph_rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
+                                      F.count_if(F.size(nodes) != 2).alias("n_bad"))
+    if not by:
+        out = out.select(F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                         F.coalesce("n_bad", F.lit(0)).alias("n_bad"))
+    return out.withColumn("ok", F.col("n_bad") == 0)
+
+
 def drop_null_endpoints(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 

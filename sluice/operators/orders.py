@@ -44,8 +44,15 @@ def quantity_by_country(order_lines: DataFrame, shoppers: DataFrame) -> DataFram
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
 
 
-def priced_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order line with the price of every catalog row of its code."""
+def priced_order_lines(order_lines: DataFrame, products: DataFrame,
+                       on_missing: str = "drop") -> DataFrame:
+    """Each order line with the price of every catalog row of its code.
+    Lines whose code has no catalog row are dropped (``on_missing="drop"``);
+    with ``"fail"`` their presence raises an error instead."""
+    if on_missing not in ("drop", "fail"):
+        raise ValueError(f"on_missing must be 'drop' or 'fail', not {on_missing!r}")
+    if on_missing == "fail" and unpriced_order_lines(order_lines, products).limit(1).count():
+        raise ValueError("order lines with stock codes missing from the catalog")
     catalog = bounded_broadcast(products.select("stock_code", "unit_price"),
                                 CATALOG_BROADCAST_ROWS)
     joined = order_lines.join(catalog, "stock_code")

@@ -13,36 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.text import words
+from sluice.functions.text import tokens, words
 
 
 def explode_words(lines: DataFrame, col: str = "line", keep: list[str] | None = None,
-                  with_position: bool = False) -> DataFrame:
-    """One row per word occurrence: ``keep`` columns, optionally the 1-based
-    ``position`` of the word in its line, and ``word``."""
+                  with_position: bool = False, mode: str = "whitespace") -> DataFrame:
+    """One row per token occurrence: ``keep`` columns, optionally the 1-based
+    ``position`` of the token in its line, and ``word``.  ``mode`` picks the
+    token rule (``sluice.functions.text.tokens``); the space modes see one
+    line at a time, so split multi-line documents into lines first."""
     keep = list(keep or [])
+    toks = tokens(F.col(col), mode)
     if with_position:
-        return (lines.select(*keep, F.posexplode(words(F.col(col))).alias("_p", "word"))
+        return (lines.select(*keep, F.posexplode(toks).alias("_p", "word"))
                 .select(*keep, (F.col("_p") + 1).cast("int").alias("position"), "word"))
-    return lines.select(*keep, F.explode(words(F.col(col))).alias("word"))
+    return lines.select(*keep, F.explode(toks).alias("word"))
 
 
-def word_count(lines: DataFrame, col: str = "line") -> DataFrame:
+def word_count(lines: DataFrame, col: str = "line", mode: str = "whitespace") -> DataFrame:
     """Occurrences of each word."""
-    return explode_words(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return (explode_words(lines, col, mode=mode).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
-def word_count_containing(lines: DataFrame, needle: str = "e", col: str = "line") -> DataFrame:
+def word_count_containing(lines: DataFrame, needle: str = "e", col: str = "line",
+                          mode: str = "whitespace") -> DataFrame:
     """Occurrences of the words containing ``needle`` (case-sensitive); the
     filter runs before the aggregate."""
-    return (explode_words(lines, col).where(F.col("word").contains(needle))
+    return (explode_words(lines, col, mode=mode).where(F.col("word").contains(needle))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def frequent_words(lines: DataFrame, needle: str = "e", min_count: int = 2,
-                   col: str = "line") -> DataFrame:
+                   col: str = "line", mode: str = "whitespace") -> DataFrame:
     """Words containing ``needle`` that occur at least ``min_count`` times."""
-    return word_count_containing(lines, needle, col).where(F.col("n") >= min_count)
+    return word_count_containing(lines, needle, col, mode).where(F.col("n") >= min_count)
 
 
 def word_occurrences(lines: DataFrame) -> DataFrame:
@@ -50,12 +55,22 @@ def word_occurrences(lines: DataFrame) -> DataFrame:
     return explode_words(lines, keep=["shard", "line_no"], with_position=True)
 
 
-def word_count_by_shard(lines: DataFrame) -> DataFrame:
-    """Occurrences of each word within each shard."""
-    return (explode_words(lines, keep=["shard"]).groupBy("shard", "word")
+def word_count_by_shard(lines: DataFrame, shard: str = "shard", mode: str = "whitespace") -> DataFrame:
+    """Occurrences of each word within each shard (a file, document or
+    source column), so per-shard counts are reproducible."""
+    return (explode_words(lines, keep=[shard], mode=mode).groupBy(shard, "word")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def word_values(lines: DataFrame, value: str, col: str = "line", mode: str = "whitespace") -> DataFrame:
+    """Each word with the sorted list of ``value`` over its occurrences (with
+    a document id as the value, a positional inverted index).  The list of a
+    word holds one entry per occurrence, so it is meant for bounded
+    vocabularies of ids; ``inverted_index`` keeps one entry per shard."""
+    return (explode_words(lines, col, keep=[value], mode=mode).groupBy("word")
+            .agg(F.sort_array(F.collect_list(value)).alias("occurrences")))
+
+
 def inverted_index(lines: DataFrame) -> DataFrame:
     """Each word with its total occurrences and the sorted list of shards
     containing it.  Counting per (shard, word) first means the list is built

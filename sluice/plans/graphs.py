@@ -92,10 +92,8 @@ def graph_file_edges(lines: DataFrame) -> DataFrame:
 
 
 def check_edge_list(spark, root):
-    t = graph_file_tokens(read_table(spark, root, "graph_lines"))
-    out = t.groupBy("graph").agg(F.count(F.lit(1)).alias("n_rows"),
-                                 F.count_if(F.size("tokens") != 2).alias("n_bad"))
-    return out.withColumn("ok", F.col("n_bad") == 0)
+    rows = graph_file_tokens(read_table(spark, root, "graph_lines"))
+    return ops.check_edge_list(rows, by=["graph"], nodes="tokens")
 
 
 def graph_file_report(spark, root):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.parse import blank_to_null, strict_decimal, strict_long
+from sluice.functions.text import space_tokens
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], with_file: bool = False) -> DataFrame:
@@ -60,12 +61,18 @@ def cast_field(field: Column, data_type: T.DataType) -> Column:
 
 def lines_to_table(lines: DataFrame, schema: T.StructType, line_col: str = "line",
                    sep: str = "\t", min_fields: int | None = None,
-                   max_fields: int | None = None, keep: list[str] | None = None) -> DataFrame:
+                   max_fields: int | None = None, keep: list[str] | None = None,
+                   on_error: str = "null") -> DataFrame:
     """Split ``line_col`` at every ``sep`` and cast fields by position.
 
     Lines with fewer than ``min_fields`` (default: the schema width) or more
     than ``max_fields`` fields are dropped; fields beyond the schema are
-    ignored.  ``keep`` columns of the input are carried in front."""
+    ignored.  ``keep`` columns of the input are carried in front.  A
+    non-empty field that does not fit its type becomes NULL
+    (``on_error="null"``), drops its line (``"drop"``) or fails the job
+    (``"fail"``)."""
+    if on_error not in ("null", "drop", "fail"):
+        raise ValueError(f"on_error must be 'null', 'drop' or 'fail', not {on_error!r}")
     keep = keep or []
     min_fields = len(schema.fields) if min_fields is None else min_fields
     fields = split_fields(F.col(line_col), sep)
@@ -74,6 +81,31 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, line_col: str = "line
     if max_fields is not None:
         cond = cond & (F.size("_f") <= max_fields)
     df = df.where(cond)
-    cols = [cast_field(F.get(F.col("_f"), i), f.dataType).alias(f.name)
-            for i, f in enumerate(schema.fields)]
+    raw = [F.get(F.col("_f"), i) for i in range(len(schema.fields))]
+    cols = [cast_field(r, f.dataType).alias(f.name) for r, f in zip(raw, schema.fields)]
+    bad = [(r.isNotNull() & (r != "") & cast_field(r, f.dataType).isNull())
+           for r, f in zip(raw, schema.fields) if not isinstance(f.dataType, T.StringType)]
+    if bad and on_error != "null":
+        any_bad = bad[0]
+        for b in bad[1:]:
+            any_bad = any_bad | b
+        if on_error == "drop":
+            df = df.where(~any_bad)
+        else:
+            # A filter is never pruned, so every line is checked.
+            df = df.where(F.when(any_bad, F.raise_error(
+                F.concat(F.lit("unparseable field in line: "), F.concat_ws(sep, "_f")))).isNull())
     return df.select(*keep, *cols)
+
+
+def read_graph_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line of a graph file as ``nodes``: the ids between single
+    spaces, trailing empty pieces removed (an adjacency row or an edge)."""
+    return read_lines(spark, paths).select(space_tokens(F.col("line")).alias("nodes"))
+
+
+def read_edges(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Edges ``(src, dst)`` from the first two ids of each graph-file line;
+    further ids are ignored and shorter lines give NULL endpoints."""
+    rows = read_graph_rows(spark, paths)
+    return rows.select(F.get(F.col("nodes"), 0).alias("src"), F.get(F.col("nodes"), 1).alias("dst"))

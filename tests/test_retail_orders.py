@@ -31,3 +31,13 @@ CASES = [
 def test_retail_and_order_queries_match_sql(spark, data_root, plan, sql, folder):
     root = f"{data_root}/{folder}"
     assert_same(plan(spark, root), duck(root), sql)
+
+
+def test_priced_order_lines_can_refuse_unpriced_lines(spark, sf001):
+    from sluice.operators import orders
+    from sluice.sources.tables import read_table
+    lines, products = read_table(spark, sf001, "order_lines"), read_table(spark, sf001, "products")
+    with pytest.raises(ValueError):
+        orders.priced_order_lines(lines, products, on_missing="fail")
+    priced = lines.join(products.select("stock_code"), "stock_code", "left_semi")
+    assert orders.priced_order_lines(priced, products, on_missing="fail").count() > 0
