@@ -164,14 +164,20 @@ def oriented_edges(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
                         F.when(a_first, F.col("deg_b")).otherwise(F.col("deg_a")).alias("deg_v"))
 
 
-def triangles(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
+def triangles(edges: DataFrame, by: list[str] | None = None, materialize: bool = True) -> DataFrame:
     """Every triangle once, as ids ``a < b < c``.
 
     Wedges u->v, u->w with (deg, id) of v below w are closed by an equi-join
     with the oriented edge v->w; each triangle is found exactly once, at its
-    lowest-ranked vertex."""
+    lowest-ranked vertex.  The oriented edge list feeds three joins; with
+    ``materialize`` it is computed once and checkpointed to the session's
+    shared checkpoint folder instead of being recomputed for each."""
     by = _by(by)
     o = oriented_edges(edges, by)
+    if materialize:
+        from sluice.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(o.sparkSession)
+        o = o.checkpoint(eager=True)
     left = o.select(*by, "u", "v", F.col("deg_v").alias("rank_v"))
     right = o.select(*by, "u", F.col("v").alias("w"), F.col("deg_v").alias("rank_w"))
     wedges = (left.join(right, [*by, "u"])
