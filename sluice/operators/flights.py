@@ -86,3 +86,15 @@ def approx_distinct_itineraries(flights: DataFrame, rsd: float = 0.01) -> DataFr
     merges across tasks, so memory per origin is fixed by ``rsd``."""
     return (flights.groupBy("origin")
             .agg(F.approx_count_distinct("itin_id", rsd).cast("bigint").alias("n_itin_est")))
+
+
+def round_trip_routes(flights: DataFrame) -> DataFrame:
+    """Per unordered airport pair (``airport_a < airport_b``): itineraries
+    holding a row each way between the two.  Rows are reduced to distinct
+    (itinerary, origin, dest) first, so the self-join on the itinerary only
+    pairs the few legs of one itinerary."""
+    legs = flights.select("itin_id", "origin", "dest").distinct()
+    back = legs.select("itin_id", F.col("origin").alias("dest"), F.col("dest").alias("origin"))
+    both = legs.where(F.col("origin") < F.col("dest")).join(back, ["itin_id", "origin", "dest"], "left_semi")
+    return (both.groupBy(F.col("origin").alias("airport_a"), F.col("dest").alias("airport_b"))
+            .agg(F.count_distinct("itin_id").alias("n_round_trips")))

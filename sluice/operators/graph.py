@@ -130,6 +130,13 @@ def vertex_degrees(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
             .agg(F.count_if(F.col("src") != F.col("dst")).alias("degree")))
 
 
+def degree_histogram(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Number of vertices of each degree (self-loop-only vertices have 0)."""
+    by = _by(by)
+    return (vertex_degrees(edges, by).groupBy(*by, "degree")
+            .agg(F.count(F.lit(1)).alias("n_vertices")))
+
+
 def two_paths(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Every path a-mid-b with a != b, both orders.  The output has
     sum d(d-1) rows by definition; the self-join is keyed by ``mid`` and
@@ -214,11 +221,14 @@ def local_clustering_coefficient(edges: DataFrame, by: list[str] | None = None)
                          (2.0 * t / (d * (d - 1))).alias("coefficient"))
 
 
-def _rank_within(df: DataFrame, key: list[str], order: str, block: int = 1 << 16) -> DataFrame:
+def _rank_within(df: DataFrame, key: list[str], order: str, block: int | None = None) -> DataFrame:
     """Add ``rank`` (1, 2, ... in ascending ``order``) within each ``key``
     group without sorting a whole group in one task: ranks are computed per
     block of ``order`` values and shifted by the sizes of earlier blocks."""
     from pyspark.sql import Window
+
+    from sluice.operators.numeric import block_size
+    block = block_size(df, order, block)
     blk = F.floor(F.col(order) / F.lit(block))
     df = df.withColumn("_blk", blk)
     local = Window.partitionBy(*key, "_blk").orderBy(order)

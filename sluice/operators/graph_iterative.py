@@ -70,16 +70,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
              max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of an undirected graph (every edge walked both ways).
 
     Power iteration from the degree-proportional start, which is already
-    close for undirected graphs; it stops once no rank moves by more than
-    ``tol`` relative to itself, which bounds the remaining relative error by
-    about ``tol * damping / (1 - damping)``."""
+    close for undirected graphs.  It stops once no rank moves by more than
+    ``tol`` relative to itself; the remaining relative error is then about
+    ``tol * damping / (1 - damping)``.  The adjacency is checkpointed once,
+    hash-partitioned by source vertex, and the ranks are kept in the same
+    partitioning, so a round shuffles only the rank shares sent to
+    neighbours."""
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    adj = _checkpoint(adj)
+    adj = _checkpoint(adj.repartition("u"))
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     n, two_m = deg.select(F.count(F.lit(1)), F.sum("deg")).first()
     if not n:

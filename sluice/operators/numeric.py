@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BLOCK = 1 << 16
+MIN_BLOCK = 1 << 16
 # Exponent bucket width (bits) of the exact sum: a double's mantissa scaled
 # into its bucket stays below 2^62, so it fits a BIGINT exactly.
 BUCKET_BITS = 7
@@ -86,10 +86,25 @@ def group_even_square_sum(df: DataFrame, k: str, by=None) -> DataFrame:
 
 # ---------------------------------------------------------------- blocks
 
-def _blocked(df: DataFrame, x: str, order: str, by: list[str], block: int) -> DataFrame:
+def block_size(df: DataFrame, order: str, block: int | None = None) -> int:
+    """Width of the blocks of ``order`` values: the given ``block``, else
+    about the square root of the span of ``order`` (at least 2^16).  Both a
+    block and the list of block summaries of a group then hold at most about
+    sqrt(n) rows, however large the table grows."""
+    if block is not None:
+        return block
+    lo, hi = df.select(F.min(order), F.max(order)).first()
+    if lo is None:
+        return MIN_BLOCK
+    root = math.isqrt(int(hi) - int(lo) + 1) + 1
+    return max(MIN_BLOCK, 1 << (root - 1).bit_length())
+
+
+def _blocked(df: DataFrame, x: str, order: str, by: list[str], block: int | None) -> DataFrame:
     """Rows with their block (``_blk``) of ``order`` values.  Rows with a
     NULL value stay (they contribute nothing) so that every group of the
     table reaches the final aggregate without a join."""
+    block = block_size(df, order, block)
     return (df.select(*by, F.col(order).alias("_ord"), F.col(x).alias("_x"))
             .withColumn("_blk", F.floor(F.col("_ord") / F.lit(block))))
 
@@ -104,7 +119,7 @@ def _block_offsets(blocks: DataFrame, by: list[str], cols: dict[str, str]) -> Da
 
 
 def position_weighted_sum(df: DataFrame, x: str, order: str, by=None,
-                          block: int = DEFAULT_BLOCK) -> DataFrame:
+                          block: int | None = None) -> DataFrame:
     """Sum of i * x_i, with i counted from 1 in ``order`` within each group.
 
     A block contributes its local weighted sum plus (rows before it) times
@@ -130,7 +145,7 @@ def _sign_bit(x: Column) -> Column:
 
 
 def sequential_product(df: DataFrame, x: str, order: str, by=None,
-                       block: int = DEFAULT_BLOCK) -> DataFrame:
+                       block: int | None = None) -> DataFrame:
     """The left-to-right IEEE product of ``x`` in ``order``, from 1.0.
 
     While every factor is finite and nonzero, the running product is

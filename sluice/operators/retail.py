@@ -131,3 +131,17 @@ def approx_distinct_customers(retail: DataFrame, rsd: float = 0.01) -> DataFrame
     """HyperLogLog++ estimate of distinct identified customers per country."""
     return (retail.groupBy("country")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("n_customers_est")))
+
+
+def customer_return_rate(retail: DataFrame) -> DataFrame:
+    """Per identified customer: units bought on ordinary invoices, units
+    returned on cancellation invoices, and the returned share of bought
+    units (NULL when nothing was bought)."""
+    cancel = F.col("invoice_no").startswith("C")
+    q = F.col("quantity")
+    per = (retail.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+           .agg(F.coalesce(F.sum(F.when(~cancel & (q > 0), q)), F.lit(0)).cast("bigint").alias("units_bought"),
+                F.coalesce(F.sum(F.when(cancel & (q < 0), -q)), F.lit(0)).cast("bigint").alias("units_returned")))
+    return per.withColumn(
+        "return_rate",
+        F.when(F.col("units_bought") > 0, F.col("units_returned") / F.col("units_bought")).cast("double"))

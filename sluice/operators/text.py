@@ -119,3 +119,14 @@ def heavy_hitter_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:
     total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= F.lit(phi) * total).select(
         "word", F.col("n").alias("n_est"))
+
+
+def bigram_count(lines: DataFrame, col: str = "line", mode: str = "whitespace") -> DataFrame:
+    """Occurrences of each pair of adjacent words within a line (word pairs
+    never span lines)."""
+    ws = tokens(F.col(col), mode)
+    n = F.size(ws)
+    pairs = F.arrays_zip(F.slice(ws, 1, F.greatest(n - 1, F.lit(0))).alias("first"),
+                         F.slice(ws, F.lit(2), F.greatest(n - 1, F.lit(0))).alias("second"))
+    return (lines.where(F.size(ws) >= 2).select(F.inline(pairs))
+            .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))

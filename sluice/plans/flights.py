@@ -40,6 +40,17 @@ def approx_distinct_itineraries_per_origin(spark: SparkSession, root: str) -> Da
     return ops.approx_distinct_itineraries(_itineraries(spark, root))
 
 
+def round_trip_routes(spark: SparkSession, root: str) -> DataFrame:
+    return ops.round_trip_routes(_itineraries(spark, root))
+
+
+ROUND_TRIP_ROUTES_SQL = """
+WITH legs AS (SELECT DISTINCT itin_id, origin, dest FROM itineraries)
+SELECT a.origin AS airport_a, a.dest AS airport_b, CAST(count(DISTINCT a.itin_id) AS BIGINT) AS n_round_trips
+FROM legs a JOIN legs b ON a.itin_id = b.itin_id AND a.origin = b.dest AND a.dest = b.origin
+WHERE a.origin < a.dest GROUP BY 1, 2
+"""
+
 SOLO_BOOKING_FRACTION_SQL = """
 SELECT origin, CAST(count_if(passengers = 1.0) AS DOUBLE) / count(*) AS solo_fraction
 FROM itineraries WHERE passengers IS NOT NULL GROUP BY origin

@@ -44,6 +44,10 @@ def vertex_degrees(spark, root):
     return ops.vertex_degrees(_social(spark, root))
 
 
+def degree_histogram(spark, root):
+    return ops.degree_histogram(_social(spark, root))
+
+
 def two_paths(spark, root):
     return ops.two_paths(_social(spark, root))
 
@@ -164,6 +168,10 @@ s AS (SELECT DISTINCT src, dst FROM (SELECT src, dst FROM e UNION ALL SELECT dst
 SELECT src AS vertex, CAST(sum(CASE WHEN src <> dst THEN 1 ELSE 0 END) AS BIGINT) AS degree FROM s GROUP BY src
 """
 
+DEGREE_HISTOGRAM_SQL = f"""
+SELECT degree, CAST(count(*) AS BIGINT) AS n_vertices FROM ({VERTEX_DEGREES_SQL}) GROUP BY degree
+"""
+
 TWO_PATHS_SQL = ADJACENCY_SQL + """
 SELECT x.src AS mid, x.dst AS a, y.dst AS b FROM adj x JOIN adj y ON x.src = y.src AND x.dst <> y.dst
 """

@@ -52,6 +52,10 @@ def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> Data
     return ops.approx_distinct_customers(_retail(spark, root))
 
 
+def customer_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ops.customer_return_rate(_retail(spark, root))
+
+
 # quantity * unit_price as exact DECIMAL(38,4); NULL if either is NULL.
 _VALUE = "CAST(CAST(quantity AS DECIMAL(20,0)) * unit_price AS DECIMAL(38,4))"
 _MONEY_SUM = f"CAST(coalesce(sum({_VALUE}), 0) AS DECIMAL(38,4))"
@@ -122,3 +126,13 @@ SELECT x.stock_code AS code_a, y.stock_code AS code_b, CAST(count(*) AS BIGINT)
 FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code < y.stock_code
 GROUP BY 1, 2 HAVING count(*) >= 10
 """
+
+CUSTOMER_RETURN_RATE_SQL = """
+WITH per AS (
+  SELECT customer_id,
+         CAST(coalesce(sum(CASE WHEN NOT starts_with(invoice_no, 'C') AND quantity > 0 THEN quantity END), 0) AS BIGINT) AS units_bought,
+         CAST(coalesce(sum(CASE WHEN starts_with(invoice_no, 'C') AND quantity < 0 THEN -quantity END), 0) AS BIGINT) AS units_returned
+  FROM retail_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT *, CASE WHEN units_bought > 0 THEN units_returned / units_bought END AS return_rate FROM per
+"""

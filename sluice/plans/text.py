@@ -52,6 +52,10 @@ def heavy_hitter_words(spark: SparkSession, root: str) -> DataFrame:
     return ops.heavy_hitter_words(_lines(spark, root), phi=0.001)
 
 
+def bigram_count(spark: SparkSession, root: str) -> DataFrame:
+    return ops.bigram_count(_lines(spark, root))
+
+
 # Words in SQL: runs of characters outside the Unicode White_Space set.
 WORDS_SQL = r"""
 WITH words AS (
@@ -111,3 +115,10 @@ HEAVY_HITTER_WORDS_SQL = WORDS_SQL + """
 SELECT word, CAST(n AS BIGINT) AS n_est FROM counts
 WHERE n >= 0.001 * (SELECT sum(n) FROM counts)
 """
+
+BIGRAM_COUNT_SQL = WORDS_SQL + """
+, pairs AS (
+  SELECT unnest(list_zip(ws[1:len(ws) - 1], ws[2:len(ws)])) AS p FROM words WHERE len(ws) >= 2
+)
+SELECT p[1] AS first, p[2] AS second, CAST(count(*) AS BIGINT) AS n FROM pairs GROUP BY 1, 2
+"""

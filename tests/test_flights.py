@@ -12,6 +12,7 @@ CASES = [
     (plans.state_traffic, plans.STATE_TRAFFIC_SQL),
     (plans.airport_quarter_traffic, plans.AIRPORT_QUARTER_TRAFFIC_SQL),
     (plans.top_routes_per_origin, plans.TOP_ROUTES_PER_ORIGIN_SQL),
+    (plans.round_trip_routes, plans.ROUND_TRIP_ROUTES_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (plans.check_non_redundant, plans.CHECK_NON_REDUNDANT_SQL),
     (plans.check_redundant, plans.CHECK_REDUNDANT_SQL),
     (plans.vertex_degrees, plans.VERTEX_DEGREES_SQL),
+    (plans.degree_histogram, plans.DEGREE_HISTOGRAM_SQL),
     (plans.two_paths, plans.TWO_PATHS_SQL),
     (plans.triangles, plans.TRIANGLES_SQL),
     (plans.triangle_count, plans.TRIANGLE_COUNT_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (rplans.country_revenue, rplans.COUNTRY_REVENUE_SQL),
     (rplans.top_products_by_revenue, rplans.TOP_PRODUCTS_BY_REVENUE_SQL),
     (rplans.product_pair_counts, rplans.PRODUCT_PAIR_COUNTS_SQL),
+    (rplans.customer_return_rate, rplans.CUSTOMER_RETURN_RATE_SQL),
     (oplans.customers_per_country, oplans.CUSTOMERS_PER_COUNTRY_SQL),
     (oplans.quantity_by_country, oplans.QUANTITY_BY_COUNTRY_SQL),
     (oplans.priced_order_lines, oplans.PRICED_ORDER_LINES_SQL),

@@ -17,6 +17,7 @@ CASES = [
     (plans.top_words_per_shard, plans.TOP_WORDS_PER_SHARD_SQL),
     (plans.tf_idf, plans.TF_IDF_SQL),
     (plans.heavy_hitter_words, plans.HEAVY_HITTER_WORDS_SQL),
+    (plans.bigram_count, plans.BIGRAM_COUNT_SQL),
 ]
 
 
