@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
              max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of an undirected graph (every edge walked both ways).
 
