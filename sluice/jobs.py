@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.plans import cities, flights, graphs, models, numeric, orders, retail, streaming, text
 from sluice.sinks import writers
+from sluice.sources.tables import INPUT_FORMAT_CONF
 
 Plan = Callable[[SparkSession, str], DataFrame]
 Writer = Callable[[DataFrame, str], None]
@@ -85,6 +86,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output path")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     parser.add_argument("--checkpoint", help="checkpoint folder of ingest_order_files")
+    parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "tsv"],
+                        help="how the input tables are stored (default: one Parquet table each)")
     parser.add_argument("--list", action="store_true", help="list the analyses")
     args = parser.parse_args(argv)
     if args.list or not args.analysis:
@@ -92,6 +95,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     from sluice.session import build_session
     spark = build_session(args.master) if args.master else build_session()
+    spark.conf.set(INPUT_FORMAT_CONF, args.input_format)
     if args.analysis == "ingest_order_files":
         # --data is the landing folder of daily files, --out the target table.
         from sluice.streaming.jobs import ingest_order_files

@@ -38,10 +38,48 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables that are lines of text files, with the column naming the file.
+LINE_TABLES = {"text_lines": "shard", "city_lines": "file", "mixed_lines": "file",
+               "graph_lines": "graph"}
+# Session setting choosing how tables are stored: "parquet" (default), or
+# "csv" / "tsv" for folders of delimited exports with a header line in each
+# file (line tables are then plain text files).
+INPUT_FORMAT_CONF = "sluice.input.format"
+SEPARATORS = {"csv": ",", "tsv": "\t"}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _relative_file(depth: int = 2):
+    from pyspark.sql import functions as F
+    path = F.col("_metadata.file_path")
+    return F.array_join(F.slice(F.split(path, "/"), -depth, depth), "/")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the data folder ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read table ``name`` from the data folder ``root`` with its declared
+    schema: ``root/name.parquet`` by default; with the session setting
+    ``sluice.input.format`` = csv or tsv, the files under ``root/name/``,
+    each with its header line skipped (line tables are read as text, one row
+    per line, named by their file)."""
+    from pyspark.sql import functions as F
+    fmt = spark.conf.get(INPUT_FORMAT_CONF, "parquet")
+    schema = SCHEMAS[name]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(table_path(root, name))
+    if fmt not in SEPARATORS:
+        raise ValueError(f"unknown input format {fmt!r}")
+    folder = f"{root.rstrip('/')}/{name}"
+    if name in LINE_TABLES:
+        raw = spark.read.option("recursiveFileLookup", True).text(folder)
+        return raw.select(_relative_file().alias(LINE_TABLES[name]),
+                          F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    data_fields = [f for f in schema.fields if f.name != "file"]
+    raw = (spark.read.schema(T.StructType(data_fields)).option("sep", SEPARATORS[fmt])
+           .option("header", True).option("quote", "").option("mode", "PERMISSIVE")
+           .option("recursiveFileLookup", True).csv(folder))
+    cols = [(_relative_file().alias("file") if f.name == "file" else F.col(f.name))
+            for f in schema.fields]
+    return raw.select(*cols)
