@@ -93,12 +93,13 @@ def top_words_per_shard(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def tf_idf(lines: DataFrame) -> DataFrame:
     """tf * ln(S / df) per (shard, word); S counts every shard, with or
-    without words.  df comes from a window over the (shard, word) counts, so
-    the counts are shuffled by word once and not joined back."""
+    without words.  df is a partially aggregated count per word joined back
+    to the (shard, word) counts; a word found in every shard is one row on
+    the df side, and adaptive execution splits its many rows on the other."""
     n_shards = lines.select(F.count_distinct("shard")).scalar()
     counts = word_count_by_shard(lines).withColumnRenamed("n", "tf")
-    df = F.count(F.lit(1)).over(Window.partitionBy("word"))
-    return (counts.withColumn("df", df.cast("bigint"))
+    df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    return (counts.join(df, "word")
             .select("shard", "word", "tf", "df",
                     (F.col("tf") * F.ln(n_shards / F.col("df"))).alias("tf_idf")))
 

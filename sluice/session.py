@@ -50,13 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when the
-    session names none (a local session, such as in tests).  On a cluster the
-    setting must point at shared storage; it is never overridden here."""
+    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    Only a local session (such as in tests) without the setting gets a fresh
+    temporary folder; on a cluster the setting must name shared storage, and
+    it is never overridden here."""
     current = checkpoint_dir(spark)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage "
+                           "(for example HDFS or an object store) before running this job")
     local = tempfile.mkdtemp(prefix="sluice-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
