@@ -34,12 +34,20 @@ def customers_per_country(shoppers: DataFrame) -> DataFrame:
             .groupBy("country").agg(F.count(F.lit(1)).alias("n_customers")))
 
 
-def quantity_by_country(order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Units ordered per customer country; missing ids match each other."""
+def _join_customers(per_customer: DataFrame, shoppers: DataFrame, match_missing: bool) -> DataFrame:
+    customers = shoppers.select("customer_id", "country")
+    if match_missing:
+        return join_matching_missing(per_customer, customers, "customer_id")
+    return per_customer.join(customers, "customer_id")
+
+
+def quantity_by_country(order_lines: DataFrame, shoppers: DataFrame,
+                        match_missing: bool = True) -> DataFrame:
+    """Units ordered per customer country.  Missing ids match each other
+    (``match_missing=False`` drops anonymous lines instead)."""
     per_customer = (order_lines.groupBy("customer_id")
                     .agg(F.sum("quantity").alias("quantity")))
-    joined = join_matching_missing(per_customer, shoppers.select("customer_id", "country"),
-                                   "customer_id")
+    joined = _join_customers(per_customer, shoppers, match_missing)
     return (joined.where(F.col("country").isNotNull()).groupBy("country")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
 
@@ -85,13 +93,13 @@ def spend_by_customer(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def spend_by_country(order_lines: DataFrame, products: DataFrame,
-                     shoppers: DataFrame) -> DataFrame:
+                     shoppers: DataFrame, match_missing: bool = True) -> DataFrame:
     """Spend per customer country (NULL countries form one group), sorted by
-    country with NULL first."""
+    country with NULL first.  Missing customer ids match each other unless
+    ``match_missing=False``."""
     per_customer = (line_amounts(order_lines, products).groupBy("customer_id")
                     .agg(F.sum("amount").alias("amount")))
-    joined = join_matching_missing(per_customer, shoppers.select("customer_id", "country"),
-                                   "customer_id")
+    joined = _join_customers(per_customer, shoppers, match_missing)
     return (joined.groupBy("country").agg(money_sum(F.col("amount")).alias("total_spent"))
             .orderBy(F.col("country").asc_nulls_first()))
 

@@ -1,3 +1,5 @@
+import decimal
+
 import pytest
 
 from sluice.plans import orders as oplans
@@ -42,3 +44,40 @@ def test_priced_order_lines_can_refuse_unpriced_lines(spark, sf001):
         orders.priced_order_lines(lines, products, on_missing="fail")
     priced = lines.join(products.select("stock_code"), "stock_code", "left_semi")
     assert orders.priced_order_lines(priced, products, on_missing="fail").count() > 0
+
+
+def small_order_tables(spark):
+    # Made-up customers, order lines and catalog for the test.
+    customers = spark.createDataFrame(
+        [("c1", "China"), ("c2", "India"), ("c3", "USA"), ("c4", "France"), ("c5", "UK"), ("c6", "Spain"),
+         (None, "Nowhere")], "customer_id string, country string")
+    lines = spark.createDataFrame(
+        [("f", "i1", "A", 1, "12/1/2016 8:26", "c5"), ("f", "i1", "B", 1, "12/1/2016 8:26", "c5"),
+         ("f", "i1", "Z", 1, "12/1/2016 8:26", "c5"), ("f", "i2", "Y", 1, "12/1/2016 8:26", "c3"),
+         ("f", "i2", "X", 1, "12/1/2016 8:26", "c3"), ("f", "i3", "A", 1, "12/1/2016 8:26", "c6"),
+         ("f", "i4", "A", 1, "12/1/2016 8:26", "c2"), ("f", "i5", "B", 2, "12/1/2016 8:26", None)],
+        "file string, invoice_no string, stock_code string, quantity long, invoice_date string, customer_id string")
+    items = spark.createDataFrame(
+        [("A", "a", decimal.Decimal("300.52")), ("B", "b", decimal.Decimal("280.19")),
+         ("C", "c", decimal.Decimal("45.31")), ("D", "d", decimal.Decimal("40.01")),
+         ("E", "e", decimal.Decimal("12.01"))], "stock_code string, description string, unit_price decimal(18,4)")
+    return customers, lines, items
+
+
+def test_order_scenario_per_country(spark):
+    from sluice.operators import orders
+    customers, lines, items = small_order_tables(spark)
+    named = lines.where("customer_id IS NOT NULL")
+    assert {tuple(r) for r in orders.customers_per_country(customers).collect()} == {
+        ("China", 1), ("India", 1), ("USA", 1), ("France", 1), ("UK", 1), ("Spain", 1), ("Nowhere", 1)}
+    assert {tuple(r) for r in orders.quantity_by_country(named, customers).collect()} == {
+        ("UK", 3), ("USA", 2), ("Spain", 1), ("India", 1)}
+    assert orders.priced_order_lines(named, items).count() == 4
+    spend = [(r.country, str(r.total_spent)) for r in orders.spend_by_country(named, items, customers).collect()]
+    assert spend == [("India", "300.5200"), ("Spain", "300.5200"), ("UK", "580.7100")]
+    with_anonymous = {r.country: str(r.total_spent) for r in orders.spend_by_country(lines, items, customers).collect()}
+    assert with_anonymous["Nowhere"] == "560.3800"
+    without = {r.country for r in orders.spend_by_country(lines, items, customers, match_missing=False).collect()}
+    assert "Nowhere" not in without
+    by_customer = {r.customer_id: str(r.total_spent) for r in orders.spend_by_customer(lines, items).collect()}
+    assert by_customer == {"c5": "580.7100", "c6": "300.5200", "c2": "300.5200", None: "560.3800"}
