@@ -220,7 +220,7 @@ def local_clustering_coefficient(edges: DataFrame, by: list[str] | None = None)
     t = F.coalesce(F.col("n_triangles"), F.lit(0)).cast("bigint")
     d = F.col("degree")
     return joined.select(*by, "vertex", "degree", t.alias("n_triangles"),
-                         (2.0 * t / (d * (d - 1))).alias("coefficient"))
+                         ((2 * t).cast("double") / (d * (d - 1)).cast("double")).alias("coefficient"))
 
 
 def _rank_within(df: DataFrame, key: list[str], order: str, block: int | None = None) -> DataFrame:

@@ -186,7 +186,7 @@ LOCAL_CLUSTERING_COEFFICIENT_SQL = ADJACENCY_SQL + """
 , deg AS (SELECT src AS vertex, count(*) AS degree FROM adj GROUP BY src HAVING count(*) >= 2),
 per AS (SELECT v AS vertex, count(*) AS t FROM (SELECT a AS v FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri) GROUP BY v)
 SELECT d.vertex, CAST(d.degree AS BIGINT) AS degree, CAST(coalesce(p.t, 0) AS BIGINT) AS n_triangles,
-       2.0 * coalesce(p.t, 0) / (d.degree * (d.degree - 1)) AS coefficient
+       CAST(2 * coalesce(p.t, 0) AS DOUBLE) / CAST(d.degree * (d.degree - 1) AS DOUBLE) AS coefficient
 FROM deg d LEFT JOIN per p USING (vertex)
 """
 
