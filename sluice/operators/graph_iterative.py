@@ -9,7 +9,7 @@ checkpoint rather than from the first round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.graph import drop_null_endpoints, simple_adjacency
@@ -108,3 +108,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
         if change is None or change < tol:
             break
     return ranks.select(F.col("u").alias("vertex"), F.col("r").alias("rank"))
+
+
+def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 3) -> DataFrame:
+    """Core number of every vertex: the largest k such that the vertex lies
+    in a subgraph where every vertex has at least k neighbours (0 for a
+    vertex seen only in self-loops).
+
+    Every estimate starts at the degree and drops each round to the h-index
+    of the neighbours' estimates (Montresor, De Pellegrini and Miorandi,
+    "Distributed k-Core Decomposition", 2013) until nothing changes.  The
+    h-index is computed from counts per (vertex, neighbour estimate), so a
+    hub's neighbour list is never collected: it contributes one row per
+    distinct estimate, at most about sqrt(2m)."""
+    clean = drop_null_endpoints(edges)
+    vertices = (clean.select(F.col("src").alias("v")).union(clean.select(F.col("dst").alias("v")))
+                .distinct())
+    adj = _checkpoint(simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    est = _checkpoint(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
+    by_value = Window.partitionBy("v").orderBy(F.col("e").desc())
+    previous = None
+    for round_no in range(1, max_rounds + 1):
+        counts = (adj.join(est.select(F.col("v").alias("u"), F.col("core").alias("e")), "u")
+                  .groupBy("v", "e").agg(F.count(F.lit(1)).alias("c")))
+        at_least = counts.withColumn("n_ge", F.sum("c").over(by_value.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)))
+        h = at_least.groupBy("v").agg(F.max(F.least("e", "n_ge")).alias("h"))
+        new = (est.join(h, "v").select("v", F.least("core", "h").alias("core"),
+                                         (F.col("h") < F.col("core")).alias("_moved")))
+        new = _checkpoint(new) if round_no % checkpoint_every == 0 else new.persist()
+        moved = new.where("_moved").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        est = new.select("v", "core")
+        if not moved:
+            break
+    else:
+        raise RuntimeError("core numbers did not converge")
+    return (vertices.join(est, "v", "left")
+            .select(F.col("v").alias("vertex"), F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))

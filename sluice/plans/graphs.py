@@ -79,6 +79,10 @@ def connected_components(spark, root):
     return iterative.connected_components(_social(spark, root))
 
 
+def k_core_decomposition(spark, root):
+    return iterative.core_numbers(_social(spark, root))
+
+
 def pagerank(spark, root):
     return iterative.pagerank(_social(spark, root), damping=0.85)
 

@@ -185,3 +185,40 @@ def test_friend_recommendations_on_stars(spark):
     two = [(0, i) for i in range(1, 40)] + [(100, i) for i in range(20, 60)]
     got = {tuple(r) for r in ops.friend_recommendations(edges(spark, two), k=10, heavy_degree=3).collect()}
     assert got == brute_recommendations(two)
+
+
+def brute_cores(pairs):
+    nbrs = {}
+    for a, b in pairs:
+        if a is None or b is None:
+            continue
+        nbrs.setdefault(a, set())
+        nbrs.setdefault(b, set())
+        if a != b:
+            nbrs[a].add(b)
+            nbrs[b].add(a)
+    deg = {v: len(n) for v, n in nbrs.items()}
+    core, left, k = {}, set(nbrs), 0
+    while left:
+        v = min(left, key=lambda x: deg[x])
+        k = max(k, deg[v])
+        core[v] = k
+        left.remove(v)
+        for w in nbrs[v]:
+            if w in left:
+                deg[w] -= 1
+    return core
+
+
+def test_core_numbers_match_peeling(spark):
+    rng = random.Random(9)
+    pairs = [(a, b) for a in range(40) for b in range(a + 1, 40) if rng.random() < 0.15]
+    pairs += [(0, i) for i in range(40, 70)] + [(100, 100), (101, None), (5, 6), (6, 5)]
+    got = {r.vertex: r.core for r in iterative.core_numbers(edges(spark, pairs)).collect()}
+    assert got == brute_cores(pairs)
+
+
+def test_core_numbers_on_table(spark, sf001):
+    got = {r.vertex: r.core for r in plans.k_core_decomposition(spark, sf001).collect()}
+    rows = duck(sf001).execute("SELECT src, dst FROM social_edges WHERE src IS NOT NULL AND dst IS NOT NULL").fetchall()
+    assert got == brute_cores(rows)
