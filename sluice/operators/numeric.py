@@ -7,9 +7,10 @@ Non-finite values follow IEEE rules.
 
 Order-sensitive reductions (position weights, the sequential product) need
 the rows of a group in ``order``.  They never sort a whole group in one
-task: rows are cut into blocks of ``block`` consecutive order values, each
-block is ordered on its own, and blocks are chained through small per-block
-summaries (counts, sums, log-magnitude offsets).  The compensated sum is
+task: rows are cut into blocks of consecutive order values (about the
+square root of the span of ``order``, see ``block_size``), each block is
+ordered on its own, and blocks are chained through small per-block summaries
+(counts, sums, log-magnitude offsets).  The compensated sum is
 exact: every double is split into an exponent bucket and an integer
 mantissa, integer mantissas are summed exactly as DECIMAL(38,0) per bucket
 with partial aggregation, and only the bounded set of bucket sums of a

@@ -73,7 +73,7 @@ def monthly_revenue(retail: DataFrame) -> DataFrame:
 def customer_rfm(retail: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per identified customer.
 
-    The reference day T, the latest invoice date of the table, is a scalar
+    The anchor day T, the latest invoice date of the table, is a scalar
     subquery: Spark computes it once and inlines it, with no join."""
     df = (with_invoice_ts(retail)
           .where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()))

@@ -35,6 +35,8 @@ HEADER = "City\tState Abbreviation\tState\tCounty\tPopulation\tZip Codes\tID"
 
 
 def test_parse_and_summaries_on_small_file(spark):
+    # Made-up city file lines with the usual dirt: banner, repeated header,
+    # blank and short lines, an extra empty field, a non-numeric population.
     lines = [
         "Source: somewhere", HEADER, "", "   ",
         "Aville\tAA\tAlpha\tNorth\t80000\t10001 10002\t1",

@@ -102,7 +102,7 @@ def test_table_reductions_on_empty_input(spark):
     assert tuple(ops.position_weighted_sum(df, "x", "o", []).first()) == (0, 0.0)
 
 
-def reference_by_series(con):
+def values_by_series(con):
     rows = con.execute("SELECT series_id, reading_id, x, y, k FROM measurements ORDER BY reading_id").fetchall()
     out = {}
     for s, r, x, y, k in rows:
@@ -132,7 +132,7 @@ def ieee_ln(v):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_series_reductions_against_python(spark, data_root, folder):
     root = f"{data_root}/{folder}"
-    ref = reference_by_series(duck(root))
+    ref = values_by_series(duck(root))
 
     def check(plan, col, fn, rel=1e-9, scale=None):
         got = {r.series_id: r[col] for r in plan(spark, root).collect()}
