@@ -124,7 +124,9 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int
     clean = drop_null_endpoints(edges)
     vertices = (clean.select(F.col("src").alias("v")).union(clean.select(F.col("dst").alias("v")))
                 .distinct())
-    adj = _checkpoint(simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    # Partitioned by u once, so each round shuffles estimates, not edges.
+    adj = _checkpoint(adj.repartition("u"))
     est = _checkpoint(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
     by_value = Window.partitionBy("v").orderBy(F.col("e").desc())
     previous = None

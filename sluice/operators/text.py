@@ -78,7 +78,7 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     per_shard = word_count_by_shard(lines)
     return (per_shard.groupBy("word")
             .agg(F.sum("n").cast("bigint").alias("n"),
-                 F.sort_array(F.collect_list("shard")).alias("shards")))
+                 F.sort_array(F.collect_list("shard")).cast("array<string>").alias("shards")))
 
 
 def top_words_per_shard(lines: DataFrame, k: int = 10) -> DataFrame:
