@@ -237,15 +237,17 @@ def _combine_buckets(key_names: list[str]):
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         counts = dict(zip(pdf["_b"].astype(int), pdf["_n"].astype(int)))
         n = sum(c for b, c in counts.items() if b != NULL_BUCKET)
-        if counts.get(NAN_BUCKET) or (counts.get(POS_INF_BUCKET) and counts.get(NEG_INF_BUCKET)):
-            value = float("nan")
+        # NaN is flagged rather than returned: Arrow reads a pandas NaN as NULL.
+        is_nan = bool(counts.get(NAN_BUCKET) or (counts.get(POS_INF_BUCKET) and counts.get(NEG_INF_BUCKET)))
+        value = 0.0
+        if is_nan:
+            value = 0.0
         elif counts.get(POS_INF_BUCKET):
             value = INF
         elif counts.get(NEG_INF_BUCKET):
             value = -INF
         else:
             finite = pdf[pdf["_b"] > -200]
-            value = 0.0
             if len(finite):
                 exps = [BUCKET_BITS * int(b) - 52 for b in finite["_b"]]
                 base = min(exps)
@@ -257,6 +259,7 @@ def _combine_buckets(key_names: list[str]):
                     value = INF if total > 0 else -INF
         out = {k: [pdf[k].iloc[0]] for k in key_names}
         out["n"] = [n]
+        out["_nan"] = [is_nan]
         out["total"] = [value]
         return pd.DataFrame(out)
     return combine
@@ -276,8 +279,11 @@ def exact_sum(df: DataFrame, x: str, by=None) -> DataFrame:
     buckets = (_bucket_terms(src, x, keys).groupBy(*keys, "_b")
                .agg(F.sum("_m").alias("_m"), F.count(F.lit(1)).alias("_n")))
     schema = T.StructType([src.schema[k] for k in keys]
-                          + [T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType())])
-    result = buckets.groupBy(*keys).applyInPandas(_combine_buckets(keys), schema)
+                          + [T.StructField("n", T.LongType()), T.StructField("_nan", T.BooleanType()),
+                             T.StructField("total", T.DoubleType())])
+    combined = buckets.groupBy(*keys).applyInPandas(_combine_buckets(keys), schema)
+    result = combined.select(*keys, "n", F.when(F.col("_nan"), F.lit(float("nan")))
+                             .otherwise(F.col("total")).alias("total"))
     if by:
         return result
     # The whole table is one group; an empty table still gives one row.

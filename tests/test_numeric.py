@@ -96,6 +96,15 @@ def test_exact_sum_overflow_rounds_to_infinity(spark):
     assert got == {1: INF, 2: -INF, 3: 1e308}
 
 
+def test_exact_sum_non_finite_values(spark):
+    df = series(spark, {1: [1.0, NAN, 2.0], 2: [INF, 1.0], 3: [-INF, 5.0], 4: [INF, -INF], 5: [NAN, INF]})
+    got = {r.g: r.total for r in ops.exact_sum(df, "x", ["g"]).collect()}
+    assert math.isnan(got[1]) and got[2] == INF and got[3] == -INF
+    assert math.isnan(got[4]) and math.isnan(got[5])
+    table = ops.exact_sum(df, "x", []).first()
+    assert table.n == 11 and math.isnan(table.total)
+
+
 def test_table_reductions_on_empty_input(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert tuple(ops.exact_sum(df, "x", []).first()) == (0, 0.0)
