@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.sketches import distinct_count
+
 
 def _counted(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("passengers").isNotNull())
@@ -82,10 +84,9 @@ def top_routes_per_origin(flights: DataFrame, k: int = 5) -> DataFrame:
 
 
 def approx_distinct_itineraries(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct itineraries per origin; the sketch
-    merges across tasks, so memory per origin is fixed by ``rsd``."""
-    return (flights.groupBy("origin")
-            .agg(F.approx_count_distinct("itin_id", rsd).cast("bigint").alias("n_itin_est")))
+    """Distinct itineraries per origin: a HyperLogLog++ estimate (fixed
+    memory per origin whatever its size), exact for small origins."""
+    return distinct_count(flights, ["origin"], "itin_id", "n_itin_est", rsd)
 
 
 def round_trip_routes(flights: DataFrame) -> DataFrame:

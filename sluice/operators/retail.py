@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parse import invoice_timestamp, json_string, money_text
+from sluice.operators.sketches import distinct_count
 
 AMOUNT = "decimal(38,4)"
 
@@ -128,9 +129,9 @@ def product_pair_counts(retail: DataFrame, min_invoices: int = 10) -> DataFrame:
 
 
 def approx_distinct_customers(retail: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct identified customers per country."""
-    return (retail.groupBy("country")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("n_customers_est")))
+    """Distinct identified customers per country (NULL country is a group):
+    a HyperLogLog++ estimate, exact for small countries."""
+    return distinct_count(retail, ["country"], "customer_id", "n_customers_est", rsd)
 
 
 def customer_return_rate(retail: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import tokens, words
+from sluice.operators.sketches import distinct_count
 
 
 def explode_words(lines: DataFrame, col: str = "line", keep: list[str] | None = None,
@@ -105,11 +106,10 @@ def tf_idf(lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_words_per_shard(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words per shard; shards without
-    words give 0."""
+    """Distinct words per shard: a HyperLogLog++ estimate, exact for small
+    shards; shards without words give 0."""
     exploded = lines.select("shard", F.explode_outer(words(F.col("line"))).alias("word"))
-    return (exploded.groupBy("shard")
-            .agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct_est")))
+    return distinct_count(exploded, ["shard"], "word", "n_distinct_est", rsd)
 
 
 def heavy_hitter_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:
