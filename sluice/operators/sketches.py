@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import bounded_broadcast
+from sluice.session import ensure_checkpoint_dir
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -32,6 +33,10 @@ def distinct_count(df: DataFrame, keys: list[str], col: str, out: str, rsd: floa
     non-NULL ``col`` values, exact below ``exact_below`` and a HyperLogLog++
     estimate above it."""
     est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    # One row per group: written once so that the size check, the filter and
+    # the final join all read it instead of re-aggregating the rows.
+    ensure_checkpoint_dir(df.sparkSession)
+    est = est.checkpoint(eager=True)
     small = bounded_broadcast(est.where(F.col("_est") < exact_below).select(*keys), max_broadcast_keys)
     rows = df.select(*keys, col).where(F.col(col).isNotNull())
     kept = rows.join(small, _null_safe(rows, small, keys), "left_semi")
