@@ -2,6 +2,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from sluice.operators import numeric as ops
@@ -196,3 +198,15 @@ def test_table_reductions_against_python(spark, data_root, folder):
 def test_even_square_sum_matches_sql(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     assert_same(plans.group_even_square_sum(spark, root), duck(root), plans.GROUP_EVEN_SQUARE_SUM_SQL)
+
+
+finite_doubles = st.floats(allow_nan=False, allow_infinity=False, width=64).filter(lambda v: abs(v) < 1e300)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(finite_doubles, st.sampled_from([1e100, -1e100, 5e-324, -0.0, 1.0])),
+                min_size=0, max_size=40))
+def test_exact_sum_equals_fsum_on_random_doubles(spark, values):
+    df = series(spark, {1: values} if values else {1: [None]})
+    got = ops.exact_sum(df, "x", ["g"]).first().total
+    assert got == math.fsum(values)
