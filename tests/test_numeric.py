@@ -210,3 +210,15 @@ def test_exact_sum_equals_fsum_on_random_doubles(spark, values):
     df = series(spark, {1: values} if values else {1: [None]})
     got = ops.exact_sum(df, "x", ["g"]).first().total
     assert got == math.fsum(values)
+
+
+product_factors = st.sampled_from([1e200, 1e-200, 1e150, 1e-150, 3.0, -2.5, 0.5, 0.0, -0.0, INF, -INF, NAN, 1.000001])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(product_factors, min_size=0, max_size=12), st.sampled_from([1, 2, 5, 1 << 16]))
+def test_sequential_product_on_random_sequences(spark, values, block):
+    df = series(spark, {3: values} if values else {3: [None]})
+    got = ops.sequential_product(df, "x", "o", ["g"], block=block).first().product
+    want = seq_product(values)
+    assert same(got, want), (values, got, want)
