@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parse import invoice_timestamp
-from sluice.operators.joins import bounded_broadcast, join_matching_missing
+from sluice.operators.joins import bounded_broadcast, with_match_key
 from sluice.operators.retail import AMOUNT, money_sum
 
 CATALOG_BROADCAST_ROWS = 1_000_000
@@ -34,20 +34,29 @@ def customers_per_country(shoppers: DataFrame) -> DataFrame:
             .groupBy("country").agg(F.count(F.lit(1)).alias("n_customers")))
 
 
-def _join_customers(per_customer: DataFrame, shoppers: DataFrame, match_missing: bool) -> DataFrame:
+def _per_customer_countries(lines: DataFrame, value: str, shoppers: DataFrame,
+                            match_missing: bool) -> DataFrame:
+    """Sum ``value`` per customer, then pair each customer's total with every
+    customer record of the same id (missing ids matching each other unless
+    ``match_missing`` is false).  The totals are grouped directly on the
+    join key, so the join reuses their partitioning instead of shuffling
+    them again."""
     customers = shoppers.select("customer_id", "country")
-    if match_missing:
-        return join_matching_missing(per_customer, customers, "customer_id")
-    return per_customer.join(customers, "customer_id")
+    if not match_missing:
+        per_customer = lines.groupBy("customer_id").agg(F.sum(value).alias(value))
+        return per_customer.join(customers, "customer_id").select("country", value)
+    keyed = (with_match_key(lines, "customer_id", "_l").groupBy("_l_missing", "_l_id")
+             .agg(F.sum(value).alias(value)))
+    people = with_match_key(customers, "customer_id", "_r")
+    cond = (F.col("_l_missing") == F.col("_r_missing")) & (F.col("_l_id") == F.col("_r_id"))
+    return keyed.join(people, cond).select("country", value)
 
 
 def quantity_by_country(order_lines: DataFrame, shoppers: DataFrame,
                         match_missing: bool = True) -> DataFrame:
     """Units ordered per customer country.  Missing ids match each other
     (``match_missing=False`` drops anonymous lines instead)."""
-    per_customer = (order_lines.groupBy("customer_id")
-                    .agg(F.sum("quantity").alias("quantity")))
-    joined = _join_customers(per_customer, shoppers, match_missing)
+    joined = _per_customer_countries(order_lines, "quantity", shoppers, match_missing)
     return (joined.where(F.col("country").isNotNull()).groupBy("country")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
 
@@ -97,9 +106,8 @@ def spend_by_country(order_lines: DataFrame, products: DataFrame,
     """Spend per customer country (NULL countries form one group), sorted by
     country with NULL first.  Missing customer ids match each other unless
     ``match_missing=False``."""
-    per_customer = (line_amounts(order_lines, products).groupBy("customer_id")
-                    .agg(F.sum("amount").alias("amount")))
-    joined = _join_customers(per_customer, shoppers, match_missing)
+    joined = _per_customer_countries(line_amounts(order_lines, products), "amount", shoppers,
+                                     match_missing)
     return (joined.groupBy("country").agg(money_sum(F.col("amount")).alias("total_spent"))
             .orderBy(F.col("country").asc_nulls_first()))
 
