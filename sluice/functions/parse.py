@@ -9,7 +9,7 @@ INTEGER_PATTERN = "^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Invoice dates are written like 3/14/2021 9:05: month and day without
 # leading zeros and a 24-hour clock.
-INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
+INVOICE_DATE_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def blank_to_null(field: Column) -> Column:
@@ -35,8 +35,11 @@ def strict_decimal(field: Column, precision: int = 18, scale: int = 4) -> Column
 
 
 def invoice_timestamp(text: Column) -> Column:
-    """TIMESTAMP_NTZ of an invoice date text, NULL when it does not parse."""
-    return F.try_to_timestamp(text, F.lit(INVOICE_DATE_FORMAT)).cast("timestamp_ntz")
+    """TIMESTAMP_NTZ of an invoice date text, NULL when it does not parse.
+    Built from the written fields, so no time zone can shift it."""
+    month, day, year, hour, minute = (F.split(text, "[/ :]")[i].try_cast("int") for i in range(5))
+    return F.when(text.rlike(INVOICE_DATE_PATTERN),
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
 
 
 def money_text(amount: Column) -> Column:

@@ -83,10 +83,9 @@ def top_routes_per_origin(flights: DataFrame, k: int = 5) -> DataFrame:
             .select("origin", F.col("rank").cast("int"), "dest", "passengers"))
 
 
-def approx_distinct_itineraries(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct itineraries per origin: a HyperLogLog++ estimate (fixed
-    memory per origin whatever its size), exact for small origins."""
-    return distinct_count(flights, ["origin"], "itin_id", "n_itin_est", rsd)
+def approx_distinct_itineraries(flights: DataFrame) -> DataFrame:
+    """Distinct itineraries per origin, from mergeable sketches of fixed size."""
+    return distinct_count(flights, ["origin"], "itin_id", "n_itin_est")
 
 
 def round_trip_routes(flights: DataFrame) -> DataFrame:

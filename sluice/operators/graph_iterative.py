@@ -9,69 +9,65 @@ checkpoint rather than from the first round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.graph import drop_null_endpoints, simple_adjacency
-from sluice.session import ensure_checkpoint_dir
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from sluice.operators.joins import join_counted
+from sluice.session import checkpointed
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest vertex of u's
     closed neighbourhood."""
     sym = e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(m, "u")
+    larger = sym.where(F.col("v") > F.col("u"))
+    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    return (join_counted(larger, m, ["u"], "n")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and all its smaller neighbours to the smallest of them."""
     hi_lo = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = hi_lo.groupBy("u").agg(F.min("v").alias("m"))
-    moved = hi_lo.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    m = hi_lo.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    moved = join_counted(hi_lo, m, ["u"], "n").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     out = moved.union(centre).where(F.col("u") != F.col("v"))
     return out.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its component.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(vertex, component) for every vertex that is not the smallest of its
+    component; ``edges`` has columns u and v without NULLs.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) turn every component into
     a star around its smallest vertex in O(log^2 n) rounds, with no vertex's
     neighbour list ever collected.  The loop stops when no vertex is both a
     leaf and a centre."""
+    e = checkpointed(edges.where(F.col("u") != F.col("v"))
+                     .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    while not e.select("u").join(e.select(F.col("v").alias("u")), "u", "left_semi").isEmpty() \
+            or not e.groupBy("u").count().where("count > 1").isEmpty():
+        e = checkpointed(_small_star(checkpointed(_large_star(e))))
+    return e.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest vertex id of its component."""
     clean = drop_null_endpoints(edges)
     vertices = (clean.select(F.col("src").alias("vertex"))
                 .union(clean.select(F.col("dst").alias("vertex"))).distinct())
-    e = (clean.where(F.col("src") != F.col("dst"))
-         .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    e = _checkpoint(e)
-    for round_no in range(1, max_rounds + 1):
-        e = _small_star(_large_star(e))
-        if round_no % checkpoint_every == 0:
-            e = _checkpoint(e)
-        leaves = e.select(F.col("u").alias("x"))
-        centres = e.select(F.col("v").alias("x"))
-        if leaves.join(centres, "x", "left_semi").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = e.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    labels = component_stars(clean.select(F.col("src").alias("u"), F.col("dst").alias("v")))
     return (vertices.join(labels, "vertex", "left")
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
-             max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5) -> DataFrame:
     """PageRank of an undirected graph (every edge walked both ways).
 
     Power iteration from the degree-proportional start, which is already
@@ -82,22 +78,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     partitioning, so a round shuffles only the rank shares sent to
     neighbours."""
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    adj = _checkpoint(adj.repartition("u"))
+    adj = checkpointed(adj.repartition("u"))
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     n, two_m = deg.select(F.count(F.lit(1)), F.sum("deg")).first()
     if not n:
         return deg.select(F.col("u").alias("vertex"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    ranks = _checkpoint(deg.select("u", "deg", (F.col("deg") / F.lit(float(two_m))).alias("r")))
+    ranks = checkpointed(deg.select("u", "deg", (F.col("deg") / F.lit(float(two_m))).alias("r")))
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         share = ranks.select("u", (F.col("r") / F.col("deg")).alias("s"))
         incoming = adj.join(share, "u").groupBy(F.col("v").alias("u")).agg(F.sum("s").alias("s"))
         new = (ranks.join(incoming, "u", "left")
                .select("u", "deg", F.col("r").alias("old"),
                        (F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
         if round_no % checkpoint_every == 0:
-            new = _checkpoint(new)
+            new = checkpointed(new)
         else:
             new = new.persist()
         change = new.select(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
@@ -126,8 +122,8 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int
                 .distinct())
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     # Partitioned by u once, so each round shuffles estimates, not edges.
-    adj = _checkpoint(adj.repartition("u"))
-    est = _checkpoint(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
+    adj = checkpointed(adj.repartition("u"))
+    est = checkpointed(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
     by_value = Window.partitionBy("v").orderBy(F.col("e").desc())
     previous = None
     for round_no in range(1, max_rounds + 1):
@@ -138,7 +134,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int
         h = at_least.groupBy("v").agg(F.max(F.least("e", "n_ge")).alias("h"))
         new = (est.join(h, "v").select("v", F.least("core", "h").alias("core"),
                                          (F.col("h") < F.col("core")).alias("_moved")))
-        new = _checkpoint(new) if round_no % checkpoint_every == 0 else new.persist()
+        new = checkpointed(new) if round_no % checkpoint_every == 0 else new.persist()
         moved = new.where("_moved").limit(1).count()
         if previous is not None:
             previous.unpersist()

@@ -1,23 +1,30 @@
-"""Join helpers: size-checked broadcast and joins where missing keys match.
-
-A side is broadcast only after a bounded check proves it small: counting at
-most ``max_rows + 1`` rows costs the same whatever the table's size.  Beyond
-the bound the plain shuffled join stays, and adaptive execution may still
-switch strategy or split skewed partitions from runtime statistics.
-"""
+"""Join helpers: hot keys split from the rest, and joins where missing keys match."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Keys joined by broadcast; any other key then holds at most this share of the rows.
+HOT_KEYS = 10_000
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, on: list[str], count: str,
+                 hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row per key and in
+    ``count`` the number of rows of that key.
+
+    Spark cannot split a skewed partition when one side of the join is an
+    aggregate on the join key.  Here the ``hot_keys`` most frequent keys are
+    broadcast, so their rows stay where they are; every remaining key holds
+    less than 1/``hot_keys`` of all rows and joins by shuffle.  ``rows`` is
+    read twice and should be a stored table or cheap to compute.  NULL keys
+    match nothing."""
+    hot = groups.orderBy(F.col(count).desc(), *on).limit(hot_keys)
+    near = rows.join(F.broadcast(hot), on)
+    far = (rows.join(F.broadcast(hot.select(*on)), on, "left_anti")
+           .join(groups, on))
+    return near.unionByName(far)
 
 
 def with_match_key(df: DataFrame, col: str, prefix: str = "_k") -> DataFrame:

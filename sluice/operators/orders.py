@@ -22,11 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parse import invoice_timestamp
-from sluice.operators.joins import bounded_broadcast, with_match_key
+from sluice.operators.joins import with_match_key
 from sluice.operators.retail import AMOUNT, money_sum
 
-CATALOG_BROADCAST_ROWS = 1_000_000
-
 
 def customers_per_country(shoppers: DataFrame) -> DataFrame:
     """Customer records (not distinct ids) per non-NULL country."""
@@ -70,9 +68,7 @@ def priced_order_lines(order_lines: DataFrame, products: DataFrame,
         raise ValueError(f"on_missing must be 'drop' or 'fail', not {on_missing!r}")
     if on_missing == "fail" and unpriced_order_lines(order_lines, products).limit(1).count():
         raise ValueError("order lines with stock codes missing from the catalog")
-    catalog = bounded_broadcast(products.select("stock_code", "unit_price"),
-                                CATALOG_BROADCAST_ROWS)
-    joined = order_lines.join(catalog, "stock_code")
+    joined = order_lines.join(products.select("stock_code", "unit_price"), "stock_code")
     return joined.select(
         "file", "invoice_no", "customer_id", "stock_code", "quantity", "unit_price",
         (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(AMOUNT).alias("amount"))
@@ -89,8 +85,7 @@ def catalog_prices(products: DataFrame) -> DataFrame:
 def line_amounts(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose code is in the catalog, with ``amount``: quantity
     times the summed catalog prices of the code (NULL if either is NULL)."""
-    prices = bounded_broadcast(catalog_prices(products), CATALOG_BROADCAST_ROWS)
-    return (order_lines.join(prices, "stock_code")
+    return (order_lines.join(catalog_prices(products), "stock_code")
             .withColumn("amount", (F.col("quantity").cast("decimal(20,0)") * F.col("price_sum"))
                         .cast(AMOUNT)))
 
@@ -115,8 +110,7 @@ def spend_by_country(order_lines: DataFrame, products: DataFrame,
 def unpriced_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose stock code has no catalog row (a row with a NULL
     price still counts as an entry)."""
-    codes = bounded_broadcast(products.select("stock_code").distinct(), CATALOG_BROADCAST_ROWS)
-    return order_lines.join(codes, "stock_code", "left_anti").select(*order_lines.columns)
+    return order_lines.join(products.select("stock_code"), "stock_code", "left_anti").select(*order_lines.columns)
 
 
 def late_order_lines(order_lines: DataFrame) -> DataFrame:

@@ -128,10 +128,10 @@ def product_pair_counts(retail: DataFrame, min_invoices: int = 10) -> DataFrame:
             .where(F.col("n_invoices") >= min_invoices))
 
 
-def approx_distinct_customers(retail: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct identified customers per country (NULL country is a group):
-    a HyperLogLog++ estimate, exact for small countries."""
-    return distinct_count(retail, ["country"], "customer_id", "n_customers_est", rsd)
+def approx_distinct_customers(retail: DataFrame) -> DataFrame:
+    """Distinct identified customers per country (NULL country is a group),
+    from mergeable sketches of fixed size."""
+    return distinct_count(retail, ["country"], "customer_id", "n_customers_est")
 
 
 def customer_return_rate(retail: DataFrame) -> DataFrame:

@@ -1,46 +1,19 @@
-"""Distinct counts that are cheap for large groups and exact for small ones.
+"""Distinct counts from mergeable HyperLogLog sketches.
 
-HyperLogLog++ (``approx_count_distinct``) merges fixed-size sketches across
-tasks, so a group costs the same however many rows it holds, with a
-relative standard error of ``rsd``.  Spark's implementation has no exact
-sparse mode: for a handful of values a single register collision already
-costs one, a large relative error.  Groups whose estimate is below
-``exact_below`` are therefore counted exactly in a second pass that only
-touches their rows: the small groups' keys are broadcast (behind a size
-check) to filter rows on the map side, so large groups are never shuffled
-again and the exact shuffle holds at most ``exact_below`` distinct values
-per group.
+Each task folds its rows into one small sketch per group and the sketches are
+merged after the shuffle, so a group costs the same however many rows it
+holds.  The sketch lists values while they are few and is then exact; a full
+one has a relative standard error of about 1.04 / sqrt(2^lg_k).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import bounded_broadcast
-from sluice.session import ensure_checkpoint_dir
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
 
-def distinct_count(df: DataFrame, keys: list[str], col: str, out: str, rsd: float = 0.01,
-                   exact_below: int = 10_000, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+def distinct_count(df: DataFrame, keys: list[str], col: str, out: str, lg_k: int = 14) -> DataFrame:
     """Per group of ``keys`` (NULL keys form a group): the number of distinct
-    non-NULL ``col`` values, exact below ``exact_below`` and a HyperLogLog++
-    estimate above it."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    # One row per group: written once so that the size check, the filter and
-    # the final join all read it instead of re-aggregating the rows.
-    ensure_checkpoint_dir(df.sparkSession)
-    est = est.checkpoint(eager=True)
-    small = bounded_broadcast(est.where(F.col("_est") < exact_below).select(*keys), max_broadcast_keys)
-    rows = df.select(*keys, col).where(F.col(col).isNotNull())
-    kept = rows.join(small, _null_safe(rows, small, keys), "left_semi")
-    exact = kept.groupBy(*keys).agg(F.count_distinct(col).alias("_exact"))
-    joined = est.join(exact, _null_safe(est, exact, keys), "left")
-    return joined.select(*[est[k] for k in keys],
-                         F.coalesce(exact["_exact"], est["_est"]).cast("bigint").alias(out))
+    non-NULL ``col`` values, estimated by a sketch of 2^``lg_k`` registers."""
+    return (df.groupBy(*keys).agg(F.hll_sketch_agg(col, lg_k).alias("_sketch"))
+            .select(*keys, F.hll_sketch_estimate("_sketch").alias(out)))

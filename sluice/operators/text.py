@@ -105,11 +105,11 @@ def tf_idf(lines: DataFrame) -> DataFrame:
                     (F.col("tf") * F.ln(n_shards / F.col("df"))).alias("tf_idf")))
 
 
-def approx_distinct_words_per_shard(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct words per shard: a HyperLogLog++ estimate, exact for small
-    shards; shards without words give 0."""
+def approx_distinct_words_per_shard(lines: DataFrame) -> DataFrame:
+    """Distinct words per shard, from mergeable sketches of fixed size;
+    shards without words give 0."""
     exploded = lines.select("shard", F.explode_outer(words(F.col("line"))).alias("word"))
-    return distinct_count(exploded, ["shard"], "word", "n_distinct_est", rsd)
+    return distinct_count(exploded, ["shard"], "word", "n_distinct_est")
 
 
 def heavy_hitter_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:

@@ -6,8 +6,9 @@ from sluice.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="sluice-tests")
+def spark(tmp_path_factory):
+    session = build_session("local[4]", shuffle_partitions=8, app_name="sluice-tests",
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
     yield session
     session.stop()
 
