@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -261,7 +262,28 @@ def token_digests(docs: DataFrame, tokenizer_file: str, order_by: tuple[str, ...
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of ``docs`` with their place in the files they
+    lie in: ``part``, ``file`` and ``place``.  Rows that come from no file are
+    placed by ``doc_id``."""
+    try:
+        placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
+                             F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return docs.select("doc_id", "text", F.lit(0).alias("part"), F.lit("").alias("file"), F.col("doc_id").alias("place"))
+    part = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("bigint")
+    return placed.select("doc_id", "text", part.alias("part"), "file", "place")
+
+
+def tokenized_in_stored_order(docs: DataFrame) -> DataFrame:
+    """Token files of documents whose order is already the one to train in."""
+    return token_digests(in_stored_order(docs), default_tokenizer(), order_by=("part", "file", "place"))
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents of a data folder as token files, in the order of their ids."""
-    return token_digests(read(spark, root, "documents"),
-                         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_digests(read(spark, root, "documents"), default_tokenizer())
