@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from sluice.llm.tables import read
 from sluice.session import scratch_path
 
+BATCH_CHARS = 1 << 22
 BLOCK = 128
 ESCAPE = 0
 # Ids per word, one selector each from 1 on; every id gets 60 // count bits.
@@ -118,7 +120,7 @@ class ChunkEncoder:
     white space.  Only for tokenizers that drop white space and never join
     text across it; the ids are then the same as for the text as a whole."""
 
-    def __init__(self, definition: str, max_chunks: int = 1_000_000):
+    def __init__(self, definition: str, max_chunks: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
@@ -148,22 +150,25 @@ class ChunkEncoder:
             self.ends[n:n + len(part)] = ends
             self.known.update(zip(part, range(n, n + len(part))))
 
-    def encode(self, text: str | None) -> np.ndarray:
-        chunks = (text or "").encode().split()
-        if not chunks:
-            return np.zeros(0, dtype=np.uint32)
-        new = set(chunks) - self.known.keys()
-        if new:
-            if len(self.known) + len(new) > self.max_chunks:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; a NULL text has none."""
+        split = [(text or "").encode().split() for text in texts]
+        chunks = list(chain.from_iterable(split))
+        which = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        unknown = np.flatnonzero(which < 0)
+        if len(unknown):
+            new = dict.fromkeys(chunks[k] for k in unknown)
+            if len(self.known) + len(new) > self.max_chunks and self.known:
                 self._forget()
-                new = set(chunks)
+                return self.encode(texts)
             self._learn(list(new))
-        which = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+            which[unknown] = [self.known[chunks[k]] for k in unknown]
         ends = self.ends[which]
-        starts = np.where(which > 0, self.ends[which - 1], 0)
-        sizes = ends - starts
+        sizes = ends - np.where(which > 0, self.ends[which - 1], 0)
         stops = np.cumsum(sizes)
-        return self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1])]
+        ids = self.ids[np.repeat(ends - stops, sizes) + np.arange(stops[-1] if len(stops) else 0)]
+        last = np.cumsum([len(own) for own in split])
+        return np.split(ids, np.append(0, stops)[last[:-1]])
 
 
 _ENCODERS: dict[int, ChunkEncoder] = {}
@@ -178,6 +183,20 @@ def _encoder(definition: str) -> ChunkEncoder:
     return _ENCODERS[key]
 
 
+def encoded_documents(batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder) -> Iterator[tuple]:
+    """(doc_id, ids) of each row, encoding many texts at a time."""
+    doc_ids, texts, chars = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            doc_ids.append(doc_id)
+            texts.append(text.as_py())
+            chars += len(texts[-1] or "")
+            if chars >= BATCH_CHARS:
+                yield from zip(doc_ids, encoder.encode(texts))
+                doc_ids, texts, chars = [], [], 0
+    yield from zip(doc_ids, encoder.encode(texts))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
                       order_by: tuple[str, ...] = ("doc_id",), segment_tokens: int = 1 << 20) -> None:
     """Tokenize ``text`` of every row, append ``end_id`` to each document and
@@ -196,7 +215,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                .select("doc_id", "text"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
         shard = TaskContext.get().partitionId()
         segment = first = 0
         doc_ids, parts, size = [], [], 0
@@ -209,15 +227,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "doc_tokens": pa.array([[len(p) for p in parts]], pa.list_(pa.int64())),
                 "payload": pa.array([pack(np.concatenate(parts))], pa.binary())})
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                parts.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
-                size += len(parts[-1])
-                if size >= segment_tokens:
-                    yield row()
-                    segment, first = segment + 1, first + size
-                    doc_ids, parts, size = [], [], 0
+        for doc_id, ids in encoded_documents(batches, _encoder(definition.value)):
+            doc_ids.append(doc_id)
+            parts.append(np.append(ids, np.uint32(end_id)))
+            size += len(parts[-1])
+            if size >= segment_tokens:
+                yield row()
+                segment, first = segment + 1, first + size
+                doc_ids, parts, size = [], [], 0
         if parts:
             yield row()
 

@@ -35,14 +35,15 @@ def library():
                               st.sampled_from("aAs'’ \t\n ́İΣςéÅ<|endoftext|>1९")), max_size=60))
 def test_remembered_pieces_give_the_ids_of_whole_texts(library, text):
     encoder = tf._encoder(open(TOKENIZER, encoding="utf-8").read())
-    for t in (text, f"{text}<|endoftext|>{text} it's {text}"):
-        assert encoder.encode(t).tolist() == library.encode(t, add_special_tokens=False).ids
+    texts = [text, None, f"{text}<|endoftext|>{text} it's {text}", ""]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [
+        library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_encoder_forgets_when_full():
     encoder = tf.ChunkEncoder(open(TOKENIZER, encoding="utf-8").read(), max_chunks=3)
-    first = encoder.encode("one two three").tolist()
-    assert encoder.encode("four five six seven").tolist() and encoder.encode("one two three").tolist() == first
+    first = encoder.encode(["one two three"])[0].tolist()
+    assert len(encoder.encode(["four five six seven"])[0]) and encoder.encode(["one two three"])[0].tolist() == first
 
 
 def test_token_files_round_trip(spark, library, tmp_path):
