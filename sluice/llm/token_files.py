@@ -15,7 +15,9 @@ task is simply rewritten.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -30,6 +32,9 @@ from pyspark.sql import functions as F
 from sluice.llm.tables import read
 from sluice.session import scratch_path
 
+# Letters that no form of normalisation changes, other than their case.
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
+
 BATCH_CHARS = 1 << 22
 BLOCK = 128
 ESCAPE = 0
@@ -117,8 +122,9 @@ def unpack(payload: bytes, first_block: int = 0, last_block: int | None = None)
 
 class ChunkEncoder:
     """Token ids of whole texts, remembering those of each piece between
-    white space.  Only for tokenizers that drop white space and never join
-    text across it; the ids are then the same as for the text as a whole."""
+    white space.  Only for tokenizers that lower-case texts, drop white space
+    and never join text across it; the ids are then the same as for the text
+    as a whole."""
 
     def __init__(self, definition: str, max_chunks: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -126,6 +132,12 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Tokens that end a word, where the tokenizer marks them.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self.max_chunks = max_chunks
         self._forget()
 
@@ -135,24 +147,40 @@ class ChunkEncoder:
         self.ends = np.zeros(1 << 16, dtype=np.int64)
 
     def _learn(self, chunks: list[bytes]) -> None:
-        for lo in range(0, len(chunks), 4096):
-            part = chunks[lo:lo + 4096]
-            encoded = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            n = len(self.known)
-            start = self.ends[n - 1] if n else 0
-            ends = start + np.cumsum([len(x) for x in ids])
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while n + len(part) > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ids[start:ends[-1]] = [i for x in ids for i in x]
-            self.ends[n:n + len(part)] = ends
-            self.known.update(zip(part, range(n, n + len(part))))
+        # Plain words, with or without a point or comma, are encoded many at a
+        # time and told apart by the tokens that end a word.
+        marked, plain, other = self.ends_word.any(), [], []
+        for chunk in chunks:
+            (plain if marked and PLAIN_WORD.fullmatch(chunk.decode()) else other).append(chunk)
+        if plain:
+            text = b" ".join(plain).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            parts = np.cumsum([1 + (chunk[-1] in b".,") for chunk in plain])
+            self._remember(plain, ids, np.flatnonzero(self.ends_word[ids])[parts - 1] + 1)
+        if other:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([c.decode() for c in other], add_special_tokens=False)]
+            self._remember(other, np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([len(x) for x in found]))
+
+    def _remember(self, chunks: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        n = len(self.known)
+        start = self.ends[n - 1] if n else 0
+        while start + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while n + len(chunks) > len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.ids[start:start + len(ids)] = ids
+        self.ends[n:n + len(chunks)] = start + ends
+        self.known.update(zip(chunks, range(n, n + len(chunks))))
+
+    def _chunks(self, text: str | None) -> list[bytes]:
+        data = (text or "").encode()
+        lower = data.lower()
+        # Special tokens are written in one way only.
+        return (data if any(mark in lower for mark in self.marks) else lower).split()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; a NULL text has none."""
-        split = [(text or "").encode().split() for text in texts]
+        split = [self._chunks(text) for text in texts]
         chunks = list(chain.from_iterable(split))
         which = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
         unknown = np.flatnonzero(which < 0)
