@@ -30,7 +30,7 @@ from sluice.llm.decontamination import words
 from sluice.llm.tables import read
 from sluice.session import written
 
-ORDER = 3
+ORDER = 2
 MIN_COUNT = 2
 BACKOFF = 0.4
 SEGMENT_WORDS = 1 << 20
@@ -40,6 +40,17 @@ SEGMENTS_SCHEMA = ("shard int, segment int, first_row bigint, doc_ids array<bigi
                    "context int, n_words bigint, vocabulary binary, words binary")
 
 
+def _planes(numbers: np.ndarray, size: int) -> bytes:
+    """Numbers of ``size`` bytes with their first bytes together, then their
+    second bytes and so on: those of sorted or small numbers hardly change and
+    compress well."""
+    return np.ascontiguousarray(numbers.astype(f">u{size}").view(np.uint8).reshape(-1, size).T).tobytes()
+
+
+def _from_planes(data: bytes, size: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(f">u{size}").ravel().astype(f"u{size}")
+
+
 def word_segments(docs: DataFrame, order: int, segment_words: int) -> DataFrame:
     """Store the words of ``docs`` as numbers.  A text that does not fit into
     a segment goes on in the next, which repeats its last ``order`` - 1 words
@@ -57,7 +68,7 @@ def word_segments(docs: DataFrame, order: int, segment_words: int) -> DataFrame:
                 pa.array([shard], pa.int32()), pa.array([segment], pa.int32()), pa.array([row - len(doc_ids) + 1]),
                 pa.array([doc_ids], pa.list_(pa.int64())), pa.array([starts], pa.list_(pa.int64())),
                 pa.array([context], pa.int32()), pa.array([len(found) - context]),
-                pa.array([hashes.astype("<u8").tobytes()], pa.binary()), pa.array([own.astype("<i4").tobytes()], pa.binary())],
+                pa.array([hashes.astype("<u8").tobytes()], pa.binary()), pa.array([_planes(own, 4)], pa.binary())],
                 names=["shard", "segment", "first_row", "doc_ids", "starts", "context", "n_words", "vocabulary", "words"])
 
         for batch in batches:
@@ -103,7 +114,7 @@ def ngram_hashes(vocabulary: np.ndarray, numbers: np.ndarray, starts: np.ndarray
 
 
 def _grams_of(row: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    return ngram_hashes(np.frombuffer(row["vocabulary"], "<u8"), np.frombuffer(row["words"], "<i4"),
+    return ngram_hashes(np.frombuffer(row["vocabulary"], "<u8"), _from_planes(row["words"], 4),
                         np.array(row["starts"], dtype=np.int64), order)
 
 
@@ -122,16 +133,6 @@ def local_counts(grams: np.ndarray, before: np.ndarray, context: int) -> tuple[n
     return keys, counts
 
 
-def _planes(keys: np.ndarray) -> bytes:
-    """Sorted keys with their first bytes together, then their second bytes
-    and so on: the first ones hardly change and compress well."""
-    return np.ascontiguousarray(keys.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
-
-
 def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each of ``buckets`` equal parts of the hash range begins in sorted keys."""
     limits = np.array([(b << 64) // buckets for b in range(buckets)], dtype=np.uint64)
@@ -165,11 +166,11 @@ def fluency(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, seg
                     part = slice(edges[b], edges[b + 1])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([b], pa.int32()), pa.array([row["shard"]], pa.int32()), pa.array([row["segment"]], pa.int32()),
-                         pa.array([_planes(keys[part])], pa.binary()), pa.array([counts[part].astype("<u4").tobytes()], pa.binary())],
+                         pa.array([_planes(keys[part], 8)], pa.binary()), pa.array([counts[part].astype("<u4").tobytes()], pa.binary())],
                         names=["bucket", "shard", "segment", "keys", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        sent = [_from_planes(k.as_py()) for k in table.column("keys")]
+        sent = [_from_planes(k.as_py(), 8) for k in table.column("keys")]
         counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column("counts")])
         which = np.unique(np.concatenate(sent), return_inverse=True)[1]
         totals = np.bincount(which, weights=counts)[which].astype("<u8")

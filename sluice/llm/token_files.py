@@ -35,7 +35,7 @@ from sluice.session import scratch_path
 # Letters that no form of normalisation changes, other than their case.
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
 
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 21
 BLOCK = 128
 ESCAPE = 0
 # Ids per word, one selector each from 1 on; every id gets 60 // count bits.

@@ -31,8 +31,9 @@ def library():
 
 
 @settings(max_examples=150, deadline=None)
-@given(text=st.text(st.one_of(st.characters(codec="utf-8"),
-                              st.sampled_from("aAs'’ \t\n ́İΣςéÅ<|endoftext|>1९")), max_size=60))
+@given(text=st.one_of(
+    st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from("aAs'’ \t\n ́İΣςéÅ<|endoftext|>1९")), max_size=60),
+    st.text(st.sampled_from("abcxyzXéÿß., "), max_size=200)))
 def test_remembered_pieces_give_the_ids_of_whole_texts(library, text):
     encoder = tf._encoder(open(TOKENIZER, encoding="utf-8").read())
     texts = [text, None, f"{text}<|endoftext|>{text} it's {text}", ""]
