@@ -7,7 +7,7 @@ too rare, 0.4 times the score with one word less of context.
 
 Counts are exact tables partitioned by a hash of the n-gram.  N-grams travel
 as sorted arrays of 64-bit hashes rather than as one row each: a segment of
-about a million words sends each bucket of the hash range its distinct n-grams
+about half a million words sends each bucket of the hash range its distinct n-grams
 with their counts, the bucket adds up what all segments sent, and each segment
 gets back the totals of its own n-grams, joins them to the words and sums the
 logarithms per document.  A frequent n-gram costs one entry per segment, so no
@@ -33,8 +33,8 @@ from sluice.session import written
 ORDER = 2
 MIN_COUNT = 2
 BACKOFF = 0.4
-SEGMENT_WORDS = 1 << 20
-BUCKET_NGRAMS = 1 << 21
+SEGMENT_WORDS = 1 << 19
+BUCKET_NGRAMS = 1 << 20
 
 SEGMENTS_SCHEMA = ("shard int, segment int, first_row bigint, doc_ids array<bigint>, starts array<bigint>, "
                    "context int, n_words bigint, vocabulary binary, words binary")
@@ -173,17 +173,17 @@ def fluency(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, seg
         sent = [_from_planes(k.as_py(), 8) for k in table.column("keys")]
         counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column("counts")])
         which = np.unique(np.concatenate(sent), return_inverse=True)[1]
-        totals = np.bincount(which, weights=counts)[which].astype("<u8")
+        totals = np.bincount(which, weights=counts)[which]
         parts = np.split(totals, np.cumsum([len(s) for s in sent])[:-1])
         return (table.drop_columns(["keys", "counts"])
-                .append_column("totals", pa.array([p.tobytes() for p in parts], pa.binary())))
+                .append_column("totals", pa.array([_planes(p, 8) for p in parts], pa.binary())))
 
     def score(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
         grams, before = _grams_of(row, order)
         whole = _whole(grams, before)
         parts = sorted(found.select(["bucket", "totals"]).to_pylist(), key=lambda p: p["bucket"])
-        totals = np.frombuffer(b"".join(p["totals"] for p in parts), "<u8")
+        totals = np.concatenate([np.zeros(0)] + [_from_planes(p["totals"], 8) for p in parts])
         counts = np.zeros(grams.shape, dtype=np.float64)
         counts[whole] = totals[np.unique(grams[whole], return_inverse=True)[1]]
         scores = np.log(np.maximum(counts[0], 1) / total)
