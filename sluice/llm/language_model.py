@@ -6,7 +6,7 @@ with it over the count of the same n-gram without it, or, where the n-gram is
 too rare, 0.4 times the score with one word less of context.
 
 Counts are exact tables partitioned by a hash of the n-gram.  N-grams travel
-as sorted arrays of 64-bit hashes rather than as one row each: a segment of
+as sorted arrays of 56-bit hashes rather than as one row each: a segment of
 about half a million words sends each bucket of the hash range its distinct n-grams
 with their counts, the bucket adds up what all segments sent, and each segment
 gets back the totals of its own n-grams, joins them to the words and sums the
@@ -33,6 +33,8 @@ from sluice.session import written
 ORDER = 2
 MIN_COUNT = 2
 BACKOFF = 0.4
+# Enough that among a million million n-grams one in 70,000 shares its hash.
+HASH_BITS = 56
 SEGMENT_WORDS = 1 << 19
 BUCKET_NGRAMS = 1 << 20
 
@@ -109,7 +111,7 @@ def ngram_hashes(vocabulary: np.ndarray, numbers: np.ndarray, starts: np.ndarray
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
         gram = mixed ^ (mixed >> np.uint64(31))
-        grams[n] = gram
+        grams[n] = gram >> np.uint64(64 - HASH_BITS)
     return grams, before
 
 
@@ -135,7 +137,7 @@ def local_counts(grams: np.ndarray, before: np.ndarray, context: int) -> tuple[n
 
 def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each of ``buckets`` equal parts of the hash range begins in sorted keys."""
-    limits = np.array([(b << 64) // buckets for b in range(buckets)], dtype=np.uint64)
+    limits = np.array([(b << HASH_BITS) // buckets for b in range(buckets)], dtype=np.uint64)
     return np.append(np.searchsorted(keys, limits), len(keys))
 
 
@@ -166,12 +168,12 @@ def fluency(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, seg
                     part = slice(edges[b], edges[b + 1])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([b], pa.int32()), pa.array([row["shard"]], pa.int32()), pa.array([row["segment"]], pa.int32()),
-                         pa.array([_planes(keys[part], 8)], pa.binary()), pa.array([counts[part].astype("<u4").tobytes()], pa.binary())],
+                         pa.array([_planes(keys[part], 8)], pa.binary()), pa.array([_planes(counts[part], 4)], pa.binary())],
                         names=["bucket", "shard", "segment", "keys", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         sent = [_from_planes(k.as_py(), 8) for k in table.column("keys")]
-        counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column("counts")])
+        counts = np.concatenate([_from_planes(c.as_py(), 4) for c in table.column("counts")])
         which = np.unique(np.concatenate(sent), return_inverse=True)[1]
         totals = np.bincount(which, weights=counts)[which]
         parts = np.split(totals, np.cumsum([len(s) for s in sent])[:-1])
