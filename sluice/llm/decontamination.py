@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.tables import DOCUMENTS, read
-from sluice.session import written
+from sluice.session import temporary, written
 
 # Words are runs of digits, letters a-z and characters beyond ASCII, after
 # lower-casing A-Z; every other byte becomes a space.
@@ -41,8 +41,8 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
-def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
-    """Store the postings of every word of ``text``; a NULL text has none.
+def postings(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
+    """The postings of every word of ``text``; a NULL text has none.
     Documents are never split between segments."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,12 @@ def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFram
             yield row()
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
-    return written(rows.mapInArrow(segments, INDEX_SCHEMA), "postings")
+    return rows.mapInArrow(segments, INDEX_SCHEMA)
+
+
+def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
+    """Store the postings of ``docs``, for any number of searches."""
+    return written(postings(docs, segment_words), "postings")
 
 
 def query_windows(items: list[tuple[int | None, str | None]], size: int = WINDOW_WORDS,
@@ -220,7 +225,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage was found.  Rows that
     share a ``doc_id`` (NULL included) go together."""
-    found = find_passages(build_index(docs), benchmark).select(F.col("doc_id").alias("found")).distinct()
+    with temporary(postings(docs), "postings") as index:
+        found = written(find_passages(index, benchmark).select(F.col("doc_id").alias("found")).distinct(), "found")
     return docs.select(*DOCUMENTS).join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
 
 
