@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.numeric import block_size
-from sluice.session import ensure_checkpoint_dir
+from sluice.operators.joins import join_counted
+from sluice.operators.numeric import in_blocks
+from sluice.session import checkpointed
 
 
 def _by(by: list[str] | None) -> list[str]:
@@ -156,13 +157,13 @@ def oriented_edges(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Each undirected non-loop edge once, directed from the endpoint with the
     lower (degree, id) to the higher: columns ``u``, ``v``.
 
-    Degrees are attached with one join keyed by vertex (split by adaptive
-    execution if a hub's partition is skewed); both endpoint degrees then
-    meet by grouping the two directions of each pair, not by a second join."""
+    Degrees are attached with one join keyed by vertex, in which hubs are
+    joined apart from the rest; both endpoint degrees then meet by grouping
+    the two directions of each pair, not by a second join."""
     by = _by(by)
     adj = simple_adjacency(edges, by)
     deg = adj.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("deg"))
-    with_deg = adj.join(deg, [*by, "src"])
+    with_deg = join_counted(adj, deg, [*by, "src"], "deg")
     a, b = F.least("src", "dst"), F.greatest("src", "dst")
     pairs = (with_deg.groupBy(*by, a.alias("a"), b.alias("b"))
              .agg(F.max(F.when(F.col("src") == a, F.col("deg"))).alias("deg_a"),
@@ -185,8 +186,7 @@ def triangles(edges: DataFrame, by: list[str] | None = None, materialize: bool =
     by = _by(by)
     o = oriented_edges(edges, by)
     if materialize:
-        ensure_checkpoint_dir(o.sparkSession)
-        o = o.checkpoint(eager=True)
+        o = checkpointed(o)
     left = o.select(*by, "u", "v", F.col("deg_v").alias("rank_v"))
     right = o.select(*by, "u", F.col("v").alias("w"), F.col("deg_v").alias("rank_w"))
     wedges = (left.join(right, [*by, "u"])
@@ -227,9 +227,7 @@ def _rank_within(df: DataFrame, key: list[str], order: str, block: int | None =
     """Add ``rank`` (1, 2, ... in ascending ``order``) within each ``key``
     group without sorting a whole group in one task: ranks are computed per
     block of ``order`` values and shifted by the sizes of earlier blocks."""
-    block = block_size(df, order, block)
-    blk = F.floor(F.col(order) / F.lit(block))
-    df = df.withColumn("_blk", blk)
+    df = in_blocks(df, key, order, block)
     local = Window.partitionBy(*key, "_blk").orderBy(order)
     df = df.withColumn("_local", F.row_number().over(local))
     sizes = df.groupBy(*key, "_blk").agg(F.count(F.lit(1)).alias("_size"))
@@ -255,8 +253,7 @@ def friend_recommendations(edges: DataFrame, k: int = 10, heavy_degree: int | No
     neighbours, skipping friends and enumerated candidates.  The result is
     exact."""
     adj = simple_adjacency(edges).select(F.col("src").alias("v"), F.col("dst").alias("w"))
-    ensure_checkpoint_dir(adj.sparkSession)
-    adj = adj.checkpoint(eager=True)
+    adj = checkpointed(adj)
     deg = adj.groupBy("v").agg(F.count(F.lit(1)).alias("d"))
     two_m = deg.select(F.sum("d")).first()[0] or 0
     theta = heavy_degree if heavy_degree is not None else max(64, int(two_m ** 0.5) + 1)

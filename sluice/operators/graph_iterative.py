@@ -73,12 +73,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     Power iteration from the degree-proportional start, which is already
     close for undirected graphs.  It stops once no rank moves by more than
     ``tol`` relative to itself; the remaining relative error is then about
-    ``tol * damping / (1 - damping)``.  The adjacency is checkpointed once,
-    hash-partitioned by source vertex, and the ranks are kept in the same
-    partitioning, so a round shuffles only the rank shares sent to
-    neighbours."""
+    ``tol * damping / (1 - damping)``.  The adjacency is checkpointed once;
+    in every round hubs get their shares apart from the other vertices, so no
+    task reads all edges of a hub."""
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    adj = checkpointed(adj.repartition("u"))
+    adj = checkpointed(adj)
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     n, two_m = deg.select(F.count(F.lit(1)), F.sum("deg")).first()
     if not n:
@@ -87,8 +86,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     ranks = checkpointed(deg.select("u", "deg", (F.col("deg") / F.lit(float(two_m))).alias("r")))
     previous = None
     for round_no in itertools.count(1):
-        share = ranks.select("u", (F.col("r") / F.col("deg")).alias("s"))
-        incoming = adj.join(share, "u").groupBy(F.col("v").alias("u")).agg(F.sum("s").alias("s"))
+        share = ranks.select("u", "deg", (F.col("r") / F.col("deg")).alias("s"))
+        incoming = join_counted(adj, share, ["u"], "deg").groupBy(F.col("v").alias("u")).agg(F.sum("s").alias("s"))
         new = (ranks.join(incoming, "u", "left")
                .select("u", "deg", F.col("r").alias("old"),
                        (F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
@@ -106,7 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     return ranks.select(F.col("u").alias("vertex"), F.col("r").alias("rank"))
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 3) -> DataFrame:
+def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Core number of every vertex: the largest k such that the vertex lies
     in a subgraph where every vertex has at least k neighbours (0 for a
     vertex seen only in self-loops).
@@ -126,7 +125,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int
     est = checkpointed(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
     by_value = Window.partitionBy("v").orderBy(F.col("e").desc())
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         counts = (adj.join(est.select(F.col("v").alias("u"), F.col("core").alias("e")), "u")
                   .groupBy("v", "e").agg(F.count(F.lit(1)).alias("c")))
         at_least = counts.withColumn("n_ge", F.sum("c").over(by_value.rowsBetween(
@@ -142,7 +141,5 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int
         est = new.select("v", "core")
         if not moved:
             break
-    else:
-        raise RuntimeError("core numbers did not converge")
     return (vertices.join(est, "v", "left")
             .select(F.col("v").alias("vertex"), F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))

@@ -7,9 +7,8 @@ Non-finite values follow IEEE rules.
 
 Order-sensitive reductions (position weights, the sequential product) need
 the rows of a group in ``order``.  They never sort a whole group in one
-task: rows are cut into blocks of consecutive order values (about the
-square root of the span of ``order``, see ``block_size``), each block is
-ordered on its own, and blocks are chained through small per-block summaries
+task: rows are cut into blocks of about equal size (see ``in_blocks``), each
+block is ordered on its own, and blocks are chained through small per-block summaries
 (counts, sums, log-magnitude offsets).  The compensated sum is
 exact: every double is split into an exponent bucket and an integer
 mantissa, integer mantissas are summed exactly as DECIMAL(38,0) per bucket
@@ -19,15 +18,15 @@ group (at most about 300) is combined into a correctly rounded double.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MIN_BLOCK = 1 << 16
+from sluice.session import written
+
 # Exponent bucket width (bits) of the exact sum: a double's mantissa scaled
 # into its bucket stays below 2^62, so it fits a BIGINT exactly.
 BUCKET_BITS = 7
@@ -87,27 +86,26 @@ def group_even_square_sum(df: DataFrame, k: str, by=None) -> DataFrame:
 
 # ---------------------------------------------------------------- blocks
 
-def block_size(df: DataFrame, order: str, block: int | None = None) -> int:
-    """Width of the blocks of ``order`` values: the given ``block``, else
-    about the square root of the span of ``order`` (at least 2^16).  Both a
-    block and the list of block summaries of a group then hold at most about
-    sqrt(n) rows, however large the table grows."""
-    if block is not None:
-        return block
-    lo, hi = df.select(F.min(order), F.max(order)).first()
-    if lo is None:
-        return MIN_BLOCK
-    root = math.isqrt(int(hi) - int(lo) + 1) + 1
-    return max(MIN_BLOCK, 1 << (root - 1).bit_length())
+def in_blocks(df: DataFrame, by: list[str], order: str, block: int | None = None) -> DataFrame:
+    """Store ``df`` with ``_blk``, which cuts every group into runs of
+    consecutive rows.  The runs are the partitions of a range partitioning by
+    group and order, so they have about equal numbers of rows however the
+    order values are spread; ``block`` sets that number."""
+    keys = [*by, order]
+    if block is None:
+        ranged = df.repartitionByRange(*keys)
+    else:
+        ranged = df.repartitionByRange(df.count() // block + 1, *keys)
+    # Stored, because the ranges are drawn from a sample and could differ when
+    # computed again.
+    return written(ranged.withColumn("_blk", F.spark_partition_id()), "blocks")
 
 
 def _blocked(df: DataFrame, x: str, order: str, by: list[str], block: int | None) -> DataFrame:
-    """Rows with their block (``_blk``) of ``order`` values.  Rows with a
-    NULL value stay (they contribute nothing) so that every group of the
-    table reaches the final aggregate without a join."""
-    block = block_size(df, order, block)
-    return (df.select(*by, F.col(order).alias("_ord"), F.col(x).alias("_x"))
-            .withColumn("_blk", F.floor(F.col("_ord") / F.lit(block))))
+    """Rows with their block.  Rows with a NULL value stay (they contribute
+    nothing) so that every group of the table reaches the final aggregate
+    without a join."""
+    return in_blocks(df.select(*by, F.col(order).alias("_ord"), F.col(x).alias("_x")), by, "_ord", block)
 
 
 def _block_offsets(blocks: DataFrame, by: list[str], cols: dict[str, str]) -> DataFrame:
@@ -233,36 +231,30 @@ def _bucket_terms(df: DataFrame, x: str, keys: list[str]) -> DataFrame:
     return df.select(*keys, b.cast("int").alias("_b"), m.cast("decimal(38,0)").alias("_m"))
 
 
-def _combine_buckets(key_names: list[str]):
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = dict(zip(pdf["_b"].astype(int), pdf["_n"].astype(int)))
-        n = sum(c for b, c in counts.items() if b != NULL_BUCKET)
-        # NaN is flagged rather than returned: Arrow reads a pandas NaN as NULL.
-        is_nan = bool(counts.get(NAN_BUCKET) or (counts.get(POS_INF_BUCKET) and counts.get(NEG_INF_BUCKET)))
-        value = 0.0
-        if is_nan:
-            value = 0.0
-        elif counts.get(POS_INF_BUCKET):
-            value = INF
-        elif counts.get(NEG_INF_BUCKET):
-            value = -INF
-        else:
-            finite = pdf[pdf["_b"] > -200]
-            if len(finite):
-                exps = [BUCKET_BITS * int(b) - 52 for b in finite["_b"]]
-                base = min(exps)
-                total = sum(int(m) << (e - base) for m, e in zip(finite["_m"], exps))
-                try:
-                    value = float(Fraction(total) * (Fraction(2) ** base))
-                except OverflowError:
-                    # The exact sum lies beyond the largest double: rounds to infinity.
-                    value = INF if total > 0 else -INF
-        out = {k: [pdf[k].iloc[0]] for k in key_names}
-        out["n"] = [n]
-        out["_nan"] = [is_nan]
-        out["total"] = [value]
-        return pd.DataFrame(out)
-    return combine
+def _rounded(buckets: list[dict]) -> tuple[int, bool, float]:
+    """(values, whether the sum is NaN, the sum) of one group's buckets."""
+    counts = {p["_b"]: p["_n"] for p in buckets}
+    n = sum(c for b, c in counts.items() if b != NULL_BUCKET)
+    if NAN_BUCKET in counts or (POS_INF_BUCKET in counts and NEG_INF_BUCKET in counts):
+        return n, True, 0.0
+    if POS_INF_BUCKET in counts or NEG_INF_BUCKET in counts:
+        return n, False, INF if POS_INF_BUCKET in counts else -INF
+    finite = [(int(p["_m"]), BUCKET_BITS * p["_b"] - 52) for p in buckets if p["_b"] > -200]
+    base = min((e for _, e in finite), default=0)
+    total = sum(m << (e - base) for m, e in finite)
+    try:
+        return n, False, float(Fraction(total) * Fraction(2) ** base)
+    except OverflowError:
+        # The exact sum lies beyond the largest double: rounds to infinity.
+        return n, False, INF if total > 0 else -INF
+
+
+@F.arrow_udf(T.StructType().add("n", T.LongType()).add("is_nan", T.BooleanType()).add("total", T.DoubleType()))
+def _combined(groups: pa.Array) -> pa.Array:
+    columns = zip(*map(_rounded, groups.to_pylist())) if len(groups) else ([], [], [])
+    return pa.StructArray.from_arrays(
+        [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.bool_(), pa.float64()))],
+        names=["n", "is_nan", "total"])
 
 
 def exact_sum(df: DataFrame, x: str, by=None) -> DataFrame:
@@ -272,18 +264,18 @@ def exact_sum(df: DataFrame, x: str, by=None) -> DataFrame:
 
     One aggregation by (group, bucket) sums the mantissas exactly and counts
     the special values, combining on each task before the shuffle; each
-    group then has at most about 300 bucket rows, combined in pandas."""
+    group then has at most about 300 buckets, combined for many groups at a
+    time."""
     by = _by(by)
     keys = by or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
     buckets = (_bucket_terms(src, x, keys).groupBy(*keys, "_b")
                .agg(F.sum("_m").alias("_m"), F.count(F.lit(1)).alias("_n")))
-    schema = T.StructType([src.schema[k] for k in keys]
-                          + [T.StructField("n", T.LongType()), T.StructField("_nan", T.BooleanType()),
-                             T.StructField("total", T.DoubleType())])
-    combined = buckets.groupBy(*keys).applyInPandas(_combine_buckets(keys), schema)
-    result = combined.select(*keys, "n", F.when(F.col("_nan"), F.lit(float("nan")))
-                             .otherwise(F.col("total")).alias("total"))
+    combined = (buckets.groupBy(*keys).agg(F.collect_list(F.struct("_b", "_m", "_n")).alias("_parts"))
+                .select(*keys, _combined("_parts").alias("_sum")))
+    # NaN is flagged rather than returned, so that no conversion makes it NULL.
+    result = combined.select(*keys, "_sum.n", F.when(F.col("_sum.is_nan"), F.lit(float("nan")))
+                             .otherwise(F.col("_sum.total")).alias("total"))
     if by:
         return result
     # The whole table is one group; an empty table still gives one row.

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import tokens, words
+from sluice.operators.joins import join_counted
 from sluice.operators.sketches import distinct_count
+from sluice.session import checkpointed
 
 
 def explode_words(lines: DataFrame, col: str = "line", keep: list[str] | None = None,
@@ -63,15 +65,6 @@ def word_count_by_shard(lines: DataFrame, shard: str = "shard", mode: str = "whi
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def word_values(lines: DataFrame, value: str, col: str = "line", mode: str = "whitespace") -> DataFrame:
-    """Each word with the sorted list of ``value`` over its occurrences (with
-    a document id as the value, a positional inverted index).  The list of a
-    word holds one entry per occurrence, so it is meant for bounded
-    vocabularies of ids; ``inverted_index`` keeps one entry per shard."""
-    return (explode_words(lines, col, keep=[value], mode=mode).groupBy("word")
-            .agg(F.sort_array(F.collect_list(value)).alias("occurrences")))
-
-
 def inverted_index(lines: DataFrame) -> DataFrame:
     """Each word with its total occurrences and the sorted list of shards
     containing it.  Counting per (shard, word) first means the list is built
@@ -94,13 +87,13 @@ def top_words_per_shard(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def tf_idf(lines: DataFrame) -> DataFrame:
     """tf * ln(S / df) per (shard, word); S counts every shard, with or
-    without words.  df is a partially aggregated count per word joined back
-    to the (shard, word) counts; a word found in every shard is one row on
-    the df side, and adaptive execution splits its many rows on the other."""
+    without words.  The number of shards of each word is joined back to the
+    stored (shard, word) counts, the most widespread words apart from the
+    rest."""
     n_shards = lines.select(F.count_distinct("shard")).scalar()
-    counts = word_count_by_shard(lines).withColumnRenamed("n", "tf")
+    counts = checkpointed(word_count_by_shard(lines).withColumnRenamed("n", "tf"))
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    return (counts.join(df, "word")
+    return (join_counted(counts, df, ["word"], "df")
             .select("shard", "word", "tf", "df",
                     (F.col("tf") * F.ln(n_shards / F.col("df"))).alias("tf_idf")))
 

@@ -11,9 +11,15 @@ from pyspark.sql import types as T
 from sluice.functions.parse import json_string, money_text
 
 
+# For writing and for reading back: spaces at either end belong to the text.
+CSV_OPTIONS = {"header": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Comma-separated part files without a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", False).csv(path)
+    """Comma-separated part files without a header, replacing earlier output.
+    A NULL is an empty field and an empty text a pair of quotes; Spark's reader
+    tells them apart with a ``nullValue`` other than the empty text."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

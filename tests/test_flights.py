@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import types as T
 
@@ -34,14 +37,19 @@ def flights(spark, rows):
         [(i, 2021, 1, o, "S", d, "S", p) for i, (o, d, p) in enumerate(rows)], FLIGHT_SCHEMA)
 
 
-def test_midterm_style_sample(spark):
-    rows = [("CAE", "FLL", p) for p in [1.0] * 7 + [2.0, 2.0, 3.0, 3.0, 5.0, 6.0]]
-    rows += [("FLL", "CAE", p) for p in [1.0] * 4 + [2.0]]
+def test_airport_totals_equal_loops(spark):
+    rng = random.Random(23)
+    rows = [(*rng.sample(["QXA", "QXB", "QXC", "QXD"], 2), float(rng.choice([1, 1, 1, 2, 4, 9]))) for _ in range(90)]
+    solo, out, into = {}, Counter(), Counter()
+    for origin, dest, passengers in rows:
+        solo.setdefault(origin, []).append(passengers == 1)
+        out[origin] += passengers
+        into[dest] += passengers
     df = flights(spark, rows)
-    solo = {r.origin: r.solo_fraction for r in ops.solo_booking_fraction(df).collect()}
-    assert solo == {"CAE": 7 / 13, "FLL": 0.8}
-    totals = {r.airport: (r.total_out, r.total_in) for r in ops.airport_imbalance(df, 0).collect()}
-    assert totals == {"CAE": (28.0, 6.0), "FLL": (6.0, 28.0)}
+    assert {r.origin: r.solo_fraction for r in ops.solo_booking_fraction(df).collect()} == {
+        k: sum(v) / len(v) for k, v in solo.items()}
+    assert {r.airport: (r.total_out, r.total_in) for r in ops.airport_imbalance(df, 0).collect()} == {
+        k: (out[k], into[k]) for k in out | into}
 
 
 def test_imbalance_gap_is_inclusive_and_arrivals_only_airport(spark):

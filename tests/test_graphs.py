@@ -42,28 +42,29 @@ def edges(spark, pairs):
     return spark.createDataFrame(pairs, EDGE_SCHEMA)
 
 
-TOY = [
-    ([(1, 2), (2, 1), (3, 1), (1, 3)], 2, 4, True, False, True, 2, 0),
-    ([(1, 2), (3, 1)], 2, 4, False, True, False, 2, 0),
-    ([(1, 2), (2, 1), (3, 1), (1, 3), (1, 2), (2, 1)], 2, 4, False, False, False, 2, 0),
-    ([(a, b) for a, b in [(1, 2), (2, 3), (1, 3), (1, 4), (3, 4), (3, 5)]]
-     + [(b, a) for a, b in [(1, 2), (2, 3), (1, 3), (1, 4), (3, 4), (3, 5)]]
-     + [(1, 2), (3, 5), (1, 1)], 7, 13, False, False, False, 22, 2),
-    ([(1, 1)], 1, 1, True, True, False, 0, 0),
-    ([], 0, 0, True, True, True, 0, 0),
-]
+def mirrored(pairs):
+    return pairs + [(b, a) for a, b in pairs if a != b]
+
+
+WHEEL = [(40, k) for k in range(41, 46)] + [(k, k + 1) for k in range(41, 45)]
 
 
-@pytest.mark.parametrize("pairs,n_canon,n_sym,sym_ok,nonred_ok,red_ok,n_paths,n_tri", TOY)
-def test_toy_graphs(spark, pairs, n_canon, n_sym, sym_ok, nonred_ok, red_ok, n_paths, n_tri):
+@pytest.mark.parametrize("pairs", [WHEEL, mirrored(WHEEL), mirrored(WHEEL) + [(41, 40)], WHEEL + [(44, 40)],
+                                   WHEEL + [(40, 40)], mirrored(WHEEL) + [(40, 40)], [(8, 8)], []])
+def test_forms_and_counts_equal_sets(spark, pairs):
     e = edges(spark, pairs)
-    assert ops.canonical_edges(e).count() == n_canon
-    assert ops.symmetric_edges(e).count() == n_sym
-    assert ops.check_symmetric(e).first().ok is sym_ok
-    assert ops.check_non_redundant(e).first().ok is nonred_ok
-    assert ops.check_redundant(e).first().ok is red_ok
-    assert ops.two_paths(e).count() == n_paths
-    assert ops.triangle_count(e).first().n_triangles == n_tri
+    undirected = {(min(p), max(p)) for p in pairs}
+    both = {(a, b) for p in undirected for a, b in (p, p[::-1])}
+    friends = {v: {b for a, b in both if a == v and b != v} for v, _ in both}
+    assert {tuple(r) for r in ops.canonical_edges(e).collect()} == undirected
+    assert {tuple(r) for r in ops.symmetric_edges(e).collect()} == both
+    once = len(set(pairs)) == len(pairs)
+    assert ops.check_symmetric(e).first().ok is (once and set(pairs) == both)
+    assert ops.check_non_redundant(e).first().ok is (len(pairs) == len(undirected))
+    assert ops.check_redundant(e).first().ok is (once and set(pairs) == both and all(a != b for a, b in pairs))
+    assert ops.two_paths(e).count() == sum(len(f) * (len(f) - 1) for f in friends.values())
+    assert ops.triangle_count(e).first().n_triangles == sum(
+        (a, b) in both and (b, c) in both and (a, c) in both for a, b, c in itertools.combinations(sorted(friends), 3))
 
 
 def test_triangles_match_brute_force_on_random_graphs(spark):

@@ -47,20 +47,22 @@ def test_powers_of_two_are_exact(spark):
         assert r.p == math.ldexp(1.0, r.id)
 
 
-def test_folds_on_scalar_exercise_inputs(spark):
-    df = series(spark, {1: [1.0, 2.0, 3.0], 2: [3.0, 4.0, 5.0], 3: [4.0, 5.0, 8.0, 7.0],
-                        4: [1.0, 1e100, 1.0, -1e100], 5: [None]})
-    sums = {r.g: r.total for r in ops.group_sum(df, "x", ["g"]).collect()}
-    assert sums[1] == 6.0 and sums[2] == 12.0 and sums[5] == 0.0
-    prod = {r.g: r.product for r in ops.sequential_product(df, "x", "o", ["g"]).collect()}
-    assert same(prod[1], 6.0) and same(prod[2], 60.0) and prod[5] == 1.0
+def test_folds_equal_loops(spark):
+    rng = random.Random(31)
+    groups = {g: [rng.choice([0.5, 6.0, 7.0, 12.0, 2.25, None]) for _ in range(g)] for g in (1, 6, 15)} | {90: [None]}
+    df = series(spark, groups)
+    total = {r.g: r.total for r in ops.group_sum(df, "x", ["g"]).collect()}
+    product = {r.g: r.product for r in ops.sequential_product(df, "x", "o", ["g"]).collect()}
     logs = {r.g: r.log_sum for r in ops.group_log_sum(df, "x", ["g"]).collect()}
-    assert same(logs[1], math.log(6)) and same(logs[2], math.log(60))
-    assert {r.g: r.even_square_sum for r in ops.group_even_square_sum(df, "k", ["g"]).collect()}[3] == 80
+    squares = {r.g: r.even_square_sum for r in ops.group_even_square_sum(df, "k", ["g"]).collect()}
     weighted = {r.g: r.weighted_sum for r in ops.position_weighted_sum(df, "x", "o", ["g"]).collect()}
-    assert weighted[3] == 66.0 and weighted[5] == 0.0
     exact = {r.g: r.total for r in ops.exact_sum(df, "x", ["g"]).collect()}
-    assert exact[4] == 2.0 and exact[5] == 0.0 and exact[1] == 6.0
+    for g, values in groups.items():
+        own = [v for v in values if v is not None]
+        assert total[g] == exact[g] == math.fsum(own)
+        assert same(product[g], math.prod(own)) and same(logs[g], math.log(math.prod(own)) if own else 0.0)
+        assert squares[g] == sum(int(v) ** 2 for v in own if int(v) % 2 == 0)
+        assert same(weighted[g], sum((k + 1) * v for k, v in enumerate(own)))
 
 
 @pytest.mark.parametrize("block", [1, 2, 4, 1 << 16])

@@ -1,9 +1,13 @@
 import decimal
+import random
+from collections import Counter
 
 import pytest
 
+from sluice.functions.parse import invoice_timestamp
 from sluice.plans import orders as oplans
 from sluice.plans import retail as rplans
+from sluice.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -46,38 +50,53 @@ def test_priced_order_lines_can_refuse_unpriced_lines(spark, sf001):
     assert orders.priced_order_lines(priced, products, on_missing="fail").count() > 0
 
 
-def small_order_tables(spark):
-    # Made-up customers, order lines and catalog for the test.
-    customers = spark.createDataFrame(
-        [("c1", "China"), ("c2", "India"), ("c3", "USA"), ("c4", "France"), ("c5", "UK"), ("c6", "Spain"),
-         (None, "Nowhere")], "customer_id string, country string")
-    lines = spark.createDataFrame(
-        [("f", "i1", "A", 1, "12/1/2016 8:26", "c5"), ("f", "i1", "B", 1, "12/1/2016 8:26", "c5"),
-         ("f", "i1", "Z", 1, "12/1/2016 8:26", "c5"), ("f", "i2", "Y", 1, "12/1/2016 8:26", "c3"),
-         ("f", "i2", "X", 1, "12/1/2016 8:26", "c3"), ("f", "i3", "A", 1, "12/1/2016 8:26", "c6"),
-         ("f", "i4", "A", 1, "12/1/2016 8:26", "c2"), ("f", "i5", "B", 2, "12/1/2016 8:26", None)],
-        "file string, invoice_no string, stock_code string, quantity long, invoice_date string, customer_id string")
-    items = spark.createDataFrame(
-        [("A", "a", decimal.Decimal("300.52")), ("B", "b", decimal.Decimal("280.19")),
-         ("C", "c", decimal.Decimal("45.31")), ("D", "d", decimal.Decimal("40.01")),
-         ("E", "e", decimal.Decimal("12.01"))], "stock_code string, description string, unit_price decimal(18,4)")
-    return customers, lines, items
+def random_shop(seed):
+    """Invented customers, catalog and order lines with unknown codes, people
+    without an id and codes listed at two prices."""
+    rng = random.Random(seed)
+    people = [(f"p{k}", rng.choice(["Aquila", "Borea", "Cetus", None])) for k in range(12)] + [(None, "Dorado"), ("p3", "Borea")]
+    catalog = [(f"k{k % 9}", None, decimal.Decimal(rng.randint(1, 9999)) / 100) for k in range(11)]
+    lines = [("f", f"n{rng.randint(1, 9)}", f"k{rng.randint(0, 11)}", rng.randint(-2, 6), "5/17/2021 14:05",
+              rng.choice([None, *(f"p{k}" for k in range(15))])) for _ in range(80)]
+    return people, catalog, lines
 
 
-def test_order_scenario_per_country(spark):
+@pytest.mark.parametrize("match_missing", [True, False])
+def test_spend_and_units_equal_nested_loops(spark, match_missing):
     from sluice.operators import orders
-    customers, lines, items = small_order_tables(spark)
-    named = lines.where("customer_id IS NOT NULL")
-    assert {tuple(r) for r in orders.customers_per_country(customers).collect()} == {
-        ("China", 1), ("India", 1), ("USA", 1), ("France", 1), ("UK", 1), ("Spain", 1), ("Nowhere", 1)}
-    assert {tuple(r) for r in orders.quantity_by_country(named, customers).collect()} == {
-        ("UK", 3), ("USA", 2), ("Spain", 1), ("India", 1)}
-    assert orders.priced_order_lines(named, items).count() == 4
-    spend = [(r.country, str(r.total_spent)) for r in orders.spend_by_country(named, items, customers).collect()]
-    assert spend == [("India", "300.5200"), ("Spain", "300.5200"), ("UK", "580.7100")]
-    with_anonymous = {r.country: str(r.total_spent) for r in orders.spend_by_country(lines, items, customers).collect()}
-    assert with_anonymous["Nowhere"] == "560.3800"
-    without = {r.country for r in orders.spend_by_country(lines, items, customers, match_missing=False).collect()}
-    assert "Nowhere" not in without
-    by_customer = {r.customer_id: str(r.total_spent) for r in orders.spend_by_customer(lines, items).collect()}
-    assert by_customer == {"c5": "580.7100", "c6": "300.5200", "c2": "300.5200", None: "560.3800"}
+    people, catalog, lines = random_shop(17)
+    shoppers = spark.createDataFrame(people, SCHEMAS["shoppers"])
+    products = spark.createDataFrame(catalog, SCHEMAS["products"])
+    order_lines = spark.createDataFrame(lines, SCHEMAS["order_lines"])
+    spend, units, by_customer = {}, Counter(), {}
+    for _, _, code, quantity, _, customer in lines:
+        amount = sum((quantity * price for c, _, price in catalog if c == code), decimal.Decimal(0))
+        priced = any(c == code for c, _, _ in catalog)
+        if priced:
+            by_customer[customer] = by_customer.get(customer, 0) + amount
+        for person, country in people:
+            if person == customer and (match_missing or customer is not None):
+                if priced:
+                    spend[country] = spend.get(country, 0) + amount
+                if country is not None:
+                    units[country] += quantity
+    got = orders.spend_by_country(order_lines, products, shoppers, match_missing).collect()
+    assert {r.country: r.total_spent for r in got} == spend
+    assert [r.country for r in got] == sorted(spend, key=lambda c: (c is not None, c))
+    assert {r.country: r.total_quantity for r in
+            orders.quantity_by_country(order_lines, shoppers, match_missing).collect()} == units
+    assert {r.customer_id: r.total_spent for r in orders.spend_by_customer(order_lines, products).collect()} == by_customer
+    assert {r.country: r.n_customers for r in orders.customers_per_country(shoppers).collect()} == Counter(
+        country for _, country in people if country is not None)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_invoice_dates_do_not_depend_on_the_time_zone(spark, zone):
+    texts = ["3/14/2021 2:30", "11/7/2021 1:05", "02/9/2022 23:59", "13/1/2021 1:00", "2/30/2021 1:00", "3/4/2021", None]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(invoice_timestamp(df.t).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2021-03-14 02:30:00", "2021-11-07 01:05:00", "2022-02-09 23:59:00", None, None, None, None]

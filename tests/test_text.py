@@ -83,9 +83,3 @@ def test_token_modes(spark, mode, want):
     df = lines_df(spark, [("s", 1, "a  b "), ("s", 2, ""), ("s", 3, "a")])
     got = {r.word: r.n for r in ops.word_count(df, mode=mode).collect()}
     assert got == want
-
-
-def test_word_values_lists_every_occurrence(spark):
-    df = lines_df(spark, [("s", 1, "very very"), ("s", 2, "the very")])
-    got = {r.word: r.occurrences for r in ops.word_values(df, "line_no").collect()}
-    assert got == {"very": [1, 1, 2], "the": [2]}
