@@ -35,7 +35,7 @@ from sluice.session import scratch_path
 # Letters that no form of normalisation changes, other than their case.
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
 
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
 BLOCK = 128
 ESCAPE = 0
 # Ids per word, one selector each from 1 on; every id gets 60 // count bits.
@@ -56,8 +56,10 @@ def pack(ids: np.ndarray) -> bytes:
     escapes = values[escaped]
     # Bits of each value; 61 keeps an escape out of every shared word.
     bits = np.zeros(n, dtype=np.uint8)
-    for width in range(min(60, int(values.max(initial=0)).bit_length())):
-        bits += values >= np.uint64(1 << width)
+    most = int(values.max(initial=0)).bit_length()
+    narrow = values.astype(np.uint32) if most <= 32 else values
+    for width in range(min(60, most)):
+        bits += narrow >= narrow.dtype.type(1 << width)
     bits[escaped] = 61
 
     # The greatest selector whose ids all fit, for a word starting anywhere.
@@ -70,7 +72,10 @@ def pack(ids: np.ndarray) -> bytes:
         while reach < count:
             np.maximum(widest[:max(n - reach, 0)], bits[reach:], out=widest[:max(n - reach, 0)])
             reach += 1
-        selector[(widest <= 60 // count) & (room >= count)] = s
+        fits = (widest <= 60 // count) & (room >= count)
+        if not fits.any():
+            break  # Nor can more ids fit at a smaller width.
+        selector[fits] = s
 
     # Follow the words of all blocks side by side.
     step = np.concatenate([[1], COUNTS])
@@ -126,7 +131,7 @@ class ChunkEncoder:
     and never join text across it; the ids are then the same as for the text
     as a whole."""
 
-    def __init__(self, definition: str, max_chunks: int = 1_500_000):
+    def __init__(self, definition: str, max_chunks: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
