@@ -105,12 +105,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     return ranks.select(F.col("u").alias("vertex"), F.col("r").alias("rank"))
 
 
+def _without_trees(adj: DataFrame) -> DataFrame:
+    """The edges (u, v) that are left once no vertex has a single neighbour.
+
+    A whole chain of vertices with at most two neighbours goes in one round if
+    one of its ends is loose, so the rounds grow with the logarithm of the
+    number of loose ends and not with the length of the chains."""
+    while True:
+        thin = checkpointed(adj.groupBy("u").agg(F.count(F.lit(1)).alias("d")).where("d <= 2"))
+        if thin.where("d = 1").isEmpty():
+            return adj
+        ends = thin.select(F.col("u").alias("v"))
+        chains = component_stars(adj.where("u < v").join(thin, "u", "left_semi").join(ends, "v", "left_semi"))
+        named = checkpointed(thin.join(chains, thin.u == chains.vertex, "left")
+                             .select("u", "d", F.coalesce("component", "u").alias("chain")))
+        gone = checkpointed(named.join(named.where("d = 1").select("chain"), "chain", "left_semi").select("u"))
+        adj = checkpointed(adj.join(gone, "u", "left_anti")
+                           .join(gone.select(F.col("u").alias("v")), "v", "left_anti").select("u", "v"))
+
+
 def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Core number of every vertex: the largest k such that the vertex lies
     in a subgraph where every vertex has at least k neighbours (0 for a
     vertex seen only in self-loops).
 
-    Every estimate starts at the degree and drops each round to the h-index
+    Trees and the branches that hang from the rest have core number 1 and are
+    removed first.  Then every estimate starts at the degree and drops each round to the h-index
     of the neighbours' estimates (Montresor, De Pellegrini and Miorandi,
     "Distributed k-Core Decomposition", 2013) until nothing changes.  The
     h-index is computed from counts per (vertex, neighbour estimate), so a
@@ -120,13 +140,16 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     vertices = (clean.select(F.col("src").alias("v")).union(clean.select(F.col("dst").alias("v")))
                 .distinct())
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    # Partitioned by u once, so each round shuffles estimates, not edges.
-    adj = checkpointed(adj.repartition("u"))
+    adj = checkpointed(adj)
+    linked = adj.select(F.col("u").alias("v"), F.lit(1).alias("least")).distinct()
+    adj = _without_trees(adj)
+    n_edges = checkpointed(adj.groupBy("u").agg(F.count(F.lit(1)).alias("d")))
     est = checkpointed(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
     by_value = Window.partitionBy("v").orderBy(F.col("e").desc())
     previous = None
     for round_no in itertools.count(1):
-        counts = (adj.join(est.select(F.col("v").alias("u"), F.col("core").alias("e")), "u")
+        estimates = n_edges.join(est.select(F.col("v").alias("u"), F.col("core").alias("e")), "u")
+        counts = (join_counted(adj, estimates, ["u"], "d")
                   .groupBy("v", "e").agg(F.count(F.lit(1)).alias("c")))
         at_least = counts.withColumn("n_ge", F.sum("c").over(by_value.rowsBetween(
             Window.unboundedPreceding, Window.currentRow)))
@@ -141,5 +164,5 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
         est = new.select("v", "core")
         if not moved:
             break
-    return (vertices.join(est, "v", "left")
-            .select(F.col("v").alias("vertex"), F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
+    return (vertices.join(est, "v", "left").join(linked, "v", "left")
+            .select(F.col("v").alias("vertex"), F.coalesce("core", "least", F.lit(0)).cast("bigint").alias("core")))

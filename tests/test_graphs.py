@@ -223,3 +223,19 @@ def test_core_numbers_on_table(spark, sf001):
     got = {r.vertex: r.core for r in plans.k_core_decomposition(spark, sf001).collect()}
     rows = duck(sf001).execute("SELECT src, dst FROM social_edges WHERE src IS NOT NULL AND dst IS NOT NULL").fetchall()
     assert got == brute_cores(rows)
+
+
+def test_core_numbers_of_long_chains(spark):
+    chain = [(k, k + 1) for k in range(5000)]
+    ring = [(10_000 + k, 10_000 + (k + 1) % 500) for k in range(500)] + [(10_000, 0)]
+    got = {r.vertex: r.core for r in iterative.core_numbers(edges(spark, chain + ring)).collect()}
+    assert got == {k: 1 for k in range(5001)} | {10_000 + k: 2 for k in range(500)}
+
+
+def test_hot_keys_are_joined_apart(spark):
+    from sluice.operators.joins import join_counted
+    rows = spark.createDataFrame([(k % 7 if k % 3 else 1, k) for k in range(300)] + [(None, 1)], "key long, v long")
+    groups = rows.where("key is not null").groupBy("key").count()
+    want = sorted(tuple(r) for r in rows.join(groups, "key").collect())
+    for hot_keys in (0, 1, 3, 100):
+        assert sorted(tuple(r) for r in join_counted(rows, groups, ["key"], "count", hot_keys).collect()) == want
