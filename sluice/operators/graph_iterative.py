@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.graph import drop_null_endpoints, simple_adjacency
-from sluice.operators.joins import join_counted
+from sluice.operators.joins import HOT_KEYS, join_counted
 from sluice.session import checkpointed
 
 
@@ -73,21 +73,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     Power iteration from the degree-proportional start, which is already
     close for undirected graphs.  It stops once no rank moves by more than
     ``tol`` relative to itself; the remaining relative error is then about
-    ``tol * damping / (1 - damping)``.  The adjacency is checkpointed once;
-    in every round hubs get their shares apart from the other vertices, so no
-    task reads all edges of a hub."""
+    ``tol * damping / (1 - damping)``.  The adjacency is checkpointed
+    once, and a round shuffles only the rank shares sent to neighbours."""
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     adj = checkpointed(adj)
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     n, two_m = deg.select(F.count(F.lit(1)), F.sum("deg")).first()
     if not n:
         return deg.select(F.col("u").alias("vertex"), F.lit(0.0).alias("rank"))
+    # Degrees do not change, so hubs are set apart once: their shares are
+    # broadcast in every round, and no task reads all edges of a hub.
+    hubs = F.broadcast(checkpointed(deg.orderBy(F.col("deg").desc(), "u").limit(HOT_KEYS).select("u")))
+    of_hubs = checkpointed(adj.join(hubs, "u"))
+    of_others = checkpointed(adj.join(hubs, "u", "left_anti").repartition("u"))
     base = (1.0 - damping) / n
     ranks = checkpointed(deg.select("u", "deg", (F.col("deg") / F.lit(float(two_m))).alias("r")))
     previous = None
     for round_no in itertools.count(1):
-        share = ranks.select("u", "deg", (F.col("r") / F.col("deg")).alias("s"))
-        incoming = join_counted(adj, share, ["u"], "deg").groupBy(F.col("v").alias("u")).agg(F.sum("s").alias("s"))
+        share = ranks.select("u", (F.col("r") / F.col("deg")).alias("s"))
+        sent = (of_hubs.join(F.broadcast(share.join(hubs, "u", "left_semi")), "u")
+                .unionByName(of_others.join(share, "u")))
+        incoming = sent.groupBy(F.col("v").alias("u")).agg(F.sum("s").alias("s"))
         new = (ranks.join(incoming, "u", "left")
                .select("u", "deg", F.col("r").alias("old"),
                        (F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
