@@ -36,6 +36,7 @@ from sluice.session import scratch_path
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
 
 BATCH_CHARS = 1 << 20
+KNOWN_CHUNKS = 1_500_000
 BLOCK = 128
 ESCAPE = 0
 # Ids per word, one selector each from 1 on; every id gets 60 // count bits.
@@ -131,7 +132,7 @@ class ChunkEncoder:
     and never join text across it; the ids are then the same as for the text
     as a whole."""
 
-    def __init__(self, definition: str, max_chunks: int = 900_000):
+    def __init__(self, definition: str, max_chunks: int = KNOWN_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
@@ -204,15 +205,15 @@ class ChunkEncoder:
         return np.split(ids, np.append(0, stops)[last[:-1]])
 
 
-_ENCODERS: dict[int, ChunkEncoder] = {}
+_ENCODERS: dict[tuple[int, int], ChunkEncoder] = {}
 
 
-def _encoder(definition: str) -> ChunkEncoder:
+def _encoder(definition: str, max_chunks: int = KNOWN_CHUNKS) -> ChunkEncoder:
     """One encoder per Python worker, kept for its later tasks."""
-    key = hash(definition)
+    key = hash(definition), max_chunks
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = ChunkEncoder(definition)
+        _ENCODERS[key] = ChunkEncoder(definition, max_chunks)
     return _ENCODERS[key]
 
 
@@ -231,13 +232,15 @@ def encoded_documents(batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
-                      order_by: tuple[str, ...] = ("doc_id",), segment_tokens: int = 1 << 20) -> None:
+                      order_by: tuple[str, ...] = ("doc_id",), segment_tokens: int = 1 << 20,
+                      known_chunks: int = KNOWN_CHUNKS) -> None:
     """Tokenize ``text`` of every row, append ``end_id`` to each document and
     write the ids in the order of the columns ``order_by``.
 
     A NULL or empty text gives the end id alone.  A NULL ``doc_id`` sorts
     first and is kept; rows equal in ``order_by`` follow each other by text.
-    Columns other than these are not read."""
+    Each Python worker remembers up to ``known_chunks`` words, at about 200
+    bytes each.  Columns other than these are not read."""
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
@@ -260,7 +263,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "doc_tokens": pa.array([[len(p) for p in parts]], pa.list_(pa.int64())),
                 "payload": pa.array([pack(np.concatenate(parts))], pa.binary())})
 
-        for doc_id, ids in encoded_documents(batches, _encoder(definition.value)):
+        for doc_id, ids in encoded_documents(batches, _encoder(definition.value, known_chunks)):
             doc_ids.append(doc_id)
             parts.append(np.append(ids, np.uint32(end_id)))
             size += len(parts[-1])
@@ -302,12 +305,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return segments.mapInArrow(documents, TOKENS_SCHEMA)
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str, order_by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer_file: str, order_by: tuple[str, ...] = ("doc_id",),
+                  known_chunks: int = KNOWN_CHUNKS) -> DataFrame:
     """Write ``docs`` as token files in the session's shared folder, read
     them back and return per document where its ids start, how many there are
     and their CRC-32."""
     path = scratch_path(docs.sparkSession, "tokens")
-    write_token_files(docs, path, tokenizer_file, order_by=order_by)
+    write_token_files(docs, path, tokenizer_file, order_by=order_by, known_chunks=known_chunks)
     return read_token_files(docs.sparkSession, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -326,8 +330,10 @@ def in_stored_order(docs: DataFrame) -> DataFrame:
 
 
 def tokenized_in_stored_order(docs: DataFrame) -> DataFrame:
-    """Token files of documents whose order is already the one to train in."""
-    return token_digests(in_stored_order(docs), default_tokenizer(), order_by=("part", "file", "place"))
+    """Token files of documents whose order is already the one to train in.
+    Few words are remembered: the workers also serve the steps before."""
+    return token_digests(in_stored_order(docs), default_tokenizer(), order_by=("part", "file", "place"),
+                         known_chunks=250_000)
 
 
 def default_tokenizer() -> str:
