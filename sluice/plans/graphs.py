@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import space_tokens
 from sluice.operators import graph as ops
 from sluice.operators import graph_iterative as iterative
+from sluice.sources.lines import graph_edges, graph_rows
 from sluice.sources.tables import read_table
 
 
@@ -87,21 +87,14 @@ def pagerank(spark, root):
     return iterative.pagerank(_social(spark, root), damping=0.85)
 
 
-def graph_file_tokens(lines: DataFrame) -> DataFrame:
-    return lines.select("graph", space_tokens(F.col("line")).alias("tokens"))
-
-
 def graph_file_edges(lines: DataFrame) -> DataFrame:
     """Edges of graph files: the first two tokens of each line with at least
     two; edges with an empty token are dropped."""
-    t = graph_file_tokens(lines).where(F.size("tokens") >= 2)
-    e = t.select("graph", F.col("tokens")[0].alias("src"), F.col("tokens")[1].alias("dst"))
-    return e.where((F.col("src") != "") & (F.col("dst") != ""))
+    return graph_edges(lines, ["graph"]).where((F.col("src") != "") & (F.col("dst") != ""))
 
 
 def check_edge_list(spark, root):
-    rows = graph_file_tokens(read_table(spark, root, "graph_lines"))
-    return ops.check_edge_list(rows, by=["graph"], nodes="tokens")
+    return ops.check_edge_list(graph_rows(read_table(spark, root, "graph_lines"), ["graph"]), by=["graph"])
 
 
 def graph_file_report(spark, root):

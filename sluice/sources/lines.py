@@ -29,11 +29,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], with_file: bool = Fa
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType,
-                   sep: str = "\t", header: bool = True, quote: str = "") -> DataFrame:
+                   sep: str = "\t", header: bool = True, quote: str = "", reader=None) -> DataFrame:
     """Schema-first scan of delimited files.  Each file's header line is
     skipped; a field that does not fit its type becomes NULL.  Quoting is off
-    by default, as in plain tab-separated exports."""
-    return (spark.read.schema(schema)
+    by default, as in plain tab-separated exports.  ``reader`` replaces
+    ``spark.read``, for further options or to read the files as a stream."""
+    return ((reader or spark.read).schema(schema)
             .option("sep", sep).option("header", header).option("quote", quote)
             .option("mode", "PERMISSIVE").csv(paths))
 
@@ -98,14 +99,15 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, line_col: str = "line
     return df.select(*keep, *cols)
 
 
-def read_graph_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def graph_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each line of a graph file as ``nodes``: the ids between single
-    spaces, trailing empty pieces removed (an adjacency row or an edge)."""
-    return read_lines(spark, paths).select(space_tokens(F.col("line")).alias("nodes"))
+    spaces, trailing empty pieces removed (an adjacency row or an edge).
+    ``keep`` columns of the input are carried in front."""
+    return lines.select(*(keep or []), space_tokens(F.col("line")).alias("nodes"))
 
 
-def read_edges(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def graph_edges(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Edges ``(src, dst)`` from the first two ids of each graph-file line;
-    further ids are ignored and shorter lines give NULL endpoints."""
-    rows = read_graph_rows(spark, paths)
-    return rows.select(F.get(F.col("nodes"), 0).alias("src"), F.get(F.col("nodes"), 1).alias("dst"))
+    further ids are ignored and an endpoint that a line lacks is NULL."""
+    return graph_rows(lines, keep).select(
+        *(keep or []), F.get(F.col("nodes"), 0).alias("src"), F.get(F.col("nodes"), 1).alias("dst"))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.sources.lines import read_delimited
+
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 MONEY = T.DecimalType(18, 4)
 
@@ -76,9 +78,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return raw.select(_relative_file().alias(LINE_TABLES[name]),
                           F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     data_fields = [f for f in schema.fields if f.name != "file"]
-    raw = (spark.read.schema(T.StructType(data_fields)).option("sep", SEPARATORS[fmt])
-           .option("header", True).option("quote", "").option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", True).csv(folder))
+    raw = read_delimited(spark, folder, T.StructType(data_fields), SEPARATORS[fmt],
+                         reader=spark.read.option("recursiveFileLookup", True))
     cols = [(_relative_file().alias("file") if f.name == "file" else F.col(f.name))
             for f in schema.fields]
     return raw.select(*cols)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.parse import invoice_timestamp
 from sluice.operators import flights, orders, text
+from sluice.sources.lines import read_delimited
 
 ORDER_FILE_SCHEMA = T.StructType([
     T.StructField("invoice_no", T.StringType()),
@@ -18,10 +21,17 @@ ORDER_FILE_SCHEMA = T.StructType([
 ])
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = hadoop_path(spark, path)
+    fs = file_system(spark, p)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -39,13 +49,21 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def run_aggregate(agg: DataFrame, result_path: str, checkpoint_path: str,
                   available_now: bool = True, processing_time: str | None = None):
-    """Run a streaming aggregate; after every batch the complete current
-    result replaces the table at ``result_path``.  The replacement is a pure
-    function of the checkpointed state, so a replayed batch writes the same
-    table.  With ``available_now`` the call returns once every file present
+    """Run a streaming aggregate; every batch publishes the complete current
+    result as a new table under ``result_path``, which :func:`read_result`
+    finds once it is whole.  The result is a pure function of the checkpointed
+    state, so a replayed batch publishes the same rows.  Of the tables that
+    this run has written, the last two stay, for readers that have started on
+    the older one.  With ``available_now`` the call returns once every file present
     at start has been processed; otherwise it returns the running query."""
+    spark, published = agg.sparkSession, []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        published.append(f"{result_path}/{batch_id:012d}-{uuid.uuid4().hex}")
+        batch.write.parquet(published[-1])
+        if len(published) > 2:
+            old = hadoop_path(spark, published.pop(0))
+            file_system(spark, old).delete(old, True)
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
@@ -78,10 +96,12 @@ def spend_by_customer_stream(order_lines: DataFrame, products: DataFrame) -> Dat
 
 
 def read_result(spark: SparkSession, result_path: str, schema: T.StructType) -> DataFrame:
-    """The latest published result; empty before the first batch."""
-    if is_directory(spark, result_path):
-        return spark.read.schema(schema).parquet(result_path)
-    return spark.createDataFrame([], schema)
+    """The latest result that is published in full; empty before the first."""
+    whole = file_system(spark, hadoop_path(spark, result_path)).globStatus(hadoop_path(spark, f"{result_path}/*/_SUCCESS"))
+    if not whole:
+        return spark.createDataFrame([], schema)
+    latest = max((done.getPath().getParent() for done in whole), key=lambda table: table.getName())
+    return spark.read.schema(schema).parquet(latest.toString())
 
 
 def order_files_stream(spark: SparkSession, landing: str, pattern: str = "orders/*.tsv",
@@ -90,11 +110,10 @@ def order_files_stream(spark: SparkSession, landing: str, pattern: str = "orders
     tab-separated with a header line each, read with a declared schema.
     ``file`` is the path relative to ``landing``; ``invoice_ts`` is the
     parsed invoice date (NULL when it does not parse)."""
-    reader = (spark.readStream.schema(ORDER_FILE_SCHEMA).option("sep", "\t")
-              .option("header", True).option("quote", "").option("mode", "PERMISSIVE"))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(f"{landing.rstrip('/')}/{pattern}")
+    raw = read_delimited(spark, f"{landing.rstrip('/')}/{pattern}", ORDER_FILE_SCHEMA, reader=reader)
     depth = pattern.count("/") + 1
     path = F.col("_metadata.file_path")
     rel = F.array_join(F.slice(F.split(path, "/"), -depth, depth), "/")

@@ -38,12 +38,16 @@ def run_in_two_stops(spark, root, table, make_agg, schema_cols):
         jobs.run_aggregate(make_agg(stream), result, checkpoint)
 
     run()
-    first = spark.read.parquet(result).count()
+    schema = make_agg(read_table(spark, root, table)).schema
+    first = jobs.read_result(spark, result, schema)
+    n = first.count()
     run()  # a restart with no new files changes nothing
-    assert spark.read.parquet(result).count() == first
+    assert jobs.read_result(spark, result, schema).count() == n
     move_all(f"{work}/staged/b", landing)
     run()
-    return spark.read.parquet(result).select(*schema_cols)
+    assert first.count() == n  # a reader of the earlier result is not disturbed
+    os.makedirs(f"{result}/999999999999-unfinished")
+    return jobs.read_result(spark, result, schema).select(*schema_cols)
 
 
 def test_streaming_word_count_survives_restarts(spark, sf001):
