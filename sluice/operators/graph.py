@@ -24,6 +24,10 @@ from sluice.operators.numeric import in_blocks
 from sluice.session import checkpointed
 
 
+# Neighbours of a hub that are paired with all its others under one join key.
+PART_NEIGHBOURS = 1024
+
+
 def _by(by: list[str] | None) -> list[str]:
     return list(by or [])
 
@@ -141,18 +145,31 @@ def degree_histogram(edges: DataFrame, by: list[str] | None = None) -> DataFrame
             .agg(F.count(F.lit(1)).alias("n_vertices")))
 
 
-def two_paths(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Every path a-mid-b with a != b, both orders.  The output has
-    sum d(d-1) rows by definition; the self-join is keyed by ``mid`` and
-    adaptive execution splits the partitions of high-degree vertices."""
+def neighbour_pairs(adj: DataFrame, by: list[str] | None = None, part: int = PART_NEIGHBOURS) -> DataFrame:
+    """Every ordered pair (a, b) of distinct neighbours of each vertex
+    ``mid``, from a stored adjacency (src, dst).
+
+    The neighbours of a hub are cut into parts of about ``part``; each is
+    paired with all its neighbours under a join key of its own, so the pairs
+    of one hub are spread over many tasks.  The copies this takes are a
+    ``part``-th of the pairs returned."""
     by = _by(by)
-    adj = simple_adjacency(edges, by)
-    left = adj.select(*by, F.col("src").alias("mid"), F.col("dst").alias("a"))
-    right = adj.select(*by, F.col("src").alias("mid"), F.col("dst").alias("b"))
-    return (left.join(right, [*by, "mid"]).where(F.col("a") != F.col("b"))
+    deg = adj.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("deg"))
+    ends = join_counted(adj, deg, [*by, "src"], "deg").withColumn("parts", F.ceil(F.col("deg") / part).cast("int"))
+    left = ends.select(*by, F.col("src").alias("mid"), F.col("dst").alias("a"),
+                       F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"))
+    right = ends.select(*by, F.col("src").alias("mid"), F.col("dst").alias("b"),
+                        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return (left.join(right, [*by, "mid", "part"]).where(F.col("a") != F.col("b"))
             .select(*by, "mid", "a", "b"))
 
 
+def two_paths(edges: DataFrame, by: list[str] | None = None, part: int = PART_NEIGHBOURS) -> DataFrame:
+    """Every path a-mid-b with a != b, both orders.  The output has
+    sum d(d-1) rows by definition."""
+    return neighbour_pairs(checkpointed(simple_adjacency(edges, by)), by, part)
+
+
 def oriented_edges(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Each undirected non-loop edge once, directed from the endpoint with the
     lower (degree, id) to the higher: columns ``u``, ``v``.
@@ -265,10 +282,8 @@ def friend_recommendations(edges: DataFrame, k: int = 10, heavy_degree: int | No
 
     # Candidates through light middles, with heavy common neighbours added.
     light = adj.join(heavy.withColumnRenamed("h", "v"), "v", "left_anti")
-    pairs = (light.select(F.col("v").alias("mid"), F.col("w").alias("a"))
-             .join(light.select(F.col("v").alias("mid"), F.col("w").alias("b")), "mid")
-             .where(F.col("a") != F.col("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("c_light")))
+    light = checkpointed(light.select(F.col("v").alias("src"), F.col("w").alias("dst")))
+    pairs = (neighbour_pairs(light).groupBy("a", "b").agg(F.count(F.lit(1)).alias("c_light")))
     pairs = pairs.join(adj.select(F.col("v").alias("a"), F.col("w").alias("b")), ["a", "b"], "left_anti")
     sig_a = sig.select(F.col("v").alias("a"), F.col("sig").alias("sig_a"))
     sig_b = sig.select(F.col("v").alias("b"), F.col("sig").alias("sig_b"))

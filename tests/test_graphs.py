@@ -67,6 +67,14 @@ def test_forms_and_counts_equal_sets(spark, pairs):
         (a, b) in both and (b, c) in both and (a, c) in both for a, b, c in itertools.combinations(sorted(friends), 3))
 
 
+@pytest.mark.parametrize("part", [1, 7, 1000])
+def test_pairs_of_a_hub_do_not_depend_on_parts(spark, part):
+    star = [(0, k) for k in range(1, 30)] + [(3, 4), (4, 3), (5, 5)]
+    got = sorted(tuple(r) for r in ops.two_paths(edges(spark, star), part=part).collect())
+    friends = {0: set(range(1, 30)), 3: {0, 4}, 4: {0, 3}}
+    assert got == sorted((mid, a, b) for mid, own in friends.items() for a in own for b in own if a != b)
+
+
 def test_triangles_match_brute_force_on_random_graphs(spark):
     rng = random.Random(7)
     for n, p in [(12, 0.5), (25, 0.2), (8, 1.0)]:
