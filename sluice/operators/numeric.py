@@ -149,31 +149,36 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
 
     While every factor is finite and nonzero, the running product is
     2^S with S the prefix sum of log2|x|; it becomes infinite when S reaches
-    1024 and zero when S drops below -1075.  The first such event, or the
+    1024 and zero when S drops to -1075.  Every factor is split exactly into
+    a power of two and a rest near 1, and the two parts of S are summed apart,
+    so no digits are lost to large exponents.  The first such event, or the
     first zero or infinite factor, fixes the outcome: an infinite running
     product meeting a later zero, or a zero one meeting a later infinity,
     gives NaN; otherwise the sign is the parity of the factors' signs.  The
-    prefix sums are computed per block and chained through block offsets;
-    a finite result is rebuilt from the summed logarithms, with the integer
-    and fractional parts of the exponent summed apart."""
+    prefix sums are computed per block and chained through block offsets, and
+    a finite result is rebuilt from them."""
     by = _by(by)
     rows = _blocked(df, x, order, by, block)
     xv = F.col("_x")
     finite_nonzero = F.coalesce(~F.isnan(xv) & (F.abs(xv) != INF) & (xv != 0), F.lit(False))
-    lg = F.when(finite_nonzero, F.log2(F.abs(xv))).otherwise(F.lit(0.0))
+    power = F.when(finite_nonzero, F.floor(F.log2(F.abs(xv)))).otherwise(F.lit(0))
+    half = F.floor(F.col("_pow") / 2)
+    rest = F.log2(F.abs(xv) * _pow2(-half) * _pow2(half - F.col("_pow")))
     local = (Window.partitionBy(*by, "_blk").orderBy("_ord")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_lg", lg).withColumn("_pre", F.sum("_lg").over(local))
-    blocks = rows.groupBy(*by, "_blk").agg(F.sum("_lg").alias("_L"))
-    offsets = _block_offsets(blocks, by, {"_L": "_off"}).select(*by, "_blk", "_off")
+    rows = (rows.withColumn("_pow", power).withColumn("_rest", F.when(finite_nonzero, rest).otherwise(F.lit(0.0)))
+            .withColumn("_pow_pre", F.sum("_pow").over(local)).withColumn("_rest_pre", F.sum("_rest").over(local)))
+    blocks = rows.groupBy(*by, "_blk").agg(F.sum("_pow").alias("_P"), F.sum("_rest").alias("_R"))
+    offsets = (_block_offsets(blocks, by, {"_P": "_pow_off", "_R": "_rest_off"})
+               .select(*by, "_blk", "_pow_off", "_rest_off"))
     rows = rows.join(offsets, [*by, "_blk"])
-    s = F.col("_off") + F.col("_pre")
+    fraction = F.col("_rest_off") + F.col("_rest_pre")
+    exponent = F.col("_pow_off") + F.col("_pow_pre") + F.floor(fraction)
     kind = (F.when(xv.isNull() | F.isnan(xv), F.lit(None).cast("string"))
             .when(xv == 0, F.lit("zero"))
             .when(F.abs(xv) == INF, F.lit("inf"))
-            .when(s >= 1024, F.lit("inf"))
-            .when(s < -1075, F.lit("zero")))
-    lg_int = F.floor(F.col("_lg"))
+            .when(exponent >= 1024, F.lit("inf"))
+            .when((exponent < -1075) | ((exponent == -1075) & (fraction == F.floor(fraction))), F.lit("zero")))
     per_group = rows.groupBy(*by).agg(
         F.coalesce(F.max(F.isnan(xv)), F.lit(False)).alias("_nan"),
         F.min(F.when(kind.isNotNull(), F.struct(F.col("_ord").alias("o"), kind.alias("k"))))
@@ -181,8 +186,8 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
         F.max(F.when(xv == 0, F.col("_ord"))).alias("_last_zero"),
         F.max(F.when(F.abs(xv) == INF, F.col("_ord"))).alias("_last_inf"),
         (F.coalesce(F.sum(F.when(_sign_bit(xv), 1).otherwise(0)), F.lit(0)) % 2 == 1).alias("_neg"),
-        F.coalesce(F.sum(lg_int), F.lit(0)).alias("_e_int"),
-        F.coalesce(F.sum(F.col("_lg") - lg_int), F.lit(0.0)).alias("_e_frac"))
+        F.coalesce(F.sum("_pow"), F.lit(0)).alias("_e_int"),
+        F.coalesce(F.sum("_rest"), F.lit(0.0)).alias("_e_frac"))
     e_frac_int = F.floor("_e_frac")
     magnitude = (F.pow(F.lit(2.0), F.col("_e_frac") - e_frac_int)
                  * F.pow(F.lit(2.0), F.col("_e_int") + e_frac_int))

@@ -83,7 +83,8 @@ def test_exact_sum_and_weights_do_not_depend_on_blocks(spark, block):
 @pytest.mark.parametrize("values", [
     [1e200, 1e200, 0.0], [0.0, 1e200, 1e200], [1e-200, 1e-200, INF], [INF, 2.0, -0.0],
     [-2.0, 0.0], [2.0, -INF], [NAN, 1.0], [1e300, 1e10, 1e-300], [-1.5, -2.0, 3.0],
-    [1e-320, 1e10], [1e308, 10.0, 1e-308], []])
+    [1e-320, 1e10], [1e308, 10.0, 1e-308], [1.7976931348623157e308], [-1.7976931348623157e308, 0.5, 2.0],
+    [5e-324, 0.5, 1e300], []])
 @pytest.mark.parametrize("block", [1, 3, 1 << 16])
 def test_sequential_product_follows_ieee_order(spark, values, block):
     df = series(spark, {7: values} if values else {7: [None]})
