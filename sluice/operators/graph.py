@@ -24,8 +24,8 @@ from sluice.operators.numeric import in_blocks
 from sluice.session import checkpointed
 
 
-# Neighbours of a hub that are paired with all its others under one join key.
-PART_NEIGHBOURS = 1024
+# A hub's neighbours are paired in parts of about this size.
+PART_NEIGHBOURS = 1 << 14
 
 
 def _by(by: list[str] | None) -> list[str]:
@@ -149,18 +149,18 @@ def neighbour_pairs(adj: DataFrame, by: list[str] | None = None, part: int = PAR
     """Every ordered pair (a, b) of distinct neighbours of each vertex
     ``mid``, from a stored adjacency (src, dst).
 
-    The neighbours of a hub are cut into parts of about ``part``; each is
-    paired with all its neighbours under a join key of its own, so the pairs
-    of one hub are spread over many tasks.  The copies this takes are a
-    ``part``-th of the pairs returned."""
+    The neighbours of a hub are cut into parts of about ``part``, and every
+    two parts meet under a join key of their own.  So no key has more than
+    about ``part`` squared pairs, and a hub is spread over many tasks.  The
+    copies this takes are few beside the pairs returned (two in ``part``)."""
     by = _by(by)
     deg = adj.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("deg"))
     ends = join_counted(adj, deg, [*by, "src"], "deg").withColumn("parts", F.ceil(F.col("deg") / part).cast("int"))
-    left = ends.select(*by, F.col("src").alias("mid"), F.col("dst").alias("a"),
-                       F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"))
-    right = ends.select(*by, F.col("src").alias("mid"), F.col("dst").alias("b"),
-                        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return (left.join(right, [*by, "mid", "part"]).where(F.col("a") != F.col("b"))
+    own = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = ends.select(*by, F.col("src").alias("mid"), F.col("dst").alias("a"), own.alias("part_a"), every.alias("part_b"))
+    right = ends.select(*by, F.col("src").alias("mid"), F.col("dst").alias("b"), own.alias("part_b"), every.alias("part_a"))
+    return (left.join(right, [*by, "mid", "part_a", "part_b"]).where(F.col("a") != F.col("b"))
             .select(*by, "mid", "a", "b"))
 
 
