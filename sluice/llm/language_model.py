@@ -12,12 +12,18 @@ with their counts, the bucket adds up what all segments sent, and each segment
 gets back the totals of its own n-grams, joins them to the words and sums the
 logarithms per document.  A frequent n-gram costs one entry per segment, so no
 bucket is hotter than another.
+
+The hash range is counted in a few parts, one after the other, and what the
+segments sent for one part is removed before the next: most n-grams of three
+words occur once, and all of them at a time take several times the disk of the
+texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +34,16 @@ from pyspark.sql import functions as F
 
 from sluice.llm.decontamination import words
 from sluice.llm.tables import read
-from sluice.session import written
+from sluice.session import shuffles_removed, written
 
-ORDER = 2
+ORDER = 3
 MIN_COUNT = 2
 BACKOFF = 0.4
 # Enough that among a million million n-grams one in 70,000 shares its hash.
 HASH_BITS = 56
 SEGMENT_WORDS = 1 << 19
 BUCKET_NGRAMS = 1 << 20
+PARTS = 4
 
 SEGMENTS_SCHEMA = ("shard int, segment int, first_row bigint, doc_ids array<bigint>, starts array<bigint>, "
                    "context int, n_words bigint, vocabulary binary, words binary")
@@ -125,12 +132,12 @@ def _whole(grams: np.ndarray, before: np.ndarray) -> np.ndarray:
     return before >= np.arange(len(grams))[:, None]
 
 
-def local_counts(grams: np.ndarray, before: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a segment in ascending order and how often each
-    occurs, leaving out those that end in the context: they were counted in
-    the segment before, but their totals are needed here too."""
-    keys, counts = np.unique(grams[_whole(grams, before)], return_counts=True)
-    again = grams[:, :context][_whole(grams, before)[:, :context]]
+def local_counts(grams: np.ndarray, wanted: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``wanted`` n-grams of a segment in ascending order and how
+    often each occurs, leaving out those that end in the context: they were
+    counted in the segment before, but their totals are needed here too."""
+    keys, counts = np.unique(grams[wanted], return_counts=True)
+    again = grams[:, :context][wanted[:, :context]]
     np.subtract.at(counts, np.searchsorted(keys, again), 1)
     return keys, counts
 
@@ -155,14 +162,16 @@ def fluency(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, seg
     ``doc_id`` and ``text`` are not read."""
     segments = word_segments(docs, order, segment_words)
     total = segments.select(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    buckets = max(math.ceil(order * total / bucket_ngrams), 1)
+    buckets = PARTS * max(math.ceil(order * total / bucket_ngrams / PARTS), 1)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch], part_no: int) -> Iterator[pa.RecordBatch]:
+        first, end = (np.uint64((k << HASH_BITS) // PARTS) for k in (part_no, part_no + 1))
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 grams, before = _grams_of(row, order)
-                keys, counts = local_counts(grams, before, row["context"])
+                wanted = _whole(grams, before) & (grams >= first) & (grams < end)
+                keys, counts = local_counts(grams, wanted, row["context"])
                 edges = _bucket_edges(keys, buckets)
                 for b in np.flatnonzero(np.diff(edges)):
                     part = slice(edges[b], edges[b + 1])
@@ -204,9 +213,14 @@ def fluency(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, seg
             "row": row["first_row"] + np.arange(len(starts)), "doc_id": pa.array(row["doc_ids"], pa.int64()),
             "n_words": sizes, "total": sums})
 
-    counts = (segments.select("shard", "segment", "starts", "context", "vocabulary", "words")
-              .mapInArrow(send, "bucket int, shard int, segment int, keys binary, counts binary")
-              .groupBy("bucket").applyInArrow(add_up, "bucket int, shard int, segment int, totals binary"))
+    def counted(part_no: int) -> DataFrame:
+        sent = (segments.select("shard", "segment", "starts", "context", "vocabulary", "words")
+                .mapInArrow(lambda batches: send(batches, part_no),
+                            "bucket int, shard int, segment int, keys binary, counts binary"))
+        return written(sent.groupBy("bucket").applyInArrow(add_up, "bucket int, shard int, segment int, totals binary"), "totals")
+
+    with shuffles_removed(docs.sparkSession):
+        counts = reduce(DataFrame.unionAll, [counted(k) for k in range(PARTS)])
     scored = (segments.groupBy("shard", "segment").cogroup(counts.groupBy("shard", "segment"))
               .applyInArrow(score, "shard int, row bigint, doc_id bigint, n_words bigint, total double"))
     return (scored.groupBy("shard", "row", "doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))

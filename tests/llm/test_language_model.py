@@ -45,5 +45,11 @@ def test_prose_scores_above_shuffled_prose(spark):
     assert min(scores, key=scores.get) == 50
 
 
+def test_two_words_of_context_count(spark):
+    texts = ["red fox runs", "old fox sleeps"] * 20 + ["red fox sleeps"]
+    scores = {r.doc_id: r.score for r in lm.fluency(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert scores[40] < min(scores[0], scores[1]) - 0.3
+
+
 def test_no_documents(spark):
     assert lm.fluency(spark.createDataFrame([], "doc_id long, text string")).count() == 0
