@@ -1,8 +1,9 @@
 import re
+import textwrap
 from collections import Counter
 
 from sluice.llm import licenses
-from sluice.llm.license_templates import MIT_GRANT, templates
+from sluice.llm.license_templates import GPL_HEADER, MIT_GRANT, MIT_NOTICE, MIT_WARRANTY, templates
 
 PLANTED = [
     ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
@@ -49,3 +50,18 @@ def test_own_templates_and_empty_tables(spark):
     assert [r.license for r in licenses.license_notices(df, [("house", "Our house rules apply!"), ("one", "word")]).collect()] == ["house"]
     assert licenses.license_notices(df, [("one", "word")]).count() == 0
     assert licenses.license_notices(df.limit(0)).count() == 0
+
+
+def test_notices_inside_longer_passages(spark):
+    def comment(*paragraphs):
+        return "\n#\n".join(textwrap.fill(" ".join(p.split()), 72, initial_indent="# ", subsequent_indent="# ") for p in paragraphs)
+
+    mit = ["Copyright (c) 2020 Acme Inc.", MIT_GRANT, MIT_NOTICE, MIT_WARRANTY]
+    gpl = GPL_HEADER.format(3) + " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."
+    texts = [(comment(*mit), "MIT"), (comment("Frobnicator, a tool for made-up tasks of all kinds.", gpl), "GPL-3.0"),
+             (" ".join(" ".join(mit).split()), "MIT"), ("Copyright (c) 2020 Acme Inc. All rights reserved.", "proprietary"),
+             ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+             ("All people have rights, and they reserved a table under the license of the house.", None)]
+    df = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.license_notices(df).collect()}
+    assert found == {(k, name) for k, (_, name) in enumerate(texts) if name}
