@@ -21,8 +21,9 @@ from sluice.llm.tables import DOCUMENTS, read
 from sluice.session import written
 
 BLOCK_CHARS = 1 << 16
+# Shares of the mix, at least: a source of average weight has no fewer than ten.
 SHARES = 1000
-MAX_SOURCES = 500
+SHARES_PER_SOURCE = 10
 SLICE_BITS = 12
 
 
@@ -42,18 +43,20 @@ def pattern(shares: dict[str, int]) -> list[tuple[str, int, int, int, int, int]]
     return out
 
 
-def tempered_shares(sizes: DataFrame, exponent: float = 0.5, shares: int = SHARES,
-                    max_sources: int = MAX_SOURCES) -> dict[str, int]:
+def tempered_shares(sizes: DataFrame, exponent: float = 0.5, shares: int | None = None,
+                    max_sources: int | None = None) -> dict[str, int]:
     """Shares in proportion to the size of a source to the power ``exponent``:
-    1 keeps the natural mix, 0 weighs all alike.  The largest ``max_sources``
-    get shares of their own and the others share the rest as one pool, ``*``.
+    1 keeps the natural mix, 0 weighs all alike.  Every source gets shares of
+    its own, and their number grows with the number of sources.  With
+    ``max_sources`` only the largest do, and the others are one pool, ``*``.
     ``sizes`` has columns ``pool`` and ``chars``."""
-    top = sizes.orderBy(F.col("chars").desc(), "pool").limit(max_sources).collect()
+    largest = sizes.orderBy(F.col("chars").desc(), "pool")
+    top = (largest if max_sources is None else largest.limit(max_sources)).collect()
     weight = {r.pool: max(r.chars, 1) ** exponent for r in top}
     rest = (sizes.select(F.sum("chars")).first()[0] or 0) - sum(r.chars for r in top)
     if rest > 0:
         weight["*"] = rest ** exponent
-    unit = sum(weight.values()) / shares if weight else 1
+    unit = sum(weight.values()) / (shares or max(SHARES, SHARES_PER_SOURCE * len(weight)))
     return {pool: max(round(w / unit), 1) for pool, w in weight.items()} or {"*": 1}
 
 
@@ -81,24 +84,28 @@ def schedule(docs: DataFrame, weights: dict[str | None, int] | None = None,
         shares = tempered_shares(per_slice.groupBy("pool").agg(F.sum("size").alias("chars")))
     else:
         shares = {"-" if source is None else f"={source}": n for source, n in weights.items()} | {"*": 1}
-    named = F.when(F.col("pool").isin([p for p in shares if p != "*"]), F.col("pool")).otherwise(F.lit("*"))
+    own = F.broadcast(docs.sparkSession.createDataFrame([s for s in shares.items() if s[0] != "*"], "pool string, own bigint"))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(own, "pool", "left").withColumns({
+            "pool": F.when(F.col("own").isNull(), F.lit("*")).otherwise(F.col("pool")),
+            "own": F.coalesce("own", F.lit(shares.get("*", 1)))})
 
     # Running size of each pool in hash order: first over slices of the hash
     # range and then within a slice, so that no source passes through one task.
     earlier = Window.partitionBy("pool").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (per_slice.withColumn("pool", named).groupBy("pool", "slice").agg(F.sum("size").alias("size"))
+    offsets = (named(per_slice).groupBy("pool", "slice").agg(F.sum("size").alias("size"))
                .select("pool", "slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")))
     before = Window.partitionBy("pool", "slice").orderBy("mark", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("chars").over(before), F.lit(0))
-    placed = (sized.withColumn("pool", named).join(offsets, ["pool", "slice"]).withColumn("start", start)
+    placed = (named(sized).join(offsets, ["pool", "slice"]).withColumn("start", start)
               .withColumns({"block": F.expr(f"start div {block_chars}"), "within": F.expr(f"start % {block_chars}")}))
 
     total = sum(shares.values())
-    # One row per share, at most SHARES and one for each source.
+    # One row per share.
     one_period = F.broadcast(docs.sparkSession.createDataFrame(
         pattern(shares), "pool string, share bigint, turn bigint, r bigint, d bigint, s bigint"))
-    share_of = F.create_map(*(F.lit(x) for item in shares.items() for x in item))
-    placed = placed.withColumn("turn", F.col("block") % share_of[F.col("pool")])
+    placed = placed.withColumn("turn", F.col("block") % F.col("own"))
     period = F.expr("block div share") * total
     return placed.join(one_period, ["pool", "turn"]).select(
         *DOCUMENTS, "pool", "block", (period + F.col("r")).alias("release"), (period + F.col("d")).alias("deadline"),

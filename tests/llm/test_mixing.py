@@ -55,6 +55,14 @@ def test_shares_follow_the_data(spark):
     assert mixing.schedule(docs.limit(0)).count() == 0
 
 
+def test_each_of_many_sources_has_its_own_places(spark):
+    rows = [(k, "x" * 100, "en", f"site{k % 700}", 100) for k in range(1400)]
+    placed = mixing.schedule(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"),
+                             block_chars=100).collect()
+    assert {r.pool for r in placed} == {f"=site{k}" for k in range(700)}
+    assert len({r.slot for r in placed}) == 1400 and all(r.release <= r.slot < r.deadline for r in placed)
+
+
 def test_files_keep_the_order(spark, tmp_path):
     docs, _ = made_up(spark)
     docs = docs.where("doc_id != 3")
