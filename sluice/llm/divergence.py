@@ -21,8 +21,9 @@ Shares are compared in billionths, as whole numbers.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -43,37 +44,43 @@ SEGMENT_TERMS = 1 << 19
 MAX_FILTER_BITS = 1 << 28
 TERM = re.compile(r"[^\x00-\x60\x7B-\x7F]+")
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-SEGMENTS_SCHEMA = "langs array<string>, sources array<string>, terms binary, docs binary, numbers binary, counts binary"
+BATCH_ROWS = 1 << 17
+SEGMENTS_SCHEMA = "langs array<string>, sources array<string>, terms binary, term_langs binary, docs binary, numbers binary, counts binary"
 
 
 def term_segments(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
     """The terms of ``docs`` in segments.  ``langs`` and ``sources`` have an
-    entry per document, ``terms`` are the distinct terms, and ``docs``,
+    entry per document.  ``terms`` are the distinct terms of each language,
+    with a document of that language in ``term_langs``, and ``docs``,
     ``numbers`` and ``counts`` say which document has which term how often."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def start():
-            return [], [], defaultdict(count().__next__), [], [], [], 0
+            following = count().__next__
+            return [], [], defaultdict(lambda: defaultdict(following)), [], [], [], 0
 
         def row() -> pa.RecordBatch:
-            arrays = [np.concatenate([np.zeros(0, np.int32), *part]).astype("<i4").tobytes() for part in (owners, numbers, counts)]
+            terms = [t for own in number.values() for t in own]
+            place = np.argsort(np.fromiter((k for own in number.values() for k in own.values()), np.int64, len(terms)))
+            spoken = np.repeat([langs.index(lang) for lang in number], [len(own) for own in number.values()])[place]
+            arrays = [spoken] + [np.concatenate([np.zeros(0, np.int32), *part]) for part in (owners, numbers, counts)]
             return pa.RecordBatch.from_pydict({
                 "langs": pa.array([langs], pa.list_(pa.string())), "sources": pa.array([sources], pa.list_(pa.string())),
-                "terms": pa.array(["\n".join(number).encode()], pa.binary()),
-                **{name: pa.array([a], pa.binary()) for name, a in zip(("docs", "numbers", "counts"), arrays)}})
+                "terms": pa.array(["\n".join([terms[k] for k in place]).encode()], pa.binary()),
+                **{name: pa.array([a.astype("<i4").tobytes()], pa.binary())
+                   for name, a in zip(("term_langs", "docs", "numbers", "counts"), arrays)}})
 
         langs, sources, number, owners, numbers, counts, size = start()
         for batch in batches:
             for text, lang, source in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                found = TERM.findall((text.as_py() or "").encode().translate(LOWER).decode())
-                own, times = np.unique(np.fromiter(map(number.__getitem__, found), np.int32, len(found)), return_counts=True)
-                owners.append(np.full(len(own), len(langs), np.int32))
-                numbers.append(own)
-                counts.append(times)
+                found = Counter(TERM.findall((text.as_py() or "").encode().translate(LOWER).decode()))
+                owners.append(np.full(len(found), len(langs), np.int32))
+                numbers.append(np.fromiter(map(number[lang].__getitem__, found), np.int32, len(found)))
+                counts.append(np.fromiter(found.values(), np.int32, len(found)))
                 langs.append(lang)
                 sources.append(source)
-                size += len(found)
-                if size >= segment_words or len(number) >= SEGMENT_TERMS:
+                size += found.total()
+                if size >= segment_words or sum(map(len, number.values())) >= SEGMENT_TERMS:
                     yield row()
                     langs, sources, number, owners, numbers, counts, size = start()
         if langs:
@@ -84,44 +91,42 @@ def term_segments(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFr
 
 
 class Segment:
-    """A stored segment, with its documents' languages numbered."""
+    """A stored segment."""
 
     def __init__(self, row: dict):
+        self.langs, self.sources = row["langs"], row["sources"]
         self.terms = row["terms"].split(b"\n") if row["terms"] else []
-        self.docs, self.numbers, self.counts = (np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("docs", "numbers", "counts"))
-        self.langs = list(dict.fromkeys(row["langs"]))
-        self.groups = list(dict.fromkeys(zip(row["langs"], row["sources"])))
-        lang, group = ({name: k for k, name in enumerate(names)} for names in (self.langs, self.groups))
-        self.doc_lang = np.array([lang[name] for name in row["langs"]], dtype=np.int64)
-        self.doc_group = np.array([group[name] for name in zip(row["langs"], row["sources"])], dtype=np.int64)
-
-    def prefixes(self, size: int) -> tuple[np.ndarray, list[bytes]]:
-        """The number of each term's prefix of ``size`` bytes, and the
-        prefixes.  A shorter term ends with a zero byte, so it is no prefix of
-        others."""
-        number = defaultdict(count().__next__)
-        own = np.fromiter((number[(t + b"\0")[:size]] for t in self.terms), np.int64, len(self.terms))
-        return own, list(number)
+        self.term_langs, self.docs, self.numbers, self.counts = (
+            np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("term_langs", "docs", "numbers", "counts"))
+
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """Of each term, a hash of its language and first ``size`` bytes.  A
+        shorter term goes on with zero bytes, so it is no prefix of others."""
+        width = -(-size // 8)
+        parts = np.array(self.terms, dtype=f"S{size}").astype(f"S{8 * width}").view("<u8").reshape(-1, width)
+        seeds = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in {self.langs[k] for k in np.unique(self.term_langs)}}
+        mixed = np.array([seeds.get(lang, 0) for lang in self.langs], dtype=np.uint64)[self.term_langs]
+        for part in parts.T:
+            # Finaliser of the SplitMix64 generator.
+            mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+            mixed ^= mixed >> np.uint64(31)
+        return mixed
 
     def keep(self, size: int, bits: np.ndarray) -> None:
-        """Drop what starts with a prefix of ``size`` bytes that is too rare
-        in the document's language."""
-        own, names = self.prefixes(size)
-        alive = np.zeros((len(self.langs), len(names)), dtype=bool)
-        for k, lang in enumerate(self.langs):
-            start = lang.encode() + b"\0"
-            slots = np.fromiter((xxhash.xxh64_intdigest(start + name, 42) for name in names), np.uint64, len(names))
-            slots = (slots & np.uint64(64 * len(bits) - 1)).astype(np.int64)
-            alive[k] = (bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1)
-        kept = alive[self.doc_lang[self.docs], own[self.numbers]]
+        """Drop the terms that start with too rare a prefix of ``size`` bytes."""
+        slots = (self.prefix_hashes(size) & np.uint64(64 * len(bits) - 1)).astype(np.int64)
+        alive = ((bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
+        kept = alive[self.numbers]
         self.docs, self.numbers, self.counts = self.docs[kept], self.numbers[kept], self.counts[kept]
 
 
 def _segments(batches: Iterator[pa.RecordBatch], filters: list) -> Iterator[Segment]:
     for batch in batches:
         for k in range(batch.num_rows):
-            segment = Segment(batch.slice(k, 1).to_pylist()[0])
-            if filters:
+            segment = Segment({name: batch.column(name)[k].as_py() for name in batch.schema.names})
+            if filters and segment.terms:
                 size, bits = filters[-1]
                 segment.keep(size, bits.value)
             yield segment
@@ -133,23 +138,22 @@ def frequent_prefixes(segments: DataFrame, size: int, filters: list, min_docs: i
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in _segments(batches, filters):
-            own, names = s.prefixes(size)
-            once = np.unique(s.docs * max(len(names), 1) + own[s.numbers])
-            pair, n = np.unique(s.doc_lang[once // max(len(names), 1)] * len(names) + once % max(len(names), 1), return_counts=True)
-            starts = [lang.encode() + b"\0" for lang in s.langs]
-            keys = [starts[p // len(names)] + names[p % len(names)] for p in pair.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(n, pa.int64())], names=["prefix", "n"])
-
-    frequent = written(segments.mapInArrow(counts, "prefix binary, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
-                       .where(F.col("n") >= min_docs).select(F.xxhash64("prefix").alias("hash")), "prefixes")
-    size = 1 << max((8 * frequent.count()).bit_length(), 16)
-    size = min(size, MAX_FILTER_BITS)
-    slot = F.col("hash").bitwiseAND(F.lit(size - 1))
+            if s.terms:
+                prefixes, own = np.unique(s.prefix_hashes(size), return_inverse=True)
+                in_doc = np.unique(s.docs * len(prefixes) + own[s.numbers]) % len(prefixes)
+                n = np.bincount(in_doc, minlength=len(prefixes))
+                yield pa.RecordBatch.from_arrays([pa.array(prefixes.view(np.int64)[n > 0]), pa.array(n[n > 0].astype(np.int64))],
+                                                 names=["prefix", "n"])
+
+    frequent = written(segments.mapInArrow(counts, "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
+                       .where(F.col("n") >= min_docs).select("prefix"), "prefixes")
+    bits = min(1 << max((8 * frequent.count()).bit_length(), 16), MAX_FILTER_BITS)
+    slot = F.col("prefix").bitwiseAND(F.lit(bits - 1))
     words = (frequent.groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast((hash & {size - 1}) & 63 as int))")).alias("bits")).toArrow())
-    bits = np.zeros(size // 64, dtype=np.uint64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    return bits
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(prefix & 63 as int))")).alias("bits")).toArrow())
+    bitmap = np.zeros(bits // 64, dtype=np.uint64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return bitmap
 
 
 def frequent_terms(segments: DataFrame, min_docs: int = MIN_DOCS, prefix_bytes: tuple[int, ...] = PREFIX_BYTES) -> DataFrame:
@@ -162,14 +166,16 @@ def frequent_terms(segments: DataFrame, min_docs: int = MIN_DOCS, prefix_bytes:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in _segments(batches, filters):
-            pair, which = np.unique(s.doc_group[s.docs] * max(len(s.terms), 1) + s.numbers, return_inverse=True)
-            group, term = pair // max(len(s.terms), 1), pair % max(len(s.terms), 1)
-            langs, sources = (pa.array([g[k] for g in s.groups], pa.string()).take(pa.array(group)) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [langs, sources, pa.array(s.terms, pa.binary()).cast(pa.string()).take(pa.array(term)),
-                 pa.array(np.bincount(which, minlength=len(pair)).astype(np.int64)),
-                 pa.array(np.bincount(which, weights=s.counts, minlength=len(pair)).astype(np.int64))],
-                names=["lang", "source", "term", "docs", "n"])
+            source = {name: k for k, name in enumerate(dict.fromkeys(s.sources))}
+            doc_source = np.array([source[name] for name in s.sources], dtype=np.int64)
+            pairs, which = np.unique(s.numbers * len(source) + doc_source[s.docs], return_inverse=True)
+            docs, n = (np.bincount(which, weights=w, minlength=len(pairs)).astype(np.int64) for w in (None, s.counts))
+            langs, sources, terms = (pa.array(names, pa.string()) for names in (s.langs, source, map(bytes.decode, s.terms)))
+            for k in range(0, len(pairs), BATCH_ROWS):
+                term, own = np.divmod(pairs[k:k + BATCH_ROWS], len(source))
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(s.term_langs[term])), sources.take(pa.array(own)), terms.take(pa.array(term)),
+                     pa.array(docs[k:k + BATCH_ROWS]), pa.array(n[k:k + BATCH_ROWS])], names=["lang", "source", "term", "docs", "n"])
 
     found = segments.mapInArrow(counts, "lang string, source string, term string, docs bigint, n bigint")
     per_source = found.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
@@ -204,47 +210,45 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     terms = written(frequent_terms(segments, min_docs), "frequent-terms")
     groups = segments.select(F.explode(F.arrays_zip("langs", "sources")).alias("g")).select(
         F.col("g.langs").alias("lang"), F.col("g.sources").alias("source")).distinct()
-    # One row per source; a language's own counts have a NULL source.
     vocabulary = (terms.groupBy("lang", "term").agg(F.max("lang_n").alias("n")).groupBy("lang")
                   .agg(F.count("*").alias("v"), F.sum("n").alias("lang_total")))
+    # One row per source.  Stored, so the numbers stay the same.
     sizes = written(
         groups.join(terms.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("used")), ["lang", "source"], "left")
         .join(vocabulary, "lang", "left").na.fill(0)
         .withColumn("size", F.col("total") + F.col("v")).withColumn("lang_size", F.col("lang_total") + F.col("v"))
-        .withColumn("p0", F.when(F.col("v") > 0, share("0", "size"))), "source-sizes")
+        .withColumn("p0", F.when(F.col("v") > 0, share("0", "size")))
+        .withColumn("id", F.monotonically_increasing_id()), "source-sizes")
 
     shares = written(terms.join(sizes, ["lang", "source"]).select(
-        "lang", "source", "term", "n", share("n", "size").alias("p"), "p0", share("lang_n", "lang_size").alias("q")), "term-shares")
-    by_value = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
-    typical = (shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
+        "id", "lang", "term", share("n", "size").alias("p"), "p0", share("lang_n", "lang_size").alias("q")), "term-shares")
+    by_value = Window.partitionBy("id").orderBy(F.col("value").desc(), "item")
+    typical = (shares.where("p > q").select("id", F.lit("term").alias("part"), F.col("term").alias("item"),
                                             F.expr(surplus("p", "q")).alias("value"))
                .withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top))
 
     # A term is in both sources, in one, or in neither.  Those in one are added
     # up by how often they occur, as if the other lacked them all; where both
     # have a term, that is taken back.
-    other = sizes.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"), F.col("used").alias("item_used"))
-    pairs = sizes.select("lang", "source", "p0", "used", "v").join(other, "lang").where("source <> item")
-    levels = shares.groupBy("lang", "source", "p", "p0").agg(F.count("*").alias("k"))
-    q_levels = levels.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"), "k")
-    parts = [
-        pairs.select("lang", "source", "item", F.expr(f"coalesce((v - used - item_used) * ({surplus('p0', 'q0')}), 0)").alias("value")),
-        levels.join(other, "lang").where("source <> item").select(
-            "lang", "source", "item", F.expr(f"k * ({surplus('p', 'q0')})").alias("value")),
-        q_levels.join(sizes.select("lang", "source", "p0"), "lang").where("source <> item").select(
-            "lang", "source", "item", F.expr(f"k * ({surplus('p0', 'q')})").alias("value")),
-        shares.select("lang", "term", "source", "p", "p0").join(
-            shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0")), ["lang", "term"])
-        .where("source <> item").select("lang", "source", "item", F.expr(
-            f"{surplus('p', 'q')} - {surplus('p', 'q0')} - {surplus('p0', 'q')} + {surplus('p0', 'q0')}").alias("value")),
-    ]
-    distances = parts[0]
-    for part in parts[1:]:
-        distances = distances.unionAll(part)
-    distances = (distances.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-                 .select("lang", "source", F.lit("pair").alias("part"), "item", "value")
+    ours = sizes.select("lang", "id", "p0", "used", "v")
+    theirs = sizes.select("lang", F.col("id").alias("other"), F.col("p0").alias("q0"), F.col("used").alias("other_used"))
+    levels = shares.groupBy("lang", "id", "p", "p0").agg(F.count("*").alias("k"))
+    their_levels = levels.select("lang", F.col("id").alias("other"), F.col("p").alias("q"), "k")
+    their_shares = shares.select("lang", "term", F.col("id").alias("other"), F.col("p").alias("q"), F.col("p0").alias("q0"))
+    sums = [
+        (ours.join(theirs, "lang"), f"coalesce((v - used - other_used) * ({surplus('p0', 'q0')}), 0)"),
+        (levels.join(theirs, "lang"), f"k * ({surplus('p', 'q0')})"),
+        (their_levels.join(ours, "lang"), f"k * ({surplus('p0', 'q')})"),
+        (shares.drop("q").join(their_shares, ["lang", "term"]),
+         f"{surplus('p', 'q')} - {surplus('p', 'q0')} - {surplus('p0', 'q')} + {surplus('p0', 'q0')}")]
+    distances = reduce(DataFrame.unionAll, [
+        rows.where("id <> other").select("id", "other", F.expr(value).alias("value")) for rows, value in sums])
+    distances = (distances.groupBy("id", "other").agg(F.sum("value").alias("value"))
+                 .join(sizes.select(F.col("id").alias("other"), F.col("source").alias("item")), "other")
+                 .select("id", F.lit("pair").alias("part"), "item", "value")
                  .withColumn("rank", F.row_number().over(by_value)))
-    return distances.unionAll(typical)
+    return (distances.unionAll(typical).join(sizes.select("id", "lang", "source"), "id")
+            .select("lang", "source", "part", "item", "value", "rank"))
 
 
 def document_divergence(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_full_bitmap_changes_nothing(spark, monkeypatch):
 
 def test_rare_prefixes_end_early(spark):
     texts = ["common words common", "common wordy once", "common wit"]
-    segments = dv.term_segments(spark.createDataFrame([(t, "en", "s") for t in texts], "text string, lang string, source string"))
+    segments = dv.term_segments(spark.createDataFrame([(t, "en", "s") for t in texts], "text string, lang string, source string").coalesce(1))
     segment = dv.Segment(segments.first().asDict())
     segment.keep(3, dv.frequent_prefixes(segments, 3, [], 2))
     assert {segment.terms[k] for k in segment.numbers} == {b"common", b"words", b"wordy"}
