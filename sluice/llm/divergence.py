@@ -38,8 +38,8 @@ from sluice.session import written
 MIN_DOCS = 3
 TOP_TERMS = 200
 PREFIX_BYTES = (5, 10)
-SEGMENT_WORDS = 1 << 21
-SEGMENT_TERMS = 1 << 19
+SEGMENT_WORDS = 1 << 20
+SEGMENT_TERMS = 1 << 18
 # 32 MB for a billion terms or more; a bit for each surviving prefix, and seven to spare, below that.
 MAX_FILTER_BITS = 1 << 28
 TERM = re.compile(r"[^\x00-\x60\x7B-\x7F]+")
