@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parse import invoice_timestamp, json_string, money_text
+from sluice.operators.asof import with_latest
 from sluice.operators.sketches import distinct_count
 
 AMOUNT = "decimal(38,4)"
@@ -146,3 +147,41 @@ def customer_return_rate(retail: DataFrame) -> DataFrame:
     return per.withColumn(
         "return_rate",
         F.when(F.col("units_bought") > 0, F.col("units_returned") / F.col("units_bought")).cast("double"))
+
+
+def match_returns_to_purchases(retail: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Every returned line with the customer's latest purchase of the same
+    code at or before it; of several at the same time the one with the
+    greatest invoice number.
+
+    Lines of cancellations are returns, others with a positive quantity are
+    purchases.  Lines without a customer or a valid date are left out, and
+    repeated returns stay.  One purchase may match several returns."""
+    cancel = F.col("invoice_no").startswith("C")
+    lines = (with_invoice_ts(retail).where("customer_id is not null and stock_code is not null and invoice_ts is not null")
+             .where(cancel | (F.col("quantity") > 0))
+             .select("invoice_no", "customer_id", "stock_code", "quantity", "invoice_ts", cancel.alias("returned")))
+    purchase = F.when(~F.col("returned"), F.struct("invoice_no", "invoice_ts"))
+    matched = with_latest(lines, ["customer_id", "stock_code"], ["invoice_ts", "returned", "invoice_no"], purchase, "purchase", blocks)
+    return matched.where("returned").select(
+        "invoice_no", "customer_id", "stock_code", "quantity", F.col("invoice_ts").alias("return_ts"),
+        F.col("purchase.invoice_no").alias("purchase_invoice_no"), F.col("purchase.invoice_ts").alias("purchase_ts"),
+        F.datediff(F.to_date("invoice_ts"), F.to_date("purchase.invoice_ts")).alias("days_between"))
+
+
+def customer_cohort_retention(retail: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since then: how many of the
+    cohort's customers bought again, and their share of the cohort.
+
+    Lines are reduced to one row per customer and active month before any
+    customer's months meet, so a wholesaler costs no more than others."""
+    month = F.to_date(F.trunc(F.to_date("invoice_ts"), "month"))
+    active = (with_invoice_ts(retail).where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()
+                                            & ~F.col("invoice_no").startswith("C"))
+              .select("customer_id", month.alias("month")).distinct())
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("n_customers"))
+    # All of a cohort are active in month 0.
+    whole = F.first("n_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.withColumn("retention", F.col("n_customers") / whole)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import retail as ops
+from sluice.operators.baskets import association_rules
 from sluice.sources.tables import read_table
 
 
@@ -56,6 +57,18 @@ def customer_return_rate(spark: SparkSession, root: str) -> DataFrame:
     return ops.customer_return_rate(_retail(spark, root))
 
 
+def match_returns_to_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return ops.match_returns_to_purchases(_retail(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return ops.customer_cohort_retention(_retail(spark, root))
+
+
+def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return association_rules(_retail(spark, root), min_support=0.02, min_confidence=0.5)
+
+
 # quantity * unit_price as exact DECIMAL(38,4); NULL if either is NULL.
 _VALUE = "CAST(CAST(quantity AS DECIMAL(20,0)) * unit_price AS DECIMAL(38,4))"
 _MONEY_SUM = f"CAST(coalesce(sum({_VALUE}), 0) AS DECIMAL(38,4))"
@@ -136,3 +149,26 @@ WITH per AS (
 )
 SELECT *, CASE WHEN units_bought > 0 THEN units_returned / units_bought END AS return_rate FROM per
 """
+
+MATCH_RETURNS_TO_PURCHASES_SQL = """
+WITH d AS (SELECT *, try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS ts, row_number() OVER () AS line
+           FROM retail_lines WHERE customer_id IS NOT NULL),
+m AS (
+  SELECT r.line, arg_max(struct_pack(i := p.invoice_no, t := p.ts), (p.ts, p.invoice_no)) AS best
+  FROM d r JOIN d p ON p.customer_id = r.customer_id AND p.stock_code = r.stock_code AND p.ts <= r.ts
+  WHERE r.invoice_no LIKE 'C%' AND p.invoice_no NOT LIKE 'C%' AND p.quantity > 0 GROUP BY r.line
+)
+SELECT r.invoice_no, r.customer_id, r.stock_code, r.quantity, r.ts AS return_ts, m.best.i AS purchase_invoice_no,
+       m.best.t AS purchase_ts, CAST(date_diff('day', m.best.t, r.ts) AS INTEGER) AS days_between
+FROM d r LEFT JOIN m USING (line) WHERE r.invoice_no LIKE 'C%' AND r.ts IS NOT NULL
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH d AS (SELECT customer_id, date_trunc('month', try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS m
+           FROM retail_lines WHERE customer_id IS NOT NULL AND invoice_no NOT LIKE 'C%'),
+c AS (SELECT customer_id, min(m) AS cohort FROM d WHERE m IS NOT NULL GROUP BY customer_id),
+size AS (SELECT cohort, count(*) AS n FROM c GROUP BY cohort)
+SELECT CAST(c.cohort AS DATE) AS cohort_month, CAST(date_diff('month', c.cohort, d.m) AS INTEGER) AS months_since,
+       count(DISTINCT d.customer_id) AS n_customers, count(DISTINCT d.customer_id) / any_value(size.n) AS retention
+FROM d JOIN c USING (customer_id) JOIN size ON size.cohort = c.cohort WHERE d.m IS NOT NULL GROUP BY c.cohort, d.m
+"""

@@ -21,6 +21,8 @@ CASES = [
     (rplans.top_products_by_revenue, rplans.TOP_PRODUCTS_BY_REVENUE_SQL),
     (rplans.product_pair_counts, rplans.PRODUCT_PAIR_COUNTS_SQL),
     (rplans.customer_return_rate, rplans.CUSTOMER_RETURN_RATE_SQL),
+    (rplans.match_returns_to_purchases, rplans.MATCH_RETURNS_TO_PURCHASES_SQL),
+    (rplans.customer_cohort_retention, rplans.CUSTOMER_COHORT_RETENTION_SQL),
     (oplans.customers_per_country, oplans.CUSTOMERS_PER_COUNTRY_SQL),
     (oplans.quantity_by_country, oplans.QUANTITY_BY_COUNTRY_SQL),
     (oplans.priced_order_lines, oplans.PRICED_ORDER_LINES_SQL),
