@@ -1,6 +1,7 @@
-"""Iterative graph algorithms: connected components and PageRank.
+"""Iterative graph algorithms: connected components, PageRank, core numbers,
+shortest distances and communities.
 
-Both run a fixed DataFrame step in a loop on the driver, which only decides
+All run a fixed DataFrame step in a loop on the driver, which only decides
 whether to go on; the data stays distributed.  Every few rounds the working
 table is checkpointed to the session's shared checkpoint folder, which cuts
 the lineage (plans stay small) and lets a lost executor recompute from the
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.graph import drop_null_endpoints, simple_adjacency
 from sluice.operators.joins import HOT_KEYS, join_counted
-from sluice.session import checkpointed
+from sluice.session import checkpointed, written
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -172,3 +173,142 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
             break
     return (vertices.join(est, "v", "left").join(linked, "v", "left")
             .select(F.col("v").alias("vertex"), F.coalesce("core", "least", F.lit(0)).cast("bigint").alias("core")))
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for tables that are joined with each other round
+    after round: read from files, they have their real sizes again, where
+    Spark's estimates for a checkpoint multiply with every join."""
+    return written(df, "graph")
+
+
+# Vertices with more neighbours are never taken out: each adds a link between every two of them.
+MAX_THIN = 5
+
+
+def _without_thin(links: DataFrame, start: int, max_thin: int, least_share: float) -> tuple[DataFrame, list[DataFrame]]:
+    """Take vertices with few neighbours out of ``links(u, v, w)``, none of
+    them next to each other, until a round takes out less than ``least_share``
+    of the vertices.  Returns what is left and the links of those taken out,
+    round by round.
+
+    A link as long as the way through the vertex joins its neighbours, so all
+    distances between remaining vertices stay the same."""
+    taken = []
+    while True:
+        degrees = links.groupBy("u").agg(F.count("*").alias("d"))
+        thin = _kept(degrees.where((F.col("d") <= max_thin) & (F.col("u") != start))
+                            .select("u", F.xxhash64("u", F.lit(len(taken))).alias("turn")))
+        n, n_thin = degrees.count(), thin.count()
+        if n_thin < least_share * n or not n_thin:
+            return links, taken
+        own = links.join(thin, "u")
+        beside = thin.select(F.col("u").alias("v"), F.col("turn").alias("other"))
+        later = own.join(beside, "v").where(F.struct("other", "v") < F.struct("turn", "u")).select("u")
+        out = _kept(own.join(later, "u", "left_anti").select("u", "v", "w"))
+        taken.append(out)
+        both_ways = out.select("u", "v").unionAll(out.select("v", "u"))
+        through = (out.join(out.select("u", F.col("v").alias("x"), F.col("w").alias("w2")), "u").where("v <> x")
+                   .select(F.col("v").alias("u"), F.col("x").alias("v"), (F.col("w") + F.col("w2")).alias("w")))
+        links = _kept(links.join(both_ways, ["u", "v"], "left_anti").unionAll(through)
+                             .groupBy("u", "v").agg(F.min("w").alias("w")))
+
+
+def hops_from_largest(edges: DataFrame, max_thin: int = MAX_THIN, least_share: float = 0.02) -> DataFrame:
+    """``hops``: the fewest links from the largest vertex id to every ``vertex``
+    that it can reach.
+
+    A plain search needs one round per link of the longest way.  Here chains,
+    trees and other thin parts are first contracted, as in road routing
+    (Geisberger et al., "Contraction Hierarchies", WEA 2008): each round
+    removes a fixed share of them, so their length costs its logarithm only.
+    The search then runs on what is left, from the vertices that became closer
+    in the round before, and the removed vertices get their distances from
+    their neighbours in reverse order."""
+    links = _kept(simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"), F.lit(1).alias("w")))
+    start = links.select(F.max("u")).first()[0]
+    if start is None:
+        return links.select(F.col("u").alias("vertex"), F.col("w").alias("hops"))
+    links, taken = _without_thin(links, start, max_thin, least_share)
+    found = _kept(links.sparkSession.range(1).select(F.lit(start).cast(links.schema["u"].dataType).alias("v"), F.lit(0).alias("hops")))
+    closer = found
+    while not closer.isEmpty():
+        reached = (closer.withColumnRenamed("v", "u").join(links, "u").groupBy("v")
+                   .agg(F.min(F.col("hops") + F.col("w")).alias("new")))
+        merged = _kept(found.join(reached, "v", "full").select(
+            "v", F.least("hops", "new").alias("hops"), (F.col("hops").isNull() | (F.col("new") < F.col("hops"))).alias("moved")))
+        found, closer = merged.select("v", "hops"), merged.where("moved").select("v", "hops")
+    for out in reversed(taken):
+        settled = out.join(found, "v").groupBy("u").agg(F.min(F.col("hops") + F.col("w")).alias("hops"))
+        found = _kept(found.unionAll(settled))
+    return found.select(F.col("v").alias("vertex"), F.col("hops").cast("int").alias("hops"))
+
+
+def modularity(links: DataFrame, groups: DataFrame) -> float:
+    """Modularity (Newman and Girvan, 2004) of a division: the share of links
+    within groups, less the share expected if the same ends were joined at
+    random.  ``links(u, v, w)`` lists each link both ways, ``groups(u, c)``."""
+    ends = links.join(groups, "u").join(groups.select(F.col("u").alias("v"), F.col("c").alias("d")), "v")
+    sums = ends.groupBy("c").agg(F.sum("w").alias("all"), F.coalesce(F.sum(F.when(F.col("c") == F.col("d"), F.col("w"))), F.lit(0)).alias("inside"))
+    total, inside, squares = sums.select(F.sum("all"), F.sum("inside"), F.sum(F.col("all").cast("double") ** 2)).first()
+    return inside / total - squares / total ** 2 if total else 0.0
+
+
+def _moved_together(links: DataFrame, rounds: int) -> tuple[DataFrame, float]:
+    """Groups of vertices, each starting alone and moving to the neighbouring
+    group that raises modularity most.  A random half moves per round, so that
+    neighbours do not keep swapping places.  Returns the best division seen."""
+    degrees = _kept(links.groupBy("u").agg(F.sum("w").alias("k")))
+    total = float(degrees.agg(F.sum("k")).first()[0])
+    groups = _kept(degrees.select("u", "k", F.col("u").alias("c")))
+    best, best_q, since = groups, modularity(links, groups), 0
+    for round_no in range(rounds):
+        sizes = groups.groupBy("c").agg(F.sum("k").alias("size"))
+        # A hub meets few groups, and its links are added up before they do.
+        near = (links.where("u <> v").join(groups.select(F.col("u").alias("v"), "c"), "v").groupBy("u", "c").agg(F.sum("w").alias("w")))
+        own = groups.select("u", "k", F.col("c").alias("own"))
+        gain = (near.join(own, "u").join(sizes, "c").withColumn("others", F.col("size") - F.when(F.col("c") == F.col("own"), F.col("k")).otherwise(0))
+                .withColumn("gain", F.col("w") - F.col("k") * F.col("others") / total))
+        # Staying counts as well, also where no neighbour is left in the group.
+        alone = (own.join(sizes.withColumnRenamed("c", "own"), "own")
+                 .select("u", F.col("own").alias("c"), (-F.col("k") * (F.col("size") - F.col("k")) / total).alias("gain")))
+        chosen = (gain.select("u", "c", "gain").unionAll(alone).groupBy("u")
+                  .agg(F.max(F.struct("gain", -F.col("c").cast("bigint"))).alias("best"))
+                  .select("u", (-F.col("best.col2")).alias("next")))
+        turn = F.xxhash64("u", F.lit(round_no)) % 2 == 0
+        groups = _kept(groups.join(chosen, "u").select("u", "k", F.when(turn, F.col("next")).otherwise(F.col("c")).alias("c")))
+        q = modularity(links, groups)
+        if q > best_q + 1e-3:
+            best, best_q, since = groups, q, 0
+        else:
+            since += 1
+            if since == 2:
+                break
+    return best.select("u", "c"), best_q
+
+
+def communities(edges: DataFrame, rounds: int = 12) -> DataFrame:
+    """Divide a graph into communities with many links inside and few between
+    them: ``vertex`` and ``community``, the smallest vertex id in it.
+
+    Modularity is raised by moving single vertices; then every community
+    becomes one vertex and these are moved in turn, until nothing improves
+    (Blondel et al., "Fast unfolding of communities in large networks", 2008).
+    Links with a NULL end are left out; a vertex seen only in links to itself
+    is a community of its own.  At most ``rounds`` rounds are spent on a level."""
+    clean = drop_null_endpoints(edges)
+    vertices = clean.select(F.col("src").alias("vertex")).union(clean.select("dst")).distinct()
+    links = _kept(simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"), F.lit(1).cast("bigint").alias("w")))
+    member, quality = _kept(vertices.select("vertex", F.col("vertex").alias("c"))), None
+    while not links.isEmpty():
+        groups, q = _moved_together(links, rounds)
+        if quality is not None and q <= quality + 1e-4:
+            break
+        quality = q
+        member = _kept(member.join(groups.select(F.col("u").alias("c"), F.col("c").alias("next")), "c", "left")
+                              .select("vertex", F.coalesce("next", "c").alias("c")))
+        theirs = groups.select(F.col("u").alias("v"), F.col("c").alias("d"))
+        links = _kept(links.join(groups, "u").join(theirs, "v").groupBy(F.col("c").alias("u"), F.col("d").alias("v"))
+                             .agg(F.sum("w").alias("w")))
+    names = member.groupBy("c").agg(F.min("vertex").alias("community"))
+    return member.join(names, "c").select("vertex", "community")

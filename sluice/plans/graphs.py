@@ -87,6 +87,14 @@ def pagerank(spark, root):
     return iterative.pagerank(_social(spark, root), damping=0.85)
 
 
+def degrees_of_separation(spark, root):
+    return iterative.hops_from_largest(_social(spark, root))
+
+
+def friend_communities(spark, root):
+    return iterative.communities(_social(spark, root))
+
+
 def graph_file_edges(lines: DataFrame) -> DataFrame:
     """Edges of graph files: the first two tokens of each line with at least
     two; edges with an empty token are dropped."""
