@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from sluice.functions.parse import invoice_timestamp
 from sluice.operators.joins import with_match_key
 from sluice.operators.retail import AMOUNT, money_sum
+from sluice.session import written
+from sluice.sinks.published import fingerprint, publish, read_published
 
 
 def customers_per_country(shoppers: DataFrame) -> DataFrame:
@@ -84,8 +86,11 @@ def catalog_prices(products: DataFrame) -> DataFrame:
 
 def line_amounts(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose code is in the catalog, with ``amount``: quantity
-    times the summed catalog prices of the code (NULL if either is NULL)."""
-    return (order_lines.join(catalog_prices(products), "stock_code")
+    times the summed catalog prices of the code (NULL if either is NULL).
+
+    Adaptive execution cannot split a popular code whose other side is an
+    aggregate on the code, so the summed prices are stored first."""
+    return (order_lines.join(written(catalog_prices(products), "prices"), "stock_code")
             .withColumn("amount", (F.col("quantity").cast("decimal(20,0)") * F.col("price_sum"))
                         .cast(AMOUNT)))
 
@@ -129,3 +134,46 @@ def late_order_lines(order_lines: DataFrame) -> DataFrame:
 def with_invoice_ts(order_lines: DataFrame) -> DataFrame:
     """The order line with ``invoice_ts``, its parsed invoice date."""
     return order_lines.withColumn("invoice_ts", invoice_timestamp(F.col("invoice_date")))
+
+
+OUTCOMES = ["loaded", "bad_date", "unpriced", "unknown_customer"]
+
+
+def order_outcomes(order_lines: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The order lines with their invoice date as ``invoice_ts``, the summed
+    catalog prices of their code as ``price_sum``, and ``outcome``, the first
+    that applies: ``bad_date``; ``unpriced``, without a quantity or a price;
+    ``unknown_customer``, where a missing id is known if any customer lacks
+    one; ``loaded``.
+
+    Both look-up tables are reduced to one row per key and stored, so a line
+    is never multiplied, and Spark can send them to the lines or split a hot
+    code or customer."""
+    prices = written(catalog_prices(products).where(F.col("price_sum").isNotNull()), "prices")
+    known = written(with_match_key(shoppers.select("customer_id"), "customer_id", "_r").select("_r_missing", "_r_id").distinct(), "customers")
+    lines = with_match_key(with_invoice_ts(order_lines).join(prices, "stock_code", "left"), "customer_id", "_l")
+    found = lines.join(known, (F.col("_l_missing") == F.col("_r_missing")) & (F.col("_l_id") == F.col("_r_id")), "left")
+    outcome = (F.when(F.col("invoice_ts").isNull(), "bad_date")
+               .when(F.col("quantity").isNull() | F.col("price_sum").isNull(), "unpriced")
+               .when(F.col("_r_id").isNull(), "unknown_customer").otherwise("loaded"))
+    return found.select(*order_lines.columns, "invoice_ts", "price_sum", outcome.alias("outcome"))
+
+
+def load_order_mart(order_lines: DataFrame, products: DataFrame, shoppers: DataFrame, target: str) -> DataFrame:
+    """Publish the tables ``sales``, ``quarantine`` (with the outcome of each
+    line) and ``files`` under ``target`` and return the last: the lines of
+    every daily file by outcome.
+
+    All three appear together.  A run on unchanged input, also after one that
+    was stopped, leaves them as they are."""
+    spark = order_lines.sparkSession
+    lines = written(order_outcomes(order_lines, products, shoppers), "order-outcomes")
+    amount = (F.col("quantity").cast("decimal(20,0)") * F.col("price_sum")).cast(AMOUNT)
+    loaded = F.col("outcome") == "loaded"
+    publish({
+        "sales": lines.where(loaded).withColumn("amount", amount).drop("outcome", "invoice_date", "price_sum"),
+        "quarantine": lines.where(~loaded).select(*order_lines.columns, "outcome"),
+        "files": lines.groupBy("file").agg(F.count("*").alias("n_lines"), *(
+            F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES)),
+    }, target, fingerprint(order_lines, products, shoppers))
+    return read_published(spark, target, "files")

@@ -10,7 +10,7 @@ share of the lines costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import tokens, words
@@ -124,3 +124,24 @@ def bigram_count(lines: DataFrame, col: str = "line", mode: str = "whitespace")
                          F.slice(ws, F.lit(2), F.greatest(n - 1, F.lit(0))).alias("second"))
     return (lines.where(F.size(ws) >= 2).select(F.inline(pairs))
             .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _core(word: Column) -> Column:
+    """A word in lower case, without leading and trailing characters that are
+    no letters, marks or numbers."""
+    return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$", "")
+
+
+def stop_word_share(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Per shard with words: its words, those found in the list
+    ``stop_words(word)``, and their share.  Case and punctuation around a word
+    do not matter, neither in the text nor in the list.
+
+    Words are counted per shard before they meet the list, so a common word
+    costs one row per shard."""
+    listed = stop_words.select(_core(F.col("word")).alias("core"), F.lit(True).alias("listed")).where("core <> ''").distinct()
+    counts = (lines.select("shard", F.explode(words("line")).alias("word")).groupBy("shard", "word").agg(F.count("*").alias("n"))
+              .withColumn("core", _core(F.col("word"))))
+    return (counts.join(listed, "core", "left").groupBy("shard")
+            .agg(F.sum("n").alias("n_words"), F.coalesce(F.sum(F.when(F.col("listed"), F.col("n"))), F.lit(0)).alias("n_stop_words"))
+            .withColumn("stop_share", F.col("n_stop_words") / F.col("n_words")))

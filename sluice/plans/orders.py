@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import mixed
 from sluice.operators import orders as ops
+from sluice.session import scratch_path
 from sluice.sources.tables import read_table
 
 
@@ -52,6 +53,12 @@ def mixed_dump_spend_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return mixed.dump_spend_by_customer(read_table(spark, root, "mixed_lines"))
 
 
+def order_mart_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads into a new folder of the session's shared storage."""
+    return ops.load_order_mart(read_table(spark, root, "order_lines"), read_table(spark, root, "products"),
+                               read_table(spark, root, "shoppers"), scratch_path(spark, "order-mart"))
+
+
 _AMOUNT = "CAST(CAST(o.quantity AS DECIMAL(20,0)) * p.unit_price AS DECIMAL(38,4))"
 
 CUSTOMERS_PER_COUNTRY_SQL = """
@@ -131,3 +138,19 @@ SELECT l.customer_id,
 FROM lines l JOIN items i ON l.stock_code = i.stock_code AND i.price IS NOT NULL
 GROUP BY l.customer_id
 """
+
+ORDER_MART_LOAD_SQL = """
+WITH o AS (
+  SELECT file, CASE
+    WHEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') IS NULL THEN 'bad_date'
+    WHEN quantity IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.stock_code = l.stock_code AND p.unit_price IS NOT NULL)
+      THEN 'unpriced'
+    WHEN NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id IS NOT DISTINCT FROM l.customer_id) THEN 'unknown_customer'
+    ELSE 'loaded' END AS outcome
+  FROM order_lines l
+)
+SELECT file, count(*) AS n_lines, count(*) FILTER (outcome = 'loaded') AS n_loaded,
+       count(*) FILTER (outcome = 'bad_date') AS n_bad_date, count(*) FILTER (outcome = 'unpriced') AS n_unpriced,
+       count(*) FILTER (outcome = 'unknown_customer') AS n_unknown_customer
+FROM o GROUP BY file
+"""

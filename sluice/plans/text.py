@@ -57,6 +57,10 @@ def bigram_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Words in SQL: runs of characters outside the Unicode White_Space set.
+def shard_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    return ops.stop_word_share(read_table(spark, root, "text_lines"), read_table(spark, root, "stop_words"))
+
+
 WORDS_SQL = r"""
 WITH words AS (
   SELECT shard, line_no,
@@ -122,3 +126,14 @@ BIGRAM_COUNT_SQL = WORDS_SQL + """
 )
 SELECT p[1] AS first, p[2] AS second, CAST(count(*) AS BIGINT) AS n FROM pairs GROUP BY 1, 2
 """
+
+SHARD_LANGUAGE_MIX_SQL = WORDS_SQL + r"""
+, cores AS (
+  SELECT shard, regexp_replace(lower(word), '^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$', '', 'g') AS core FROM occurrences
+), listed AS (
+  SELECT DISTINCT regexp_replace(lower(word), '^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$', '', 'g') AS core FROM stop_words
+)
+SELECT shard, count(*) AS n_words, count(*) FILTER (core <> '' AND core IN (SELECT core FROM listed)) AS n_stop_words,
+       count(*) FILTER (core <> '' AND core IN (SELECT core FROM listed)) / count(*) AS stop_share
+FROM cores GROUP BY shard
+"""

@@ -22,6 +22,7 @@ def _schema(*fields) -> T.StructType:
 
 SCHEMAS: dict[str, T.StructType] = {
     "text_lines": _schema(("shard", S), ("line_no", L), ("line", S)),
+    "stop_words": _schema(("word", S)),
     "city_lines": _schema(("file", S), ("line_no", L), ("line", S)),
     "itineraries": _schema(("itin_id", L), ("year", I), ("quarter", I), ("origin", S),
                            ("origin_state", S), ("dest", S), ("dest_state", S),

@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["text_lines", "city_lines", "itineraries", "retail_lines", "order_lines", "shoppers",
-          "products", "mixed_lines", "social_edges", "graph_lines", "measurements"]
+          "products", "mixed_lines", "social_edges", "graph_lines", "measurements", "stop_words"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.functions.parse import invoice_timestamp
 from sluice.plans import orders as oplans
@@ -29,6 +30,7 @@ CASES = [
     (oplans.spend_by_customer, oplans.SPEND_BY_CUSTOMER_SQL),
     (oplans.spend_by_country, oplans.SPEND_BY_COUNTRY_SQL),
     (oplans.unpriced_order_lines, oplans.UNPRICED_ORDER_LINES_SQL),
+    (oplans.order_mart_load, oplans.ORDER_MART_LOAD_SQL),
     (oplans.late_order_lines, oplans.LATE_ORDER_LINES_SQL),
     (oplans.split_mixed_records, oplans.SPLIT_MIXED_RECORDS_SQL),
     (oplans.mixed_dump_spend_by_customer, oplans.MIXED_DUMP_SPEND_BY_CUSTOMER_SQL),
@@ -102,3 +104,32 @@ def test_invoice_dates_do_not_depend_on_the_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2021-03-14 02:30:00", "2021-11-07 01:05:00", "2022-02-09 23:59:00", None, None, None, None]
+
+
+def test_order_mart_reruns_change_nothing(spark, data_root, tmp_path, monkeypatch):
+    from sluice.operators import orders
+    from sluice.sinks import published
+    from sluice.sources.tables import read_table
+    tables = [read_table(spark, f"{data_root}/odd", name) for name in ("order_lines", "products", "shoppers")]
+    target = str(tmp_path / "mart")
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(published, "_files", lambda spark, path, real=published._files: stopped() if "-" in path else real(spark, path))
+        orders.load_order_mart(*tables, target)
+    with pytest.raises(FileNotFoundError):
+        published.read_published(spark, target, "sales")
+
+    def state():
+        return sorted(str(p) for p in tmp_path.rglob("*"))
+    first = sorted(orders.load_order_mart(*tables, target).collect())
+    written = state()
+    assert sorted(orders.load_order_mart(*(t.orderBy(F.rand(1)) for t in tables), target).collect()) == first
+    assert state() == written
+    sales, rest = (published.read_published(spark, target, name) for name in ("sales", "quarantine"))
+    assert sales.count() == sum(r.n_loaded for r in first) and sales.where("amount is null").isEmpty()
+    assert Counter(r.outcome for r in rest.collect()) == {
+        name: n for name in orders.OUTCOMES[1:] if (n := sum(r[f"n_{name}"] for r in first))}
+    more = tables[0].unionAll(tables[0].limit(1))
+    assert sum(r.n_lines for r in orders.load_order_mart(more, *tables[1:], target).collect()) == tables[0].count() + 1

@@ -18,6 +18,7 @@ CASES = [
     (plans.tf_idf, plans.TF_IDF_SQL),
     (plans.heavy_hitter_words, plans.HEAVY_HITTER_WORDS_SQL),
     (plans.bigram_count, plans.BIGRAM_COUNT_SQL),
+    (plans.shard_language_mix, plans.SHARD_LANGUAGE_MIX_SQL),
 ]
 
 
@@ -83,3 +84,11 @@ def test_token_modes(spark, mode, want):
     df = lines_df(spark, [("s", 1, "a  b "), ("s", 2, ""), ("s", 3, "a")])
     got = {r.word: r.n for r in ops.word_count(df, mode=mode).collect()}
     assert got == want
+
+
+def test_stop_words_match_by_core(spark):
+    lines = spark.createDataFrame([("a", "The \u201cthe, the\u2019s THE\u2014 \u00c9t\u00e9 e\u0301te\u0301! -- \u2019"), ("b", "  "), ("c", None), (None, "x the")],
+                                  "shard string, line string")
+    listed = spark.createDataFrame([("the",), ("THE ",), ("\u00e9t\u00e9",), ("--",), (None,)], "word string")
+    got = {r.shard: (r.n_words, r.n_stop_words) for r in ops.stop_word_share(lines, listed).collect()}
+    assert got == {"a": (8, 4), None: (2, 1)}
