@@ -36,10 +36,11 @@ def strict_decimal(field: Column, precision: int = 18, scale: int = 4) -> Column
 
 def invoice_timestamp(text: Column) -> Column:
     """TIMESTAMP_NTZ of an invoice date text, NULL when it does not parse.
-    Built from the written fields, so no time zone can shift it."""
-    month, day, year, hour, minute = (F.split(text, "[/ :]")[i].try_cast("int") for i in range(5))
-    return F.when(text.rlike(INVOICE_DATE_PATTERN),
-                  F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
+    It is read with an offset of zero and counted from 1970, so no time zone
+    can shift it."""
+    read = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("M/d/yyyy H:mm Z"))
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(read).cast("decimal(18,6)"))
+    return F.when(text.rlike(INVOICE_DATE_PATTERN), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970)
 
 
 def money_text(amount: Column) -> Column:
