@@ -68,7 +68,7 @@ def _processor(model: bytes):
     return _PROCESSORS[key]
 
 
-def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, chunk_chars: int = 1 << 17,
+def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, chunk_chars: int = 1 << 14,
                  overlap: int = 256) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, UTF-8 bytes and tokens of ``text``, and
     whether the tokens exceed ``limit``.
