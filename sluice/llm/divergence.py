@@ -37,7 +37,9 @@ from sluice.session import written
 
 MIN_DOCS = 3
 TOP_TERMS = 200
-PREFIX_BYTES = (5, 10)
+PREFIX_BYTES = (4, 8)
+# Prefixes of up to eight bytes each of these.
+HEAD_PARTS = 1
 SEGMENT_WORDS = 1 << 20
 SEGMENT_TERMS = 1 << 18
 # 32 MB for a billion terms or more; a bit for each surviving prefix, and seven to spare, below that.
@@ -98,17 +100,17 @@ class Segment:
         self.terms = row["terms"].split(b"\n") if row["terms"] else []
         self.term_langs, self.docs, self.numbers, self.counts = (
             np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("term_langs", "docs", "numbers", "counts"))
+        # The first bytes of each term, eight to a number, as far as any prefix reaches.
+        self.heads = np.array(self.terms, dtype=f"S{8 * HEAD_PARTS}").view("<u8").reshape(-1, HEAD_PARTS)
 
     def prefix_hashes(self, size: int) -> np.ndarray:
         """Of each term, a hash of its language and first ``size`` bytes.  A
         shorter term goes on with zero bytes, so it is no prefix of others."""
-        width = -(-size // 8)
-        parts = np.array(self.terms, dtype=f"S{size}").astype(f"S{8 * width}").view("<u8").reshape(-1, width)
         seeds = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in {self.langs[k] for k in np.unique(self.term_langs)}}
         mixed = np.array([seeds.get(lang, 0) for lang in self.langs], dtype=np.uint64)[self.term_langs]
-        for part in parts.T:
+        for k in range(-(-size // 8)):
             # Finaliser of the SplitMix64 generator.
-            mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ (self.heads[:, k] & np.uint64((1 << 8 * min(size - 8 * k, 8)) - 1))) * np.uint64(0x9E3779B97F4A7C15)
             for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
                 mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
             mixed ^= mixed >> np.uint64(31)
@@ -159,7 +161,7 @@ def frequent_prefixes(segments: DataFrame, size: int, filters: list, min_docs: i
 def frequent_terms(segments: DataFrame, min_docs: int = MIN_DOCS, prefix_bytes: tuple[int, ...] = PREFIX_BYTES) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``n``, its occurrences there, for the
     terms in at least ``min_docs`` documents of their language; ``lang_n``
-    counts them in all sources."""
+    counts them in all sources, and one row of each term is its ``first``."""
     spark, filters = segments.sparkSession, []
     for size in prefix_bytes:
         filters.append((size, spark.sparkContext.broadcast(frequent_prefixes(segments, size, filters, min_docs))))
@@ -170,7 +172,7 @@ def frequent_terms(segments: DataFrame, min_docs: int = MIN_DOCS, prefix_bytes:
             doc_source = np.array([source[name] for name in s.sources], dtype=np.int64)
             pairs, which = np.unique(s.numbers * len(source) + doc_source[s.docs], return_inverse=True)
             docs, n = (np.bincount(which, weights=w, minlength=len(pairs)).astype(np.int64) for w in (None, s.counts))
-            langs, sources, terms = (pa.array(names, pa.string()) for names in (s.langs, source, map(bytes.decode, s.terms)))
+            langs, sources, terms = pa.array(s.langs), pa.array(source, pa.string()), pa.array(s.terms, pa.binary()).cast(pa.string())
             for k in range(0, len(pairs), BATCH_ROWS):
                 term, own = np.divmod(pairs[k:k + BATCH_ROWS], len(source))
                 yield pa.RecordBatch.from_arrays(
@@ -181,7 +183,8 @@ def frequent_terms(segments: DataFrame, min_docs: int = MIN_DOCS, prefix_bytes:
     per_source = found.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     everywhere = Window.partitionBy("lang", "term")
     return (per_source.withColumn("lang_docs", F.sum("docs").over(everywhere)).withColumn("lang_n", F.sum("n").over(everywhere))
-            .where(F.col("lang_docs") >= min_docs).select("lang", "source", "term", "n", "lang_n"))
+            .withColumn("first", F.col("source") == F.min("source").over(everywhere))
+            .where(F.col("lang_docs") >= min_docs).select("lang", "source", "term", "n", "lang_n", "first"))
 
 
 def share(n: str, size: str) -> Column:
@@ -210,8 +213,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     terms = written(frequent_terms(segments, min_docs), "frequent-terms")
     groups = segments.select(F.explode(F.arrays_zip("langs", "sources")).alias("g")).select(
         F.col("g.langs").alias("lang"), F.col("g.sources").alias("source")).distinct()
-    vocabulary = (terms.groupBy("lang", "term").agg(F.max("lang_n").alias("n")).groupBy("lang")
-                  .agg(F.count("*").alias("v"), F.sum("n").alias("lang_total")))
+    vocabulary = terms.where("first").groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
     # One row per source.  Stored, so the numbers stay the same.
     sizes = written(
         groups.join(terms.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("used")), ["lang", "source"], "left")
