@@ -142,8 +142,9 @@ def frequent_prefixes(segments: DataFrame, size: int, filters: list, min_docs: i
         for s in _segments(batches, filters):
             if s.terms:
                 prefixes, own = np.unique(s.prefix_hashes(size), return_inverse=True)
-                in_doc = np.unique(s.docs * len(prefixes) + own[s.numbers]) % len(prefixes)
-                n = np.bincount(in_doc, minlength=len(prefixes))
+                found = np.sort(s.docs * len(prefixes) + own[s.numbers])
+                once = found[np.flatnonzero(np.diff(found, prepend=-1))]
+                n = np.bincount(once % len(prefixes), minlength=len(prefixes))
                 yield pa.RecordBatch.from_arrays([pa.array(prefixes.view(np.int64)[n > 0]), pa.array(n[n > 0].astype(np.int64))],
                                                  names=["prefix", "n"])
 
