@@ -60,12 +60,12 @@ def with_zip_count(cities: DataFrame) -> DataFrame:
 
 
 def clean_cities(cities: DataFrame, require_state_code: bool = True) -> DataFrame:
-    """Drop rows without a city, rows whose city holds a banner marker, and
-    (optionally) rows whose state code is not two upper-case letters."""
-    cond = F.col("city").isNotNull() & ~F.col("city").contains(BANNER_PREFIX)
-    if require_state_code:
-        cond = cond & F.coalesce(F.col("state_abbr").rlike(STATE_CODE_PATTERN), F.lit(False))
-    return cities.where(cond)
+    """Drop rows without a city or state code, rows whose city holds a banner
+    marker or whose state code is a web address, and (optionally) all whose
+    state code is not two upper-case letters."""
+    code = F.col("state_abbr")
+    cond = F.col("city").isNotNull() & ~F.col("city").contains(BANNER_PREFIX) & code.isNotNull() & ~code.contains("http")
+    return cities.where(cond & code.rlike(STATE_CODE_PATTERN) if require_state_code else cond)
 
 
 def _measures() -> list[Column]:
@@ -147,3 +147,11 @@ def city_file_quality(lines: DataFrame) -> DataFrame:
                  n("short"), F.count_if(row).alias("n_rows"),
                  F.count_if(bad_pop).alias("n_bad_population"),
                  F.count_if(bad_state).alias("n_bad_state_code")))
+
+
+def zip_code_directory(cities: DataFrame) -> DataFrame:
+    """Every zip code with the cities that list it, once each.  Codes stay
+    text, so leading zeros are kept."""
+    listed = clean_cities(cities, require_state_code=False)
+    return (listed.select(F.explode(F.regexp_extract_all("zips", F.lit("[^ ]+"), 0)).alias("zip"), "state_abbr", "county", "city")
+            .distinct())

@@ -47,6 +47,10 @@ def approx_population_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.population_quantiles(city_rows(spark, root))
 
 
+def zip_code_directory(spark: SparkSession, root: str) -> DataFrame:
+    return ops.zip_code_directory(city_rows(spark, root))
+
+
 def duplicate_city_ids(spark: SparkSession, root: str) -> DataFrame:
     return ops.duplicate_city_ids(city_rows(spark, root, keep_line=True))
 
@@ -138,3 +142,8 @@ SELECT file, CAST(count(*) AS BIGINT) AS n_lines,
        CAST(count_if(kind = 'row' AND NOT regexp_full_match(f[2], '[A-Z]{2}')) AS BIGINT) AS n_bad_state_code
 FROM classified GROUP BY file
 """
+
+ZIP_CODE_DIRECTORY_SQL = CITY_ROWS_SQL + """
+SELECT DISTINCT unnest(regexp_extract_all(zips, '[^ ]+')) AS zip, state_abbr, county, city FROM city_rows
+WHERE city IS NOT NULL AND state_abbr IS NOT NULL AND NOT contains(city, 'Source:') AND NOT contains(state_abbr, 'http')
+"""

@@ -13,6 +13,7 @@ CASES = [
     (plans.big_counties_per_state, plans.BIG_COUNTIES_PER_STATE_SQL),
     (plans.zip_count_histogram, plans.ZIP_COUNT_HISTOGRAM_SQL),
     (plans.duplicate_city_ids, plans.DUPLICATE_CITY_IDS_SQL),
+    (plans.zip_code_directory, plans.ZIP_CODE_DIRECTORY_SQL),
     (plans.city_file_quality, plans.CITY_FILE_QUALITY_SQL),
 ]
 
