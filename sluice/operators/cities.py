@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.parse import is_integer_text
-from sluice.functions.text import run_count
+from sluice.functions.text import run_count, tokens
 from sluice.sources.lines import lines_to_table, split_fields
 
 CITY_SCHEMA = T.StructType([
@@ -54,9 +54,14 @@ def parse_city_lines(lines: DataFrame, keep: list[str] | None = None,
     return lines_to_table(data, CITY_SCHEMA, keep=keep)
 
 
-def with_zip_count(cities: DataFrame) -> DataFrame:
-    """Add ``zip_count``: the number of zip codes; NULL or empty lists give 0."""
-    return cities.withColumn("zip_count", run_count(F.col("zips")))
+def with_zip_count(cities: DataFrame, mode: str = "codes", name: str = "zip_count") -> DataFrame:
+    """Add the number of zip codes as column ``name``.  ``codes`` counts the
+    codes themselves, so an empty list gives 0.  ``space`` and ``space_keep``
+    count the pieces between single spaces, without and with trailing empty
+    ones; there an empty list is one empty piece."""
+    if mode == "codes":
+        return cities.withColumn(name, run_count(F.col("zips")))
+    return cities.withColumn(name, F.size(tokens(F.coalesce("zips", F.lit("")), mode)).cast("bigint"))
 
 
 def clean_cities(cities: DataFrame, require_state_code: bool = True) -> DataFrame:
@@ -155,3 +160,12 @@ def zip_code_directory(cities: DataFrame) -> DataFrame:
     listed = clean_cities(cities, require_state_code=False)
     return (listed.select(F.explode(F.regexp_extract_all("zips", F.lit("[^ ]+"), 0)).alias("zip"), "state_abbr", "county", "city")
             .distinct())
+
+
+def zip_count_disagreements(cities: DataFrame) -> DataFrame:
+    """City rows whose number of zip codes depends on how the list is split.
+    Needs the columns ``file`` and ``line_no``."""
+    counted = with_zip_count(cities, "codes", "n_codes")
+    counted = with_zip_count(with_zip_count(counted, "space", "n_trimmed"), "space_keep", "n_pieces")
+    return (counted.where((F.col("n_codes") != F.col("n_trimmed")) | (F.col("n_trimmed") != F.col("n_pieces")))
+            .select("file", "line_no", "n_codes", "n_trimmed", "n_pieces"))

@@ -192,21 +192,37 @@ def oriented_edges(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
                         F.when(a_first, F.col("deg_b")).otherwise(F.col("deg_a")).alias("deg_v"))
 
 
-def triangles(edges: DataFrame, by: list[str] | None = None, materialize: bool = True) -> DataFrame:
+def _wedge_sides(oriented: DataFrame, by: list[str], part: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Two copies of the oriented edges, u->v and u->w, and the columns on
+    which they meet.  A vertex with more than ``part`` outgoing edges is cut
+    into parts, and every two parts meet under a key of their own."""
+    hubs = (oriented.groupBy(*by, "u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part)
+            .select(*by, "u", F.ceil(F.col("n") / part).cast("int").alias("parts")))
+    ends = oriented.join(hubs, [*by, "u"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("v"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = ends.select(*by, "u", "v", F.col("deg_v").alias("rank_v"), own.alias("part_v"), every.alias("part_w"))
+    right = ends.select(*by, "u", F.col("v").alias("w"), F.col("deg_v").alias("rank_w"), own.alias("part_w"),
+                        every.alias("part_v"))
+    return left, right, [*by, "u", "part_v", "part_w"]
+
+
+def triangles(edges: DataFrame, by: list[str] | None = None, materialize: bool = True,
+              part: int = PART_NEIGHBOURS) -> DataFrame:
     """Every triangle once, as ids ``a < b < c``.
 
     Wedges u->v, u->w with (deg, id) of v below w are closed by an equi-join
     with the oriented edge v->w; each triangle is found exactly once, at its
-    lowest-ranked vertex.  The oriented edge list feeds three joins; with
+    lowest-ranked vertex.  No task gets all wedges of a vertex with many
+    outgoing edges.  The oriented edge list feeds several joins; with
     ``materialize`` it is computed once and checkpointed to the session's
     shared checkpoint folder instead of being recomputed for each."""
     by = _by(by)
     o = oriented_edges(edges, by)
     if materialize:
         o = checkpointed(o)
-    left = o.select(*by, "u", "v", F.col("deg_v").alias("rank_v"))
-    right = o.select(*by, "u", F.col("v").alias("w"), F.col("deg_v").alias("rank_w"))
-    wedges = (left.join(right, [*by, "u"])
+    left, right, meet = _wedge_sides(o, by, part)
+    wedges = (left.join(right, meet)
               .where(F.struct("rank_v", "v") < F.struct("rank_w", "w")))
     closing = o.select(*by, F.col("u").alias("v"), F.col("v").alias("w"))
     tri = wedges.join(closing, [*by, "v", "w"], "left_semi")

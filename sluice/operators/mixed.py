@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.operators.cleaning import drop_non_data_lines
 from sluice.operators.retail import AMOUNT, money_sum
-from sluice.sources.lines import cast_field, split_fields
+from sluice.sources.lines import cast_field, lines_to_table, split_fields
 
 HEADER_FIRST_FIELDS = ["CustomerID", "StockCode", "InvoiceNo"]
 KIND_BY_WIDTH = {2: "customer", 3: "item", 5: "order_line"}
@@ -59,6 +60,14 @@ def split_mixed_records(lines: DataFrame) -> dict[str, DataFrame]:
     return {kind: records_of(classified, kind) for kind in RECORD_SCHEMAS}
 
 
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """The order lines of dump files with ``file`` and ``line_no``.  Unlike
+    in :func:`split_mixed_records`, a line with surplus fields stays, and its
+    customer id holds the rest of the line."""
+    data = drop_non_data_lines(lines, prefixes=("InvoiceNo\tStockCode",), drop_blank=False)
+    return lines_to_table(data, RECORD_SCHEMAS["order_line"], keep=["file", "line_no"], fold_surplus=True)
+
+
 def record_kind_counts(lines: DataFrame) -> DataFrame:
     """Lines per record kind, headers and other dropped lines as 'dropped'."""
     return (classify_records(lines).groupBy("kind")

@@ -19,6 +19,7 @@ group (at most about 300) is combined into a correctly rounded double.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -147,18 +148,47 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
                        block: int | None = None) -> DataFrame:
     """The left-to-right IEEE product of ``x`` in ``order``, from 1.0.
 
-    While every factor is finite and nonzero, the running product is
-    2^S with S the prefix sum of log2|x|; it becomes infinite when S reaches
-    1024 and zero when S drops to -1075.  Every factor is split exactly into
-    a power of two and a rest near 1, and the two parts of S are summed apart,
-    so no digits are lost to large exponents.  The first such event, or the
-    first zero or infinite factor, fixes the outcome: an infinite running
-    product meeting a later zero, or a zero one meeting a later infinity,
-    gives NaN; otherwise the sign is the parity of the factors' signs.  The
-    prefix sums are computed per block and chained through block offsets, and
-    a finite result is rebuilt from them."""
-    by = _by(by)
-    rows = _blocked(df, x, order, by, block)
+    While the running product is a normal number, its size is 2^S with S the
+    prefix sum of log2|x|, which is computed per block and chained through
+    block offsets.  Where S says that the product leaves the normal range
+    downwards, each step rounds to fewer digits and their order matters: that
+    block is multiplied out row by row, and the series goes on from its
+    result.  So a series takes one more round for each block in which its
+    product is that small, and none otherwise."""
+    keys = _by(by) or ["_all"]
+    stored = _blocked(df if by else df.withColumn("_all", F.lit(0)), x, order, keys, block)
+    rows, results = stored.withColumn("_replayed", F.lit(False)), []
+    while True:
+        found = written(_products(rows, keys), "products")
+        results.append(found.where("_low IS NULL").select(*keys, "product"))
+        low = found.where("_low IS NOT NULL").select(*keys, "_low.*")
+        if low.isEmpty():
+            break
+        in_order = F.array_sort(F.collect_list(F.struct("_ord", F.coalesce("_x", F.lit(1.0)).alias("x"))))
+        replayed = written(
+            rows.join(low, [*keys, "_blk"]).groupBy(*keys, "_blk")
+            .agg(F.max("_ord").alias("_ord"), F.first("_entry").alias("_entry"), in_order.alias("_rows"))
+            .select(*keys, "_blk", "_ord", F.aggregate("_rows", F.col("_entry"), lambda p, row: p * row.x).alias("_x")),
+            "replayed")
+        later = (stored.join(replayed.select(*keys, F.col("_blk").alias("_at")), keys).where("_blk > _at")
+                 .select(*stored.columns, F.lit(False).alias("_replayed")))
+        rows = later.unionByName(replayed.withColumn("_replayed", F.lit(True)))
+    product = reduce(DataFrame.unionAll, results)
+    # The whole table is one group; an empty table still gives one row.
+    return product if by else product.agg(F.coalesce(F.first("product"), F.lit(1.0)).alias("product"))
+
+
+def _products(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per group its ``product`` or, where the running product first becomes
+    smaller than a normal number, ``_low``: that block and the product before
+    it.
+
+    Every factor is split exactly into a power of two and a rest near 1, and
+    the two parts of S are summed apart, so no digits are lost to large
+    exponents.  The first overflow, zero or infinite factor fixes the outcome:
+    an infinite product meeting a later zero, or a zero one meeting a later
+    infinity, gives NaN; otherwise the sign is the parity of the factors'
+    signs."""
     xv = F.col("_x")
     finite_nonzero = F.coalesce(~F.isnan(xv) & (F.abs(xv) != INF) & (xv != 0), F.lit(False))
     power = F.when(finite_nonzero, F.floor(F.log2(F.abs(xv)))).otherwise(F.lit(0))
@@ -167,40 +197,49 @@ def sequential_product(df: DataFrame, x: str, order: str, by=None,
     local = (Window.partitionBy(*by, "_blk").orderBy("_ord")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = (rows.withColumn("_pow", power).withColumn("_rest", F.when(finite_nonzero, rest).otherwise(F.lit(0.0)))
+            .withColumn("_minus", F.when(_sign_bit(xv), 1).otherwise(0))
             .withColumn("_pow_pre", F.sum("_pow").over(local)).withColumn("_rest_pre", F.sum("_rest").over(local)))
-    blocks = rows.groupBy(*by, "_blk").agg(F.sum("_pow").alias("_P"), F.sum("_rest").alias("_R"))
-    offsets = (_block_offsets(blocks, by, {"_P": "_pow_off", "_R": "_rest_off"})
-               .select(*by, "_blk", "_pow_off", "_rest_off"))
+    blocks = rows.groupBy(*by, "_blk").agg(F.sum("_pow").alias("_P"), F.sum("_rest").alias("_R"), F.sum("_minus").alias("_M"))
+    offsets = (_block_offsets(blocks, by, {"_P": "_pow_off", "_R": "_rest_off", "_M": "_minus_off"})
+               .select(*by, "_blk", "_pow_off", "_rest_off", "_minus_off"))
     rows = rows.join(offsets, [*by, "_blk"])
-    fraction = F.col("_rest_off") + F.col("_rest_pre")
-    exponent = F.col("_pow_off") + F.col("_pow_pre") + F.floor(fraction)
+    exponent = F.col("_pow_off") + F.col("_pow_pre") + F.floor(F.col("_rest_off") + F.col("_rest_pre"))
     kind = (F.when(xv.isNull() | F.isnan(xv), F.lit(None).cast("string"))
             .when(xv == 0, F.lit("zero"))
             .when(F.abs(xv) == INF, F.lit("inf"))
+            .when(F.col("_replayed"), F.lit(None).cast("string"))
             .when(exponent >= 1024, F.lit("inf"))
-            .when((exponent < -1075) | ((exponent == -1075) & (fraction == F.floor(fraction))), F.lit("zero")))
+            .when(exponent < -1021, F.lit("low")))
+    event = F.struct(F.col("_ord").alias("o"), kind.alias("k"), "_blk", "_pow_off", "_rest_off", "_minus_off")
     per_group = rows.groupBy(*by).agg(
         F.coalesce(F.max(F.isnan(xv)), F.lit(False)).alias("_nan"),
-        F.min(F.when(kind.isNotNull(), F.struct(F.col("_ord").alias("o"), kind.alias("k"))))
-        .alias("_event"),
+        F.min(F.when(kind.isNotNull(), event)).alias("_event"),
         F.max(F.when(xv == 0, F.col("_ord"))).alias("_last_zero"),
         F.max(F.when(F.abs(xv) == INF, F.col("_ord"))).alias("_last_inf"),
-        (F.coalesce(F.sum(F.when(_sign_bit(xv), 1).otherwise(0)), F.lit(0)) % 2 == 1).alias("_neg"),
-        F.coalesce(F.sum("_pow"), F.lit(0)).alias("_e_int"),
-        F.coalesce(F.sum("_rest"), F.lit(0.0)).alias("_e_frac"))
-    e_frac_int = F.floor("_e_frac")
-    magnitude = (F.pow(F.lit(2.0), F.col("_e_frac") - e_frac_int)
-                 * F.pow(F.lit(2.0), F.col("_e_int") + e_frac_int))
-    sign = F.when(F.col("_neg"), F.lit(-1.0)).otherwise(F.lit(1.0))
+        F.sum("_minus").alias("_minus"), F.sum("_pow").alias("_e_int"), F.sum("_rest").alias("_e_frac"))
+
+    def rebuilt(power: Column, rest: Column, minus: Column) -> Column:
+        whole = power + F.floor(rest)
+        # Rounded to 45 bits, more than the logarithms keep, so that a product
+        # with few digits comes back exactly.
+        kept = F.pow(F.lit(2.0), rest - F.floor(rest))
+        short = F.floor(kept * _pow2(F.lit(44)) + 0.5) * _pow2(F.lit(-44))
+        digits = F.when(short < 2, short).otherwise(kept)
+        half = F.floor(whole / 2)
+        return F.when(minus % 2 == 1, -digits).otherwise(digits) * _pow2(half) * _pow2(whole - half)
+
     ev_o, ev_k = F.col("_event.o"), F.col("_event.k")
+    negative = F.coalesce(F.col("_minus"), F.lit(0)) % 2 == 1
     product = (F.when(F.col("_nan"), F.lit(float("nan")))
-               .when(F.col("_event").isNull(), sign * magnitude)
+               .when(F.col("_event").isNull(), rebuilt(F.col("_e_int"), F.col("_e_frac"), F.col("_minus")))
                .when((ev_k == "inf") & (F.col("_last_zero") > ev_o), F.lit(float("nan")))
                .when((ev_k == "zero") & (F.col("_last_inf") > ev_o), F.lit(float("nan")))
-               .when(ev_k == "inf", sign * F.lit(INF))
-               .when(F.col("_neg"), F.lit(-0.0))
+               .when(ev_k == "inf", F.when(negative, F.lit(-INF)).otherwise(F.lit(INF)))
+               .when(negative, F.lit(-0.0))
                .otherwise(F.lit(0.0)))
-    return per_group.select(*by, product.alias("product"))
+    entry = rebuilt(F.col("_event._pow_off"), F.col("_event._rest_off"), F.col("_event._minus_off"))
+    low = F.when(~F.col("_nan") & (ev_k == "low"), F.struct(F.col("_event._blk").alias("_blk"), entry.alias("_entry")))
+    return per_group.select(*by, product.alias("product"), low.alias("_low"))
 
 
 # ------------------------------------------------------------ exact sums

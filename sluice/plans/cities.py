@@ -51,6 +51,10 @@ def zip_code_directory(spark: SparkSession, root: str) -> DataFrame:
     return ops.zip_code_directory(city_rows(spark, root))
 
 
+def zip_count_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    return ops.zip_count_disagreements(city_rows(spark, root))
+
+
 def duplicate_city_ids(spark: SparkSession, root: str) -> DataFrame:
     return ops.duplicate_city_ids(city_rows(spark, root, keep_line=True))
 
@@ -147,3 +151,13 @@ ZIP_CODE_DIRECTORY_SQL = CITY_ROWS_SQL + """
 SELECT DISTINCT unnest(regexp_extract_all(zips, '[^ ]+')) AS zip, state_abbr, county, city FROM city_rows
 WHERE city IS NOT NULL AND state_abbr IS NOT NULL AND NOT contains(city, 'Source:') AND NOT contains(state_abbr, 'http')
 """
+
+ZIP_COUNT_DISAGREEMENTS_SQL = CITY_ROWS_SQL + """
+, counted AS (
+  SELECT file, line_no, zip_count AS n_codes, CAST(len(string_split(coalesce(zips, ''), ' ')) AS BIGINT) AS n_pieces,
+         CAST(CASE WHEN zips IS NULL THEN 1 WHEN trim(zips, ' ') = '' THEN 0
+                   ELSE len(string_split(rtrim(zips, ' '), ' ')) END AS BIGINT) AS n_trimmed
+  FROM city_rows
+)
+SELECT file, line_no, n_codes, n_trimmed, n_pieces FROM counted WHERE NOT (n_codes = n_trimmed AND n_trimmed = n_pieces)
+"""

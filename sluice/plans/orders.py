@@ -49,6 +49,10 @@ def split_mixed_records(spark: SparkSession, root: str) -> DataFrame:
     return mixed.record_kind_counts(read_table(spark, root, "mixed_lines"))
 
 
+def parse_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return mixed.parse_order_lines(read_table(spark, root, "mixed_lines"))
+
+
 def mixed_dump_spend_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return mixed.dump_spend_by_customer(read_table(spark, root, "mixed_lines"))
 
@@ -154,3 +158,11 @@ SELECT file, count(*) AS n_lines, count(*) FILTER (outcome = 'loaded') AS n_load
        count(*) FILTER (outcome = 'unknown_customer') AS n_unknown_customer
 FROM o GROUP BY file
 """
+
+PARSE_ORDER_LINES_SQL = """
+WITH s AS (SELECT file, line_no, line, string_split(line, chr(9)) AS f FROM mixed_lines)
+SELECT file, line_no, nullif(f[1], '') AS invoice_no, nullif(f[2], '') AS stock_code,
+       CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS quantity,
+       nullif(f[4], '') AS invoice_date, nullif(array_to_string(f[5:], chr(9)), '') AS customer_id
+FROM s WHERE len(f) >= 5 AND NOT starts_with(line, 'InvoiceNo' || chr(9) || 'StockCode')
+"""

@@ -39,9 +39,10 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
             .option("mode", "PERMISSIVE").csv(paths))
 
 
-def split_fields(line: Column, sep: str = "\t") -> Column:
-    """Every field between separators, trailing empty fields included."""
-    return F.split(line, _regex_quote(sep), -1)
+def split_fields(line: Column, sep: str = "\t", limit: int = -1) -> Column:
+    """Every field between separators, trailing empty fields included.  With
+    a positive ``limit`` the last of that many fields holds the whole rest."""
+    return F.split(line, _regex_quote(sep), limit)
 
 
 def _regex_quote(sep: str) -> str:
@@ -63,12 +64,13 @@ def cast_field(field: Column, data_type: T.DataType) -> Column:
 def lines_to_table(lines: DataFrame, schema: T.StructType, line_col: str = "line",
                    sep: str = "\t", min_fields: int | None = None,
                    max_fields: int | None = None, keep: list[str] | None = None,
-                   on_error: str = "null") -> DataFrame:
+                   on_error: str = "null", fold_surplus: bool = False) -> DataFrame:
     """Split ``line_col`` at every ``sep`` and cast fields by position.
 
     Lines with fewer than ``min_fields`` (default: the schema width) or more
     than ``max_fields`` fields are dropped; fields beyond the schema are
-    ignored.  ``keep`` columns of the input are carried in front.  A
+    ignored or, with ``fold_surplus``, stay in the last column with their
+    separators.  ``keep`` columns of the input are carried in front.  A
     non-empty field that does not fit its type becomes NULL
     (``on_error="null"``), drops its line (``"drop"``) or fails the job
     (``"fail"``)."""
@@ -76,7 +78,7 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, line_col: str = "line
         raise ValueError(f"on_error must be 'null', 'drop' or 'fail', not {on_error!r}")
     keep = keep or []
     min_fields = len(schema.fields) if min_fields is None else min_fields
-    fields = split_fields(F.col(line_col), sep)
+    fields = split_fields(F.col(line_col), sep, len(schema.fields) if fold_surplus else -1)
     df = lines.select(*keep, fields.alias("_f"))
     cond = F.size("_f") >= min_fields
     if max_fields is not None:

@@ -14,6 +14,7 @@ CASES = [
     (plans.zip_count_histogram, plans.ZIP_COUNT_HISTOGRAM_SQL),
     (plans.duplicate_city_ids, plans.DUPLICATE_CITY_IDS_SQL),
     (plans.zip_code_directory, plans.ZIP_CODE_DIRECTORY_SQL),
+    (plans.zip_count_disagreements, plans.ZIP_COUNT_DISAGREEMENTS_SQL),
     (plans.city_file_quality, plans.CITY_FILE_QUALITY_SQL),
 ]
 
@@ -79,3 +80,10 @@ def test_population_quantiles_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_zip_counts_by_splitting_rule(spark):
+    lists = ["a  b ", "", " ", "a b", "a"]
+    lines = lines_df(spark, [f"C\tAA\tAlpha\tNorth\t1\t{zips}\t1" for zips in lists])
+    got = ops.zip_count_disagreements(ops.parse_city_lines(lines, keep=["file", "line_no"])).orderBy("line_no").collect()
+    assert [tuple(r)[1:] for r in got] == [(1, 2, 3, 4), (2, 0, 1, 1), (3, 0, 0, 2)]

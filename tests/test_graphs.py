@@ -83,8 +83,17 @@ def test_triangles_match_brute_force_on_random_graphs(spark):
         adj = {(min(a, b), max(a, b)) for a, b in pairs if b is not None and a != b}
         want = {(a, b, c) for a, b, c in itertools.combinations(range(n), 3)
                 if (a, b) in adj and (b, c) in adj and (a, c) in adj}
-        got = {tuple(r) for r in ops.triangles(edges(spark, pairs)).collect()}
-        assert got == want
+        got = [tuple(r) for r in ops.triangles(edges(spark, pairs)).collect()]
+        assert sorted(got) == sorted(want)
+        assert sorted(map(tuple, ops.triangles(edges(spark, pairs), part=2).collect())) == sorted(want)
+
+
+def test_wedges_of_a_hub_meet_in_cells(spark):
+    oriented = spark.createDataFrame([(0, v, 1) for v in range(1, 401)] + [(1, 2, 1)], "u long, v long, deg_v long")
+    left, right, meet = ops._wedge_sides(oriented, [], 20)
+    pairs = left.join(right, meet).groupBy(*meet).count().collect()
+    assert sum(r["count"] for r in pairs) == 400 * 400 + 1
+    assert len(pairs) == 401 and max(r["count"] for r in pairs) <= 4 * 20 * 20
 
 
 def test_text_ids_compare_as_text(spark):

@@ -84,7 +84,8 @@ def test_exact_sum_and_weights_do_not_depend_on_blocks(spark, block):
     [1e200, 1e200, 0.0], [0.0, 1e200, 1e200], [1e-200, 1e-200, INF], [INF, 2.0, -0.0],
     [-2.0, 0.0], [2.0, -INF], [NAN, 1.0], [1e300, 1e10, 1e-300], [-1.5, -2.0, 3.0],
     [1e-320, 1e10], [1e308, 10.0, 1e-308], [1.7976931348623157e308], [-1.7976931348623157e308, 0.5, 2.0],
-    [5e-324, 0.5, 1e300], []])
+    [5e-324, 0.5, 1e300], [1e-200, 1e-120, 1e100], [5e-324, 0.6, 0.6, 1e300], [2.5, 5e-324, 3.0, 0.5, -1e200],
+    [1e-160, 1e-160, 7.0, 1e200, 1e-200, 1e-160, 1e160], []])
 @pytest.mark.parametrize("block", [1, 3, 1 << 16])
 def test_sequential_product_follows_ieee_order(spark, values, block):
     df = series(spark, {7: values} if values else {7: [None]})
@@ -215,7 +216,8 @@ def test_exact_sum_equals_fsum_on_random_doubles(spark, values):
     assert got == math.fsum(values)
 
 
-product_factors = st.sampled_from([1e200, 1e-200, 1e150, 1e-150, 3.0, -2.5, 0.5, 0.0, -0.0, INF, -INF, NAN, 1.000001])
+product_factors = st.sampled_from([1e200, 1e-200, 1e150, 1e-150, 3.0, -2.5, 0.5, 0.0, -0.0, INF, -INF, NAN, 1.000001,
+                                   1e-120, 5e-324, 0.6])
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -32,6 +32,7 @@ CASES = [
     (oplans.unpriced_order_lines, oplans.UNPRICED_ORDER_LINES_SQL),
     (oplans.order_mart_load, oplans.ORDER_MART_LOAD_SQL),
     (oplans.late_order_lines, oplans.LATE_ORDER_LINES_SQL),
+    (oplans.parse_order_lines, oplans.PARSE_ORDER_LINES_SQL),
     (oplans.split_mixed_records, oplans.SPLIT_MIXED_RECORDS_SQL),
     (oplans.mixed_dump_spend_by_customer, oplans.MIXED_DUMP_SPEND_BY_CUSTOMER_SQL),
 ]
@@ -133,3 +134,11 @@ def test_order_mart_reruns_change_nothing(spark, data_root, tmp_path, monkeypatc
         name: n for name in orders.OUTCOMES[1:] if (n := sum(r[f"n_{name}"] for r in first))}
     more = tables[0].unionAll(tables[0].limit(1))
     assert sum(r.n_lines for r in orders.load_order_mart(more, *tables[1:], target).collect()) == tables[0].count() + 1
+
+
+def test_order_lines_keep_surplus_fields(spark):
+    from sluice.operators import mixed
+    lines = ["1\tA\t2\td\tc\textra", "1\tA\ttwelve\t\t", "InvoiceNo\tStockCode\tx\ty\tz", "1\tA\t2\td", "", "2\t\t-3\td\tc\t"]
+    df = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file string, line_no long, line string")
+    assert [tuple(r)[1:] for r in mixed.parse_order_lines(df).orderBy("line_no").collect()] == [
+        (0, "1", "A", 2, "d", "c\textra"), (1, "1", "A", None, None, None), (5, "2", None, -3, "d", "c\t")]
