@@ -4,7 +4,9 @@ Each document is measured once.  Per language and source, mergeable quantile
 sketches (KLL; Karnin, Lang and Liberty, FOCS 2016) describe how each measure
 is distributed there, and a document is rejected where it lies far outside
 what is usual for its group.  The sketches have a fixed size, so a source
-with a third of all rows costs no more than any other.
+with a third of all rows costs no more than any other.  A group of few
+documents says little about what is usual, so it takes the cutoffs of its
+language, whose sketches are merged from those of its sources.
 """
 
 from __future__ import annotations
@@ -82,17 +84,26 @@ RULES = {
     "word_length": ("word_chars", 4.0, 2.0),
 }
 SPREADS = 6.0
+# Fewer documents than this do not set cutoffs of their own.
+GROUP_DOCUMENTS = 100
 
 
-def cutoffs(measured: DataFrame) -> DataFrame:
+def cutoffs(measured: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Per ``lang`` and ``source``: the highest and lowest usual value of each
-    rule, from quantile sketches over all its documents.
+    rule, from quantile sketches over all its documents or, where fewer than
+    ``group_documents`` have words, over all documents of the language.
 
     The middle half of a group sets the scale.  For a high cutoff the spread
     below the median counts and for a low one the spread above, so that junk
     making up nearly half of a group does not shift its own cutoff."""
-    sketches = measured.groupBy(F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source")).agg(
-        *(F.kll_sketch_agg_double(_per_word(column)).alias(rule) for rule, (column, _, _) in RULES.items()))
+    sketches = written(measured.groupBy(F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source")).agg(
+        *(F.kll_sketch_agg_double(_per_word(column)).alias(rule) for rule, (column, _, _) in RULES.items())), "sketches")
+    # Stored, so that a language with most of the sources does not meet them in one task.
+    languages = written(sketches.groupBy(F.col("lang").alias("language")).agg(
+        *(F.kll_merge_agg_double(rule).alias(f"{rule}_all") for rule in RULES)), "languages")
+    sketches = sketches.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select("lang", "source", *(
+        F.when(F.kll_sketch_get_n_double(rule) < group_documents, F.col(f"{rule}_all")).otherwise(F.col(rule)).alias(rule)
+        for rule in RULES))
     out = []
     for rule, (_, above, below) in RULES.items():
         low, middle, high = (F.when(F.kll_sketch_get_n_double(rule) > 0,

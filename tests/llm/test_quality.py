@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,3 +51,27 @@ def test_outliers_of_each_group_go(spark):
     good = q.good_documents(docs)
     assert good.columns == ["doc_id", "text", "lang", "source", "n_chars"] and good.count() == 403
     assert q.good_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_take_the_cutoffs_of_their_language(spark):
+    rng = random.Random(2)
+    rows = [(k, prose(rng), "en", f"site{k % 60}") for k in range(300)]
+    rows += [(1000, prose(rng, 120).replace(" ", "$$$ "), "en", "alone"), (1001, prose(rng), "en", "quiet"),
+             (1002, prose(rng), "xx", "only")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc.doc_id for r in q.verdicts(docs).where("not kept").collect()} == {1000}
+
+
+def test_cutoffs_follow_exact_quantiles(spark):
+    # Few enough documents that the sketches hold every value.
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randint(20, 90)) + " #" * rng.randint(0, 9) for _ in range(150)]
+    docs = spark.createDataFrame([(k, t, "en", "web", 1) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    limits = q.cutoffs(q.with_measures(docs, ["lang", "source"])).first()
+    for name, column, above, below in (("symbols", 2, 0.1, None), ("word_length", 1, 4.0, 2.0)):
+        values = sorted(m[column] / m[0] for m in map(plain_measures, texts))
+        low, middle, high = (values[int(np.ceil(share * len(values))) - 1] for share in (0.25, 0.5, 0.75))
+        assert limits[f"{name}_max"] == pytest.approx(middle + 6 * (middle - low) + above)
+        if below:
+            assert limits[f"{name}_min"] == pytest.approx(middle - 6 * (high - middle) - below)
