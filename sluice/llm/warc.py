@@ -51,8 +51,9 @@ def write_warc(pages: DataFrame, path: str, date: str = "2020-01-01T00:00:00Z")
 
     Of captures with equal payloads of at least 1,000 bytes the one with the
     largest ``page_id`` is the response and the others revisit it.  A NULL
-    html is an empty payload and a NULL url is left out; rows equal in all
-    three columns are one capture.  Other columns are not read."""
+    html is an empty payload and a NULL url is left out.  Of rows equal in all
+    three columns each is a capture with a number of its own; if they are
+    large, one of them holds the payload at most.  Other columns are not read."""
     html = F.coalesce("html", F.lit(""))
     digest = F.sha1(html)
     name = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
@@ -63,7 +64,13 @@ def write_warc(pages: DataFrame, path: str, date: str = "2020-01-01T00:00:00Z")
                                              F.count(F.lit(1)).alias("n")).where("n > 1"))
     revisits = (join_counted(large, originals, ["digest"], "n").where("name != original.name")
                 .select("name", F.col("original.name").alias("original")).distinct())
-    rows = captures.dropDuplicates(["name"]).join(revisits, "name", "left")
+    # Equal rows are shuffled as one and told apart by number.
+    once = captures.groupBy("name").agg(*(F.first(c).alias(c) for c in ("page_id", "url", "html", "digest")),
+                                        F.count(F.lit(1)).alias("n"))
+    again = F.col("copy") > 0
+    rows = (once.join(revisits, "name", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+            .withColumn("original", F.coalesce("original", F.when(again & (F.octet_length("html") >= REVISIT_BYTES), F.col("name"))))
+            .withColumn("name", F.when(again, F.concat_ws(":", "name", "copy")).otherwise(F.col("name"))))
 
     date_field = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("url")}
     partner = {"WARC-Concurrent-To": F.concat(F.lit("<"), "name", F.lit(">"))}

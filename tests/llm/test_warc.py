@@ -13,7 +13,8 @@ def rows():
 
 
 def test_pages_come_back(spark):
-    pages = spark.createDataFrame([(*r, "x") for r in rows()] + [(*rows()[0], "again")],
+    repeated = [rows()[k] for k in (0, 1, 1, 3, 8)]
+    pages = spark.createDataFrame([(*r, "x") for r in rows()] + [(*r, "again") for r in repeated],
                                   "page_id long, url string, html string, name string")
     want = []
     for page, _, html in rows():
@@ -22,6 +23,8 @@ def test_pages_come_back(spark):
         original = max(same, default=page)
         want.append((page, len(data), hashlib.sha1(data).hexdigest(), "response" if original == page else "revisit",
                      None if original == page else original))
+    # Copies of a large page revisit it, also those of the page that holds the payload.
+    want += [want[0], *[(*want[1][:3], "revisit", 7)] * 2, want[3], want[8]]
     assert sorted(map(tuple, warc.archived_pages(pages).collect())) == sorted(want)
     assert warc.archived_pages(pages.limit(0)).count() == 0
 
