@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from sluice.operators.cleaning import drop_non_data_lines
 from sluice.operators.retail import AMOUNT, money_sum
 from sluice.sources.lines import cast_field, lines_to_table, split_fields
+from sluice.session import written
 
 HEADER_FIRST_FIELDS = ["CustomerID", "StockCode", "InvoiceNo"]
 KIND_BY_WIDTH = {2: "customer", 3: "item", 5: "order_line"}
@@ -76,11 +77,12 @@ def record_kind_counts(lines: DataFrame) -> DataFrame:
 
 def dump_spend_by_customer(lines: DataFrame) -> DataFrame:
     """Spend per customer, pricing the dump's order lines with its own item
-    records (distinct code and price pairs with a price)."""
+    records (distinct code and price pairs with a price).  The summed prices
+    are stored first, so that Spark can split a popular code."""
     classified = classify_records(lines)
     items = (records_of(classified, "item").where(F.col("unit_price").isNotNull())
              .select("stock_code", "unit_price").distinct())
-    prices = items.groupBy("stock_code").agg(F.sum("unit_price").alias("price_sum"))
+    prices = written(items.groupBy("stock_code").agg(F.sum("unit_price").alias("price_sum")), "prices")
     orders = records_of(classified, "order_line")
     priced = orders.join(prices, "stock_code").withColumn(
         "amount", (F.col("quantity").cast("decimal(20,0)") * F.col("price_sum")).cast(AMOUNT))
