@@ -9,8 +9,10 @@ own fingerprints and is visited by those just across its boundaries, so every
 pair within the limit meets in some leaf, where the full distance decides.
 Leaves split further by the same rule while they are searched.
 
-The tree's nodes come from a bounded sample; they only decide how evenly the
-work is dealt out, never which pairs are found.  Equal fingerprints are one
+The tree's nodes come from a sample; they only decide how evenly the work is
+dealt out, never which pairs are found.  From half a billion fingerprints on
+the sample takes one in 8,192 (a megabyte for each billion), so that leaves
+multiply with the corpus instead of filling up.  Equal fingerprints are one
 point, and a leaf returns a link per point to its cluster rather than all
 pairs, so large groups of copies stay cheap.
 """
@@ -38,6 +40,7 @@ HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 
 LEAF_POINTS = 1 << 11
 SAMPLE_POINTS = 1 << 16
+POINTS_PER_SAMPLE = 1 << 13
 TASK_POINTS = 1 << 17
 PAIRS_AT_ONCE = 1 << 21
 
@@ -164,9 +167,10 @@ def cluster(points: np.ndarray, home: np.ndarray, half: np.uint64, max_bits: int
 
 def _links(points: DataFrame, n_points: int, leaf_points: int, task_points: int) -> DataFrame:
     """Links (u, v) that join the fingerprints of each cluster."""
-    share = min(1.0, SAMPLE_POINTS / max(n_points, 1))
+    sample_points = max(SAMPLE_POINTS, n_points // POINTS_PER_SAMPLE)
+    share = min(1.0, sample_points / max(n_points, 1))
     picked = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
-    sample = np.array([r[0] for r in points.where(picked).limit(2 * SAMPLE_POINTS).collect()],
+    sample = np.array([r[0] for r in points.where(picked).limit(2 * sample_points).collect()],
                       dtype=np.int64).view(np.uint64)
     leaf = max(int(leaf_points * share), 8)
     lower, upper_from = build_tree(sample, HALVES[0], leaf)

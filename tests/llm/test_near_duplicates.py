@@ -67,6 +67,19 @@ def test_links_join_exactly_the_true_clusters(spark, monkeypatch, leaf_points, t
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
 
 
+def test_leaves_multiply_with_the_fingerprints():
+    rng = np.random.default_rng(1)
+    searched = []
+    for size in (1 << 14, 1 << 18):
+        points = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+        tree, _ = nd.build_tree(points[:size >> 6], nd.HALVES[0], 8)
+        leaves = list(nd.route(tree, nd.HALVES[0], points, np.arange(size), np.ones(size, dtype=bool)))
+        assert sum(home.sum() for _, _, home in leaves) == size
+        searched.append(sum(int(home.sum()) * len(rows) for _, rows, home in leaves))
+    # Sixteen times the fingerprints; a fixed tree would need 256 times the comparisons.
+    assert searched[1] < 64 * searched[0]
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(4)
     prose = [" ".join(rng.choice("abcdefghijklmnop") * 3 for _ in range(400)) for _ in range(8)]
