@@ -201,7 +201,7 @@ class ChunkEncoder:
         sizes = ends - np.where(which > 0, self.ends[which - 1], 0)
         stops = np.cumsum(sizes)
         ids = self.ids[np.repeat(ends - stops, sizes) + np.arange(stops[-1] if len(stops) else 0)]
-        last = np.cumsum([len(own) for own in split])
+        last = np.cumsum([len(own) for own in split], dtype=np.int64)
         return np.split(ids, np.append(0, stops)[last[:-1]])
 
 

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,3 +69,12 @@ def test_token_files_round_trip(spark, library, tmp_path):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert tf.token_digests(empty, TOKENIZER).count() == 0
+
+
+def test_last_text_fills_its_batch(monkeypatch):
+    monkeypatch.setattr(tf, "BATCH_CHARS", 5)
+    with open(TOKENIZER) as file:
+        encoder = tf.ChunkEncoder(file.read(), 100)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["a", "five words are in here"]})
+    assert [doc_id for doc_id, _ in tf.encoded_documents(iter([batch]), encoder)] == [1, 2]
+    assert list(tf.encoded_documents(iter([]), encoder)) == []
