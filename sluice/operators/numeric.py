@@ -11,13 +11,14 @@ task: rows are cut into blocks of about equal size (see ``in_blocks``), each
 block is ordered on its own, and blocks are chained through small per-block summaries
 (counts, sums, log-magnitude offsets).  The compensated sum is
 exact: every double is split into an exponent bucket and an integer
-mantissa, integer mantissas are summed exactly as DECIMAL(38,0) per bucket
+mantissa, integer mantissas are summed exactly per bucket
 with partial aggregation, and only the bounded set of bucket sums of a
 group (at most about 300) is combined into a correctly rounded double.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
 
@@ -31,6 +32,8 @@ from sluice.session import written
 # Exponent bucket width (bits) of the exact sum: a double's mantissa scaled
 # into its bucket stays below 2^62, so it fits a BIGINT exactly.
 BUCKET_BITS = 7
+# Buckets this far apart are combined as decimals.
+NEAR_BUCKETS = 6
 INF = float("inf")
 
 
@@ -272,7 +275,7 @@ def _bucket_terms(df: DataFrame, x: str, keys: list[str]) -> DataFrame:
          .otherwise(bucket))
     finite_nonzero = b >= F.lit(-200)
     m = F.when(finite_nonzero, scaled.cast("bigint")).otherwise(F.lit(0))
-    return df.select(*keys, b.cast("int").alias("_b"), m.cast("decimal(38,0)").alias("_m"))
+    return df.select(*keys, b.cast("int").alias("_b"), m.cast("bigint").alias("_m"))
 
 
 def _rounded(buckets: list[dict]) -> tuple[int, bool, float]:
@@ -308,18 +311,40 @@ def exact_sum(df: DataFrame, x: str, by=None) -> DataFrame:
 
     One aggregation by (group, bucket) sums the mantissas exactly and counts
     the special values, combining on each task before the shuffle; each
-    group then has at most about 300 buckets, combined for many groups at a
-    time."""
+    group then has at most about 300 buckets.  Where they lie close together,
+    as in most series, their exact sum is a DECIMAL that Spark rounds once;
+    the others are combined in Python, many groups at a time."""
     by = _by(by)
     keys = by or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
+    # Mantissas are summed in three parts of 21 bits, as long integers: faster
+    # than decimals, and exact for up to 2^42 rows.
+    low, middle = (F.shiftright("_m", bits).bitwiseAND(F.lit((1 << 21) - 1)) for bits in (0, 21))
+    sums = [F.sum(part).cast("decimal(19,0)") for part in (low, middle, F.shiftright("_m", 42))]
+    mantissas = sums[0] + sums[1] * F.lit(Decimal(1 << 21)) + sums[2] * F.lit(Decimal(1 << 42))
     buckets = (_bucket_terms(src, x, keys).groupBy(*keys, "_b")
-               .agg(F.sum("_m").alias("_m"), F.count(F.lit(1)).alias("_n")))
-    combined = (buckets.groupBy(*keys).agg(F.collect_list(F.struct("_b", "_m", "_n")).alias("_parts"))
-                .select(*keys, _combined("_parts").alias("_sum")))
+               .agg(mantissas.cast("decimal(38,0)").alias("_m"), F.count(F.lit(1)).alias("_n")))
+    b, m = F.col("_b"), F.col("_m")
+    finite = b > -200
+    groups = buckets.groupBy(*keys).agg(
+        F.collect_list(F.struct("_b", "_m", "_n")).alias("_parts"), F.min(F.when(finite, b)).alias("_lowest"),
+        F.max(F.when(finite, b)).alias("_highest"), F.max(F.when(finite, F.abs(m))).alias("_largest"),
+        F.coalesce(F.max(b.isin(NAN_BUCKET, POS_INF_BUCKET, NEG_INF_BUCKET)), F.lit(False)).alias("_special"),
+        F.coalesce(F.sum(F.when(b != NULL_BUCKET, F.col("_n"))), F.lit(0)).alias("_count"))
+    # Sums below 10^24, shifted by up to NEAR_BUCKETS buckets, fit a DECIMAL(38,0).
+    near = (~F.col("_special") & (F.col("_highest") - F.col("_lowest") <= NEAR_BUCKETS)
+            & (F.col("_largest") < F.lit(Decimal(10 ** 24))) & F.col("_lowest").between(-100, 100))
+    groups = groups.withColumn("_near", F.coalesce(near, F.lit(False)))
+    shifted = F.aggregate(
+        "_parts", F.lit(0).cast("decimal(38,0)"),
+        lambda total, part: (total + F.when(part._b >= F.col("_lowest"), part._m * _pow2(
+            BUCKET_BITS * (part._b - F.col("_lowest"))).cast("decimal(13,0)")).otherwise(F.lit(0))).cast("decimal(38,0)"))
+    quick = groups.where("_near").select(
+        *keys, F.col("_count").alias("n"), (shifted.cast("double") * _pow2(BUCKET_BITS * F.col("_lowest") - 52)).alias("total"))
+    combined = groups.where("NOT _near").select(*keys, _combined("_parts").alias("_sum"))
     # NaN is flagged rather than returned, so that no conversion makes it NULL.
-    result = combined.select(*keys, "_sum.n", F.when(F.col("_sum.is_nan"), F.lit(float("nan")))
-                             .otherwise(F.col("_sum.total")).alias("total"))
+    result = quick.unionByName(combined.select(*keys, "_sum.n", F.when(F.col("_sum.is_nan"), F.lit(float("nan")))
+                                               .otherwise(F.col("_sum.total")).alias("total")))
     if by:
         return result
     # The whole table is one group; an empty table still gives one row.
