@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.tables import read
-from sluice.session import written
+from sluice.session import LARGE_ROWS, rows_one_by_one, written
 
 MIN_DOCS = 3
 TOP_TERMS = 200
@@ -89,7 +89,7 @@ def term_segments(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFr
             yield row()
 
     rows = docs.select("text", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")))
-    return written(rows.mapInArrow(segments, SEGMENTS_SCHEMA), "terms")
+    return written(rows.mapInArrow(segments, SEGMENTS_SCHEMA), "terms", LARGE_ROWS)
 
 
 class Segment:
@@ -211,7 +211,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     to the first item in UTF-8 order, and every row counts as a document of its
     own, repeated ones too.  Other columns are not read."""
     segments = term_segments(docs)
-    terms = written(frequent_terms(segments, min_docs), "frequent-terms")
+    with rows_one_by_one(docs.sparkSession):
+        terms = written(frequent_terms(segments, min_docs), "frequent-terms")
     groups = segments.select(F.explode(F.arrays_zip("langs", "sources")).alias("g")).select(
         F.col("g.langs").alias("lang"), F.col("g.sources").alias("source")).distinct()
     vocabulary = terms.where("first").groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
