@@ -2,6 +2,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import graph as ops
@@ -256,3 +257,10 @@ def test_hot_keys_are_joined_apart(spark):
     want = sorted(tuple(r) for r in rows.join(groups, "key").collect())
     for hot_keys in (0, 1, 3, 100):
         assert sorted(tuple(r) for r in join_counted(rows, groups, ["key"], "count", hot_keys).collect()) == want
+
+
+def test_pairs_of_a_hub_are_spread_over_tasks(spark):
+    star = spark.range(1, 1025).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
+    sizes = [r["count"] for r in ops.two_paths(star, part=64).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1024 * 1023
+    assert max(sizes) < sum(sizes) / 3
