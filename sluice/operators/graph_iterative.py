@@ -71,11 +71,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
              checkpoint_every: int = 5) -> DataFrame:
     """PageRank of an undirected graph (every edge walked both ways).
 
-    Power iteration from the degree-proportional start, which is already
-    close for undirected graphs.  It stops once no rank moves by more than
-    ``tol`` relative to itself; the remaining relative error is then about
-    ``tol * damping / (1 - damping)``.  The adjacency is checkpointed
-    once, and a round shuffles only the rank shares sent to neighbours."""
+    With x the rank of a vertex over its number of links, the ranks solve a
+    symmetric system, so conjugate gradients (Hestenes and Stiefel, 1952) find
+    them in about half the rounds of repeated walking.  The start is in
+    proportion to the links, which is already close.  It stops once a further
+    walk would move no rank by more than ``tol`` relative to itself.  The
+    adjacency is checkpointed once, and a round shuffles only what is sent to
+    neighbours."""
     adj = simple_adjacency(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     adj = checkpointed(adj)
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
@@ -87,29 +89,37 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     hubs = F.broadcast(checkpointed(deg.orderBy(F.col("deg").desc(), "u").limit(HOT_KEYS).select("u")))
     of_hubs = checkpointed(adj.join(hubs, "u"))
     of_others = checkpointed(adj.join(hubs, "u", "left_anti").repartition("u"))
-    base = (1.0 - damping) / n
-    ranks = checkpointed(deg.select("u", "deg", (F.col("deg") / F.lit(float(two_m))).alias("r")))
+
+    def measured(state: DataFrame) -> tuple[float, float, float]:
+        size = F.col("deg") * F.col("x")
+        return state.select(F.sum(F.col("left") ** 2 / F.col("deg")), F.max(F.abs(F.col("left") / size)), F.sum(size)).first()
+
+    # For every vertex, ranks times n: deg * x - damping * (sum of the neighbours' x) = 1 - damping.
+    # ``left`` is what is missing to that, and x moves along ``way``.
+    start = n / two_m
+    state = checkpointed(deg.withColumn("left", (1.0 - damping) * (1.0 - F.col("deg") * start))
+                         .select("u", "deg", F.lit(start).alias("x"), "left", (F.col("left") / F.col("deg")).alias("way")))
+    energy, change, total = measured(state)
     previous = None
     for round_no in itertools.count(1):
-        share = ranks.select("u", (F.col("r") / F.col("deg")).alias("s"))
+        if change < tol:
+            break
+        share = state.select("u", F.col("way").alias("s"))
         sent = (of_hubs.join(F.broadcast(share.join(hubs, "u", "left_semi")), "u")
                 .unionByName(of_others.join(share, "u")))
         incoming = sent.groupBy(F.col("v").alias("u")).agg(F.sum("s").alias("s"))
-        new = (ranks.join(incoming, "u", "left")
-               .select("u", "deg", F.col("r").alias("old"),
-                       (F.lit(base) + damping * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
-        if round_no % checkpoint_every == 0:
-            new = checkpointed(new)
-        else:
-            new = new.persist()
-        change = new.select(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
+        new = state.join(incoming, "u").withColumn("pull", F.col("deg") * F.col("way") - damping * F.col("s")).drop("s")
+        new = checkpointed(new) if round_no % checkpoint_every == 0 else new.persist()
+        step = energy / new.select(F.sum(F.col("way") * F.col("pull"))).first()[0]
+        moved = (new.withColumn("x", F.col("x") + step * F.col("way"))
+                 .withColumn("left", F.col("left") - step * F.col("pull")).drop("pull"))
+        before = energy
+        energy, change, total = measured(moved)
+        state = moved.withColumn("way", F.col("left") / F.col("deg") + energy / before * F.col("way"))
         if previous is not None:
             previous.unpersist()
         previous = new
-        ranks = new.select("u", "deg", "r")
-        if change is None or change < tol:
-            break
-    return ranks.select(F.col("u").alias("vertex"), F.col("r").alias("rank"))
+    return state.select(F.col("u").alias("vertex"), (F.col("deg") * F.col("x") / total).alias("rank"))
 
 
 def _without_trees(adj: DataFrame) -> DataFrame:

@@ -264,3 +264,15 @@ def test_pairs_of_a_hub_are_spread_over_tasks(spark):
     sizes = [r["count"] for r in ops.two_paths(star, part=64).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1024 * 1023
     assert max(sizes) < sum(sizes) / 3
+
+
+def test_pagerank_of_a_long_path_takes_few_rounds(spark, monkeypatch):
+    import numpy as np
+    rounds, stored = [], iterative.checkpointed
+    monkeypatch.setattr(iterative, "checkpointed", lambda df: rounds.append(df) or stored(df))
+    path = spark.range(11).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    got = {r.vertex: r.rank for r in iterative.pagerank(path, checkpoint_every=1).collect()}
+    links = np.eye(12, k=1) + np.eye(12, k=-1)
+    want = np.linalg.solve(np.eye(12) - 0.85 * links / links.sum(axis=0), np.full(12, 0.15 / 12))
+    assert [got[v] for v in range(12)] == pytest.approx(want, rel=1e-4)
+    assert len(rounds) < 20
