@@ -206,6 +206,17 @@ def test_friend_recommendations_on_stars(spark):
     assert got == brute_recommendations(two)
 
 
+def test_friend_recommendations_keep_few_candidates(spark, monkeypatch):
+    """Between steps only the best candidates are kept, not every pair with a common friend."""
+    kept, stored = {}, ops.written
+    monkeypatch.setattr(ops, "written", lambda df, name, *rest: kept.setdefault(name, stored(df, name, *rest)))
+    rng = random.Random(6)
+    pairs = [(a, b) for a in range(120) for b in range(a) if rng.random() < 0.1]
+    got = {tuple(r) for r in ops.friend_recommendations(edges(spark, pairs), k=3).collect()}
+    assert got == brute_recommendations(pairs, 3)
+    assert kept["suggested"].count() == len(got) == 360
+
+
 def brute_cores(pairs):
     nbrs = {}
     for a, b in pairs:
