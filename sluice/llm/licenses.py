@@ -10,8 +10,9 @@ alone.  The rest meet only the templates with which they share a pair.
 Notices inside longer passages are found by windows: every stretch of a
 passage that begins and ends with a pair of the template is compared with it.
 A stretch that reaches t shares at least t / (2 - t) of the template's pairs,
-so it holds one of any set of pairs that leaves out fewer than those.  Only
-texts that hold a pair of such a set are searched.
+so it holds one of any set of pairs that leaves out fewer than those.  The same
+is true of a whole passage, so only texts and passages that hold a pair of such
+a set are searched at all.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.license_templates import templates
 from sluice.llm.tables import read
-from sluice.session import written
+from sluice.session import shuffles_removed, written
 
 MIN_DICE = 0.8
 # Blank lines and lines of comment marks alone.
@@ -49,23 +50,34 @@ def _passages(docs: DataFrame) -> DataFrame:
                     _words(F.col("wording")).alias("words")))
 
 
-def _inside(docs: DataFrame, postings: DataFrame, min_dice: float) -> DataFrame:
-    """Notices within passages: per passage and licence the best stretch,
-    unless one that shares more pairs with another licence overlaps it."""
-    narrow, wide = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
-    postings = postings.withColumns({"template": F.xxhash64("license", "wording"),
-                                     "needed": F.ceil(F.col("m") * narrow - 1e-9).cast("int")}).drop("wording")
+def _needed(min_dice: float) -> Column:
+    """Pairs of a template of ``m`` that a passage like it shares at least."""
+    return F.ceil(F.col("m") * (min_dice / (2 - min_dice)) - 1e-9).cast("int")
+
+
+def _telling(postings: DataFrame, min_dice: float) -> list[str]:
+    """Pairs of which every passage like a template, or with a stretch like
+    it, holds at least one."""
     # Long pairs are rare in other texts.
-    longest = Window.partitionBy("template").orderBy(F.length("pair").desc(), "pair").rowsBetween(Window.unboundedPreceding, -1)
+    longest = (Window.partitionBy("license", "wording").orderBy(F.length("pair").desc(), "pair")
+               .rowsBetween(Window.unboundedPreceding, -1))
     left_out = F.coalesce(F.sum("in_template").over(longest), F.lit(0))
-    telling = [r.pair for r in postings.withColumn("longer", left_out).where(F.col("longer") <= F.col("m") - F.col("needed"))
-               .select("pair").distinct().collect()]
-    if not telling:
-        telling = [""]
+    return [r.pair for r in postings.withColumn("longer", left_out).where(F.col("longer") <= F.col("m") - _needed(min_dice))
+            .select("pair").distinct().collect()] or [""]
+
+
+def _holds(words: Column, telling: list[str]) -> Column:
+    return F.arrays_overlap(_pairs(words), F.lit(telling))
+
+
+def _inside(passages: DataFrame, postings: DataFrame, min_dice: float) -> DataFrame:
+    """Notices within passages: per passage and licence the best stretch,
+    unless one that shares more pairs with another licence overlaps it."""
+    wide = (2 - min_dice) / min_dice
+    postings = postings.withColumns({"template": F.xxhash64("license", "wording"), "needed": _needed(min_dice)}).drop("wording")
 
     stretch = ["doc_id", "mark", "row", "several", "passage", "license", "template", "m"]
-    hits = (_passages(docs.where(F.arrays_overlap(_pairs(_words(F.col("text"))), F.lit(telling))))
-            .where(F.size("words") > 1)
+    hits = (passages
             .select("doc_id", "mark", "row", "several", "passage", F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
             .join(F.broadcast(postings), "pair")
             .groupBy(*stretch, "needed").agg(F.sort_array(F.collect_list(F.struct("at", "pair", "in_template"))).alias("hits"))
@@ -117,8 +129,12 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None,
     fewest, most = postings.select(F.coalesce(F.min("m"), F.lit(0)), F.coalesce(F.max("m"), F.lit(0))).first()
     narrow, wide = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
 
+    telling = _telling(postings, min_dice)
+    docs = written(docs.select("doc_id", "text").where(_holds(_words(F.col("text")), telling)), "texts-with-notices",
+                   {"compression": "zstd"})
+    passages = _passages(docs).where(_holds(F.col("words"), telling))
     n = F.size("words") - 1
-    pairs = (_passages(docs).where(n.between(max(fewest * narrow, 1), most * wide))
+    pairs = (passages.where(n.between(max(fewest * narrow, 1), most * wide))
              .select("doc_id", "mark", "row", "passage", n.alias("n"), F.explode(_pairs(F.col("words"))).alias("pair")))
     # The templates come from the program or its caller, not from data, so
     # they are few enough to send to every task.
@@ -130,10 +146,11 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None,
     scored = (shared.groupBy(*passage, "n", "license", "wording", "m")
               .agg((2 * F.sum("shared") / (F.col("n") + F.col("m"))).alias("dice")).where(F.col("dice") >= min_dice))
     best = F.min(F.struct((-F.col("dice")).alias("less"), "license"))
-    whole = written(scored.groupBy(*passage).agg(best.alias("best")).select(
-        "doc_id", "mark", "passage", F.col("best.license").alias("license"), (-F.col("best.less")).alias("dice")), "notices")
-    inside = written(_inside(docs, postings, min_dice), "notices-inside").join(
-        whole.select("mark", "passage").distinct(), ["mark", "passage"], "left_anti")
+    with shuffles_removed(spark):
+        whole = written(scored.groupBy(*passage).agg(best.alias("best")).select(
+            "doc_id", "mark", "passage", F.col("best.license").alias("license"), (-F.col("best.less")).alias("dice")), "notices")
+        inside = written(_inside(passages, postings, min_dice), "notices-inside")
+    inside = inside.join(whole.select("mark", "passage").distinct(), ["mark", "passage"], "left_anti")
     in_lines = inside.where(~F.col("several"))
     found = whole.select("mark", "license").union(in_lines.select("mark", "license")).distinct()
     in_paragraphs = inside.where("several").join(found, ["mark", "license"], "left_anti")

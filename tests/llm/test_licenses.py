@@ -65,3 +65,12 @@ def test_notices_inside_longer_passages(spark):
     df = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in licenses.license_notices(df).collect()}
     assert found == {(k, name) for k, (_, name) in enumerate(texts) if name}
+
+
+def test_only_texts_that_can_hold_a_notice_are_split(spark, monkeypatch):
+    split, passages = [], licenses._passages
+    monkeypatch.setattr(licenses, "_passages", lambda docs: split.append(docs.count()) or passages(docs))
+    df = spark.createDataFrame([(k, "the house rules of the sea") for k in range(50)] + [(50, "Released under the MIT License.")],
+                               "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in licenses.license_notices(df).collect()] == [(50, "MIT")]
+    assert split and max(split) == 1
