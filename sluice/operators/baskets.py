@@ -12,23 +12,35 @@ from pyspark.sql import functions as F
 from sluice.session import written
 
 
-def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of codes that at least ``min_baskets`` baskets hold: ``items``
-    in ascending order and ``n``.  ``baskets(invoice_no, stock_code)`` has no
-    repeated rows.
-
-    Codes that are rare on their own are removed first, so a basket that is
-    collected holds frequent codes only, and there are at most as many of
-    those as an average basket has codes, over the minimum share."""
-    frequent = (baskets.groupBy("stock_code").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets).select("stock_code"))
-    kept = written(baskets.join(frequent, "stock_code", "left_semi").groupBy("invoice_no")
-                   .agg(F.collect_list("stock_code").alias("items")).select("items"), "baskets")
+    in ascending order and ``n``.  ``lines(invoice_no, stock_code)`` may repeat.
+
+    Codes on too few lines are removed first, so a basket that is collected
+    holds common codes only, and there are at most as many of those as an
+    average basket has lines, over the minimum share.  Then pairs are counted,
+    and a code leaves the baskets where it forms no frequent pair (after Park
+    et al., "An effective hash-based algorithm for mining association rules",
+    SIGMOD 1995): it is in no larger frequent set there.  Only what remains is
+    searched for larger sets."""
+    common = lines.groupBy("stock_code").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets).select("stock_code")
+    baskets = written(lines.join(F.broadcast(common), "stock_code", "left_semi").groupBy("invoice_no")
+                      .agg(F.collect_set("stock_code").alias("items")), "baskets")
+    # A code paired with itself gives its own number of baskets.
+    pairs = written(baskets.select("items", F.explode("items").alias("a")).select("a", F.explode("items").alias("b")).where("a <= b")
+                    .groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets), "pairs")
+    single = pairs.where("a = b").select(F.array("a").alias("items"), "n")
+    partners = (pairs.where("a <> b").select("a", "b").unionAll(pairs.where("a <> b").select("b", "a"))
+                .groupBy("a").agg(F.collect_list("b").alias("partners")))
+    kept = written(baskets.select("invoice_no", "items", F.explode("items").alias("a")).join(F.broadcast(partners), "a")
+                   .where(F.arrays_overlap("items", "partners")).groupBy("invoice_no").agg(F.collect_list("a").alias("items"))
+                   .select("items"), "paired")
     n = kept.count()
     if not n:
-        return kept.select("items", F.lit(0).cast("bigint").alias("n"))
+        return single
     # Half a basket below the minimum: no rounding of the share can move the bound.
     model = FPGrowth(itemsCol="items", minSupport=max(min_baskets - 0.5, 0.0) / n).fit(kept)
-    return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("n"))
+    return single.unionAll(model.freqItemsets.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), F.col("freq").alias("n")))
 
 
 def association_rules(retail: DataFrame, min_support: float = 0.02, min_confidence: float = 0.5) -> DataFrame:
@@ -40,7 +52,7 @@ def association_rules(retail: DataFrame, min_support: float = 0.02, min_confiden
     that hold the antecedent, at least ``min_confidence``; ``lift`` compares it
     with the consequent's share of all baskets.  Repeated lines and quantities
     do not matter, and lines without a code only count as part of a basket."""
-    lines = retail.where(~F.col("invoice_no").startswith("C")).select("invoice_no", "stock_code").distinct()
+    lines = retail.where(~F.col("invoice_no").startswith("C")).select("invoice_no", "stock_code")
     n = lines.select(F.count_distinct("invoice_no")).first()[0]
     least = max(ceil(Fraction(str(min_support)) * n), 1)
     sets = written(frequent_sets(lines.where(F.col("stock_code").isNotNull()), least), "frequent-sets")

@@ -41,6 +41,26 @@ def test_rules_equal_brute_force(spark, seed, n, support, confidence):
     assert got == rules(invoices, support, confidence) and len(got) == len(rows)
 
 
+def test_only_paired_codes_are_searched_for_sets(spark, monkeypatch):
+    searched = []
+
+    class Recorded(baskets.FPGrowth):
+        def fit(self, rows):
+            searched.extend(sorted(r["items"]) for r in rows.collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(baskets, "FPGrowth", Recorded)
+    lines = [(f"{k}", code) for k in range(4) for code in ("a", "b", "cdef"[k], "cdef"[k - 1])]
+    sets = baskets.frequent_sets(spark.createDataFrame(lines, "invoice_no string, stock_code string"), 2).collect()
+    assert {tuple(r["items"]): r["n"] for r in sets} == {("a",): 4, ("b",): 4, ("a", "b"): 4, **{(c,): 2 for c in "cdef"},
+                                                        **{(x, c): 2 for x in "ab" for c in "cdef"}, **{("a", "b", c): 2 for c in "cdef"}}
+    searched.clear()
+    lines = [(f"{k}", code) for k in range(4) for code in ("a", "b", "cd"[k % 2]) if k < 2 or code in "cd"]
+    sets = baskets.frequent_sets(spark.createDataFrame(lines, "invoice_no string, stock_code string"), 2).collect()
+    assert {tuple(r["items"]): r["n"] for r in sets} == {("a",): 2, ("b",): 2, ("c",): 2, ("d",): 2, ("a", "b"): 2}
+    assert searched == [["a", "b"]] * 2
+
+
 def test_rules_of_the_tables_and_of_no_lines(spark, sf001):
     lines = read_table(spark, sf001, "retail_lines")
     got = plans.product_association_rules(spark, sf001).collect()
