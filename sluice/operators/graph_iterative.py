@@ -11,6 +11,7 @@ checkpoint rather than from the first round.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,6 +123,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-5,
     return state.select(F.col("u").alias("vertex"), (F.col("deg") * F.col("x") / total).alias("rank"))
 
 
+class _Neighbours:
+    """The links ``u``, ``v`` of a graph, laid out once for rounds in which
+    every vertex u sends a row to all its neighbours v.
+
+    Hubs are set apart: their rows are broadcast, so no task reads all links of
+    a hub.  The links of the others lie sorted by sender and never move again,
+    whatever the size of the graph; only the rows sent do.  Links to hubs are
+    kept apart, since what a hub receives has to be combined before it meets."""
+
+    def __init__(self, links: DataFrame):
+        top = (links.groupBy("u").agg(F.count(F.lit(1)).alias("d")).orderBy(F.col("d").desc(), "u").limit(HOT_KEYS).select("u"))
+        self.hubs = F.broadcast(checkpointed(top))
+        marks = self.hubs.select(F.col("u").alias("v"), F.lit(True).alias("to_hub"))
+        links = links.join(F.broadcast(marks), "v", "left")
+        parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.links = {}
+        for to_hubs, wanted in ((True, F.col("to_hub").isNotNull()), (False, F.col("to_hub").isNull())):
+            some = links.where(wanted).drop("to_hub")
+            of_hubs = checkpointed(some.join(self.hubs, "u"))
+            of_others = checkpointed(some.join(self.hubs, "u", "left_anti").repartition(parts, "u").sortWithinPartitions("u"))
+            self.links[to_hubs] = [None if table.isEmpty() else table for table in (of_hubs, of_others)]
+        # Whether there are links to others, and to hubs.
+        self.kinds = [to_hubs for to_hubs in (False, True) if self.links[to_hubs] != [None, None]]
+
+    def sent(self, rows: DataFrame, to_hubs: bool) -> DataFrame:
+        """The links to hubs or to others, each with the row of its sender in
+        ``rows``.  Rows to others lie together by receiver."""
+        of_hubs, of_others = self.links[to_hubs]
+        sent = reduce(DataFrame.unionByName, [
+            *([of_hubs.join(F.broadcast(rows.join(self.hubs, "u", "left_semi")), "u")] if of_hubs is not None else []),
+            *([of_others.join(rows.hint("merge"), "u")] if of_others is not None else [])]).drop("u")
+        return sent if to_hubs else sent.repartition("v")
+
+
 def _without_trees(adj: DataFrame) -> DataFrame:
     """The edges (u, v) that are left once no vertex has a single neighbour.
 
@@ -160,19 +195,18 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     adj = checkpointed(adj)
     linked = adj.select(F.col("u").alias("v"), F.lit(1).alias("least")).distinct()
     adj = _without_trees(adj)
-    n_edges = checkpointed(adj.groupBy("u").agg(F.count(F.lit(1)).alias("d")))
+    links = _Neighbours(adj)
     est = checkpointed(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
     by_value = Window.partitionBy("v").orderBy(F.col("e").desc())
     previous = None
-    for round_no in itertools.count(1):
-        estimates = n_edges.join(est.select(F.col("v").alias("u"), F.col("core").alias("e")), "u")
-        counts = (join_counted(adj, estimates, ["u"], "d")
-                  .groupBy("v", "e").agg(F.count(F.lit(1)).alias("c")))
-        at_least = counts.withColumn("n_ge", F.sum("c").over(by_value.rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)))
-        h = at_least.groupBy("v").agg(F.max(F.least("e", "n_ge")).alias("h"))
-        new = (est.join(h, "v").select("v", F.least("core", "h").alias("core"),
-                                         (F.col("h") < F.col("core")).alias("_moved")))
+    for round_no in itertools.count(1) if links.kinds else ():
+        estimates = est.select(F.col("v").alias("u"), F.col("core").alias("e"))
+        h = reduce(DataFrame.unionByName, [
+            links.sent(estimates, to_hubs).groupBy("v", "e").agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("n_ge", F.sum("c").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("v").agg(F.max(F.least("e", "n_ge")).alias("h")) for to_hubs in links.kinds])
+        new = (est.join(h.hint("merge"), "v").select("v", F.least("core", "h").alias("core"),
+                                                     (F.col("h") < F.col("core")).alias("_moved")))
         new = checkpointed(new) if round_no % checkpoint_every == 0 else new.persist()
         moved = new.where("_moved").limit(1).count()
         if previous is not None:
@@ -181,7 +215,7 @@ def core_numbers(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
         est = new.select("v", "core")
         if not moved:
             break
-    return (vertices.join(est, "v", "left").join(linked, "v", "left")
+    return (vertices.join(est.hint("merge"), "v", "left").join(linked.hint("merge"), "v", "left")
             .select(F.col("v").alias("vertex"), F.coalesce("core", "least", F.lit(0)).cast("bigint").alias("core")))
 
 

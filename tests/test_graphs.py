@@ -254,6 +254,16 @@ def test_core_numbers_on_table(spark, sf001):
     assert got == brute_cores(rows)
 
 
+def test_core_numbers_broadcast_hubs_only(spark):
+    n = 60_000
+    ring = spark.range(n).selectExpr("id src", f"explode(array((id + 1) % {n}, (id + 2) % {n})) dst")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    try:
+        assert [tuple(r) for r in iterative.core_numbers(ring).groupBy("core").count().collect()] == [(4, n)]
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_core_numbers_of_long_chains(spark):
     chain = [(k, k + 1) for k in range(5000)]
     ring = [(10_000 + k, 10_000 + (k + 1) % 500) for k in range(500)] + [(10_000, 0)]
