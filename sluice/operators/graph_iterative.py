@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.graph import drop_null_endpoints, simple_adjacency
 from sluice.operators.joins import HOT_KEYS, join_counted
-from sluice.session import checkpointed, written
+from sluice.session import checkpointed, shuffles_removed, written
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -298,36 +298,51 @@ def modularity(links: DataFrame, groups: DataFrame) -> float:
     return inside / total - squares / total ** 2 if total else 0.0
 
 
+def _offers(links: DataFrame, groups: DataFrame, total: float) -> DataFrame:
+    """For every vertex ``u`` of ``groups(u, k, c)`` the neighbouring group
+    ``next`` that raises modularity most, which may be its own; also the
+    ``size`` of its group ``c`` and the weight ``inside`` of its links there.
+
+    Every vertex tells its group to its neighbours and to itself, so that all a
+    decision needs meets in one grouping.  No table is broadcast: each has a
+    row for every vertex or group."""
+    sizes = groups.groupBy("c").agg(F.sum("k").alias("size"))
+    sized = groups.join(sizes.hint("merge"), "c")
+    told = links.join(sized.select(F.col("u").alias("v"), "c", "size").hint("merge"), "v").select("u", "k", "c", "size", "w", F.lit(0).alias("own"))
+    # Staying counts as well, also where no neighbour is left in the group.
+    staying = sized.select("u", "k", "c", "size", F.lit(0).cast("bigint").alias("w"), F.lit(1).alias("own"))
+    # A hub meets few groups, and its links are added up before they do.
+    near = told.unionAll(staying).groupBy("u", "k", "c", "size").agg(F.sum("w").alias("w"), F.max("own").alias("own"))
+    gain = F.col("w") - F.col("k") * (F.col("size") - F.col("k") * F.col("own")) / total
+    own = F.col("own") == 1
+    return (near.groupBy("u").agg(F.max(F.struct(gain.alias("gain"), (-F.col("c").cast("bigint")).alias("c"))).alias("best"), F.max("k").alias("k"),
+                                  *(F.max(F.when(own, F.col(name))).alias(alias) for name, alias in (("c", "c"), ("size", "size"), ("w", "inside"))))
+            .select("u", "k", "c", "size", "inside", (-F.col("best.c")).alias("next")))
+
+
 def _moved_together(links: DataFrame, rounds: int) -> tuple[DataFrame, float]:
     """Groups of vertices, each starting alone and moving to the neighbouring
     group that raises modularity most.  A random half moves per round, so that
     neighbours do not keep swapping places.  Returns the best division seen."""
-    degrees = _kept(links.groupBy("u").agg(F.sum("w").alias("k")))
-    total = float(degrees.agg(F.sum("k")).first()[0])
-    groups = _kept(degrees.select("u", "k", F.col("u").alias("c")))
-    best, best_q, since = groups, modularity(links, groups), 0
-    for round_no in range(rounds):
-        sizes = groups.groupBy("c").agg(F.sum("k").alias("size"))
-        # A hub meets few groups, and its links are added up before they do.
-        near = (links.where("u <> v").join(groups.select(F.col("u").alias("v"), "c"), "v").groupBy("u", "c").agg(F.sum("w").alias("w")))
-        own = groups.select("u", "k", F.col("c").alias("own"))
-        gain = (near.join(own, "u").join(sizes, "c").withColumn("others", F.col("size") - F.when(F.col("c") == F.col("own"), F.col("k")).otherwise(0))
-                .withColumn("gain", F.col("w") - F.col("k") * F.col("others") / total))
-        # Staying counts as well, also where no neighbour is left in the group.
-        alone = (own.join(sizes.withColumnRenamed("c", "own"), "own")
-                 .select("u", F.col("own").alias("c"), (-F.col("k") * (F.col("size") - F.col("k")) / total).alias("gain")))
-        chosen = (gain.select("u", "c", "gain").unionAll(alone).groupBy("u")
-                  .agg(F.max(F.struct("gain", -F.col("c").cast("bigint"))).alias("best"))
-                  .select("u", (-F.col("best.col2")).alias("next")))
-        turn = F.xxhash64("u", F.lit(round_no)) % 2 == 0
-        groups = _kept(groups.join(chosen, "u").select("u", "k", F.when(turn, F.col("next")).otherwise(F.col("c")).alias("c")))
-        q = modularity(links, groups)
-        if q > best_q + 1e-3:
-            best, best_q, since = groups, q, 0
+    degrees = _kept(links.groupBy("u").agg(F.sum("w").alias("k"), F.coalesce(F.sum(F.when(F.col("u") == F.col("v"), F.col("w"))), F.lit(0)).alias("loop")))
+    total, loops = degrees.agg(F.sum("k"), F.sum("loop")).first()
+    between = _kept(links.where("u <> v").join(degrees.select("u", "k").hint("merge"), "u"))
+    groups = degrees.select("u", "k", F.col("u").alias("c"))
+    best, best_q, since = None, None, 0
+    for round_no in range(rounds + 1):
+        with shuffles_removed(links.sparkSession):
+            offers = _kept(_offers(between, groups, float(total)))
+        # As in modularity(): a group's size squared is its size added up over the links of its vertices.
+        inside, squares = offers.agg(F.sum("inside"), F.sum(F.col("k").cast("double") * F.col("size"))).first()
+        q = (inside + loops) / total - squares / total ** 2
+        if best is None or q > best_q + 1e-3:
+            best, best_q, since = offers, q, 0
         else:
             since += 1
             if since == 2:
                 break
+        turn = F.xxhash64("u", F.lit(round_no)) % 2 == 0
+        groups = offers.select("u", "k", F.when(turn, F.col("next")).otherwise(F.col("c")).alias("c"))
     return best.select("u", "c"), best_q
 
 
@@ -349,10 +364,10 @@ def communities(edges: DataFrame, rounds: int = 12) -> DataFrame:
         if quality is not None and q <= quality + 1e-4:
             break
         quality = q
-        member = _kept(member.join(groups.select(F.col("u").alias("c"), F.col("c").alias("next")), "c", "left")
+        member = _kept(member.join(groups.select(F.col("u").alias("c"), F.col("c").alias("next")).hint("merge"), "c", "left")
                               .select("vertex", F.coalesce("next", "c").alias("c")))
         theirs = groups.select(F.col("u").alias("v"), F.col("c").alias("d"))
-        links = _kept(links.join(groups, "u").join(theirs, "v").groupBy(F.col("c").alias("u"), F.col("d").alias("v"))
+        links = _kept(links.join(groups.hint("merge"), "u").join(theirs.hint("merge"), "v").groupBy(F.col("c").alias("u"), F.col("d").alias("v"))
                              .agg(F.sum("w").alias("w")))
     names = member.groupBy("c").agg(F.min("vertex").alias("community"))
-    return member.join(names, "c").select("vertex", "community")
+    return member.join(names.hint("merge"), "c").select("vertex", "community")

@@ -80,3 +80,17 @@ def test_communities_of_the_table_beat_components(spark, sf001):
     links = iterative.simple_adjacency(read_table(spark, sf001, "social_edges")).selectExpr("src u", "dst v", "1L w")
     assert iterative.modularity(links, got.selectExpr("vertex u", "community c")) > 0.3
     assert iterative.communities(edges(spark, [])).count() == 0
+
+
+def test_communities_broadcast_no_table_of_vertices(spark, monkeypatch):
+    plans_run = []
+
+    def kept(df, run=iterative._kept):
+        plans_run.append(df._jdf.queryExecution().executedPlan().toString())
+        return run(df)
+
+    monkeypatch.setattr(iterative, "_kept", kept)
+    got = iterative.communities(edges(spark, planted(random.Random(5), 3, 8)), rounds=1)
+    plans_run.append(got._jdf.queryExecution().executedPlan().toString())
+    assert len(plans_run) > 5
+    assert not [plan for plan in plans_run if "Broadcast" in plan]
